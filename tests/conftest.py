@@ -22,6 +22,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "8g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
