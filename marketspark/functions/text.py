@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() removes it.
-TRAILING_SPACE = (
+# White space as Python's str.isspace() defines it, as a regex character class.
+WHITE_SPACE = (
     r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
+TRAILING_SPACE = WHITE_SPACE + "+$"
 NUMERIC_ZERO = r"^-?0+(\.0+)?([eE][+-]?\d+)?$"
 
 

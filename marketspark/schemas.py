@@ -137,7 +137,37 @@ INPUT_TABLES = {
     "factor_proposals": FACTOR_PROPOSALS,
 }
 
-ALL_TABLES = {**STORE_TABLES, **INPUT_TABLES}
+# Tables the jobs keep beside the store: rejected rows, triage results and progress.
+LANDED_BARS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
+                            *PRICE_VOLUME.fields])
+TRIAGE = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("provider", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("retryable", T.BooleanType()),
+])
+IMPACT_REJECTS = T.StructType([*NEWS_IMPACT.fields, T.StructField("reason", T.StringType())])
+FACTOR_DECISIONS = T.StructType([
+    T.StructField("proposal_id", T.LongType()),
+    T.StructField("factor_name", T.StringType()),
+    T.StructField("accepted", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+])
+LOAD_PROGRESS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("slice", T.IntegerType()),
+                              T.StructField("appended", T.LongType())])
+SIDE_TABLES = {
+    "bar_quarantine": QUARANTINE,
+    "landed_bars": LANDED_BARS,
+    "payload_triage": TRIAGE,
+    "impact_rejects": IMPACT_REJECTS,
+    "factor_decisions": FACTOR_DECISIONS,
+    "load_progress": LOAD_PROGRESS,
+}
+
+ALL_TABLES = {**STORE_TABLES, **INPUT_TABLES, **SIDE_TABLES}
 
 # Bar interval labels and their length in minutes, finest first.
 INTERVAL_MINUTES = {

@@ -58,16 +58,6 @@ def _get(body: Column, key: str) -> Column:
     return F.get_json_object(body, _path(key))
 
 
-def _truthy(value: Column) -> Column:
-    """JSON truthiness of a value read by ``get_json_object``."""
-    return value.isNotNull() & ~value.isin("", "false", "0", "0.0", "[]", "{}")
-
-
-def _series_key() -> Column:
-    mapping = F.create_map(*[x for kv in ALPHA_SERIES_KEYS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    return mapping[F.col("bar_interval")]
-
-
 def _alpha_series(body: Column) -> Column:
     """The raw JSON of the Alpha Vantage series for the payload's interval."""
     out = None
@@ -77,101 +67,119 @@ def _alpha_series(body: Column) -> Column:
     return out
 
 
-def triage_columns() -> tuple[Column, Column, Column]:
-    """``status``, ``message`` and ``retryable`` of a response, as expressions.
+# Top-level fields triage looks at, read as raw JSON text in one parse.
+_TOP_FIELDS = [*ALPHA_ERROR_KEYS, *ALPHA_SERIES_KEYS.values(), "error", "s", "status", "message", "code",
+               "values", "feed", "results", "data", "articles", *"tohlcv"]
+_TOP_SCHEMA = "struct<" + ", ".join(f"`{k}`: string" for k in _TOP_FIELDS) + ">"
+
+
+def _truthy(value: Column) -> Column:
+    """JSON truthiness of a raw JSON value."""
+    return value.isNotNull() & ~value.isin("", "false", "0", "0.0", "[]", "{}", "null", '""')
+
+
+def _count(value: Column) -> Column:
+    return F.coalesce(F.json_array_length(value), F.lit(0))
+
+
+def with_triage(payloads: DataFrame) -> DataFrame:
+    """``payloads`` plus ``status`` (ok, empty or error), ``message`` and ``retryable``.
 
     An HTTP status other than 200, a NULL body or invalid JSON is an error
     for every vendor, and so is a body that is not an object, except for
     Finnhub.  Then each vendor's own error keys, then ``empty`` when there
-    are no items, else ``ok``.
+    are no items, else ``ok``.  Each body is parsed once for its top-level
+    fields; row-local expressions only, so triage never shuffles bodies.
     """
     b = F.col("body")
-    keys = F.json_object_keys(b)
-    is_obj = keys.isNotNull()
-    is_list = F.json_array_length(b).isNotNull()
-    valid = is_obj | is_list | F.try_parse_json(b).isNotNull()
+    parsed = payloads.select(
+        "*", F.from_json(b, _TOP_SCHEMA).alias("_j"), F.json_object_keys(b).alias("_keys"),
+        F.json_array_length(b).alias("_len"))
+    j = F.col("_j")
+    keys = F.col("_keys")
 
     def has(k: str) -> Column:
         return F.coalesce(F.array_contains(keys, k), F.lit(False))
 
+    def field(k: str) -> Column:
+        return j[k]
+
     provider, kind = F.col("provider"), F.col("kind")
-    label = F.coalesce(F.create_map(*[x for kv in VENDOR_LABELS.items()
-                                      for x in (F.lit(kv[0]), F.lit(kv[1]))])[provider], provider)
+    is_obj = keys.isNotNull()
+    valid = is_obj | F.col("_len").isNotNull() | F.try_parse_json(b).isNotNull()
     head = F.substring(F.coalesce(b, F.lit("")), 1, MESSAGE_CHARS)
-
-    def n_items(path: str) -> Column:
-        return F.coalesce(F.json_array_length(F.get_json_object(b, path)), F.lit(0))
-
-    alpha_err = F.coalesce(*[F.when(has(k), F.substring(F.coalesce(_get(b, k), F.lit("None")), 1, MESSAGE_CHARS))
+    label = F.lit(None).cast("string")
+    for name, text in VENDOR_LABELS.items():
+        label = F.when(provider == name, F.lit(text)).otherwise(label)
+    alpha_err = F.coalesce(*[F.when(has(k), F.substring(F.coalesce(field(k), F.lit("None")), 1, MESSAGE_CHARS))
                              for k in ALPHA_ERROR_KEYS])
-    alpha_series = _alpha_series(b)
-    alpha_series_keys = F.json_object_keys(alpha_series)
-    finnhub_s = _get(b, "s")
-    finnhub_arrays = F.least(*[F.coalesce(F.json_array_length(_get(b, k)), F.lit(0)) for k in "tohlcv"])
-    polygon_status = F.upper(F.coalesce(_get(b, "status"), F.lit("")))
-    polygon_msg = F.coalesce(F.when(_truthy(_get(b, "error")), _get(b, "error")),
-                             F.when(_truthy(_get(b, "message")), _get(b, "message")), b)
-
+    series = None
+    for interval, key in ALPHA_SERIES_KEYS.items():
+        cond = F.col("bar_interval") == interval
+        series = F.when(cond, field(key)) if series is None else series.when(cond, field(key))
+    series_key = None
+    for interval, key in ALPHA_SERIES_KEYS.items():
+        cond = F.col("bar_interval") == interval
+        series_key = F.when(cond, F.lit(key)) if series_key is None else series_key.when(cond, F.lit(key))
+    staged = parsed.select(
+        "*", F.when(F.json_object_keys(series).isNull(), F.lit(-1))
+        .otherwise(F.size(F.json_object_keys(series))).alias("_series_n"),
+        F.coalesce(field("s"), F.lit("None")).alias("_s"))
+    s_value = F.col("_s")
     error = (
         F.when(F.col("http_status") != 200, head)
         .when(b.isNull() | ~valid, head)
-        .when(~is_obj & (provider != "finnhub"), F.concat(label, F.lit(" returned a non-object response.")))
-        # Alpha Vantage
+        .when(~is_obj & (provider != "finnhub"), F.concat(F.coalesce(label, provider),
+                                                           F.lit(" returned a non-object response.")))
         .when((provider == "alpha_vantage") & alpha_err.isNotNull(), alpha_err)
-        .when((provider == "alpha_vantage") & (kind == "price") & alpha_series_keys.isNull(),
+        .when((provider == "alpha_vantage") & (kind == "price") & (F.col("_series_n") < 0),
               F.concat(F.lit("Alpha Vantage response did not include "),
-                       F.coalesce(_series_key(), F.lit("its series")), F.lit(".")))
-        # Finnhub
-        .when((provider == "finnhub") & is_obj & _truthy(_get(b, "error")), _get(b, "error"))
-        .when((provider == "finnhub") & (kind == "price")
-              & ~F.coalesce(finnhub_s, F.lit("None")).isin("ok", "no_data"),
-              F.concat(F.lit("Finnhub candle status: "), F.coalesce(finnhub_s, F.lit("None"))))
-        # Polygon
+                       F.coalesce(series_key, F.lit("its series")), F.lit(".")))
+        .when((provider == "finnhub") & is_obj & _truthy(field("error")), field("error"))
+        .when((provider == "finnhub") & (kind == "price") & ~s_value.isin("ok", "no_data"),
+              F.concat(F.lit("Finnhub candle status: "), s_value))
         .when((provider == "polygon")
-              & (polygon_status.isin("ERROR", "NOT_AUTHORIZED", "AUTH_ERROR") | _truthy(_get(b, "error"))),
-              polygon_msg)
-        # Twelve Data
-        .when((provider == "twelve_data") & (_get(b, "status") == "error"),
-              F.coalesce(_get(b, "message"), F.lit("Twelve Data error")))
+              & (F.upper(F.coalesce(field("status"), F.lit(""))).isin("ERROR", "NOT_AUTHORIZED", "AUTH_ERROR")
+                 | _truthy(field("error"))),
+              F.coalesce(F.when(_truthy(field("error")), field("error")),
+                         F.when(_truthy(field("message")), field("message")), b))
+        .when((provider == "twelve_data") & (field("status") == "error"),
+              F.coalesce(field("message"), F.lit("Twelve Data error")))
         .when((provider == "twelve_data") & has("code") & has("message") & ~has("values"),
-              F.coalesce(_get(b, "message"), F.lit("None")))
-        # Marketaux and NewsAPI
-        .when((provider == "marketaux") & _truthy(_get(b, "error")), _get(b, "error"))
-        .when((provider == "newsapi") & (_get(b, "status") == "error"),
-              F.coalesce(_get(b, "message"), F.lit("NewsAPI error")))
+              F.coalesce(field("message"), F.lit("None")))
+        .when((provider == "marketaux") & _truthy(field("error")), field("error"))
+        .when((provider == "newsapi") & (field("status") == "error"),
+              F.coalesce(field("message"), F.lit("NewsAPI error")))
     )
     items = (
-        F.when((provider == "alpha_vantage") & (kind == "price"), F.size(alpha_series_keys))
-        .when(provider == "alpha_vantage", n_items("$.feed"))
+        F.when((provider == "alpha_vantage") & (kind == "price"), F.col("_series_n"))
+        .when(provider == "alpha_vantage", _count(field("feed")))
         .when((provider == "finnhub") & (kind == "price"),
-              F.when(finnhub_s == "ok", finnhub_arrays).otherwise(F.lit(0)))
-        .when(provider == "finnhub", F.coalesce(F.json_array_length(b), F.lit(0)))
-        .when(provider == "polygon", n_items("$.results"))
-        .when(provider == "twelve_data", n_items("$.values"))
-        .when(provider == "marketaux", n_items("$.data"))
-        .when(provider == "newsapi", n_items("$.articles"))
+              F.when(s_value == "ok", F.least(*[_count(field(k)) for k in "tohlcv"])).otherwise(F.lit(0)))
+        .when(provider == "finnhub", F.coalesce(F.col("_len"), F.lit(0)))
+        .when(provider == "polygon", _count(field("results")))
+        .when(provider == "twelve_data", _count(field("values")))
+        .when(provider == "marketaux", _count(field("data")))
+        .when(provider == "newsapi", _count(field("articles")))
         .otherwise(F.lit(0))
     )
-    status = F.when(error.isNotNull(), F.lit("error")).when(items > 0, F.lit("ok")).otherwise(F.lit("empty"))
-    retryable = (status == "error") & (provider == "alpha_vantage") & F.coalesce(
-        error.contains("outputsize=full"), F.lit(False))
-    return status, F.coalesce(error, F.lit("")), retryable
+    judged = staged.select(*payloads.columns, error.alias("_error"), items.alias("_n"))
+    err = F.col("_error")
+    status = F.when(err.isNotNull(), F.lit("error")).when(F.col("_n") > 0, F.lit("ok")).otherwise(F.lit("empty"))
+    retryable = err.isNotNull() & (F.col("provider") == "alpha_vantage") & err.contains("outputsize=full")
+    return judged.select(*payloads.columns, status.alias("status"), F.coalesce(err, F.lit("")).alias("message"),
+                         F.coalesce(retryable, F.lit(False)).alias("retryable"))
 
 
 def triage_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per response: ``status`` ok, empty or error, ``message`` and ``retryable``.
-
-    Row-local expressions only: triage never shuffles the bodies.
-    """
-    status, message, retryable = triage_columns()
-    return payloads.select("seq", "request_id", "provider", "kind", status.alias("status"),
-                           message.alias("message"), retryable.alias("retryable"))
+    """One row per response: ``status`` ok, empty or error, ``message`` and ``retryable``."""
+    return with_triage(payloads).select(*TRIAGE_COLUMNS)
 
 
 def ok_payloads(payloads: DataFrame, kind: str) -> DataFrame:
     """Responses of ``kind`` that triage labels ok (a filter, no join)."""
-    status, _, _ = triage_columns()
-    return payloads.where((F.col("kind") == kind) & (status == "ok"))
+    return with_triage(payloads.where(F.col("kind") == kind)).where(F.col("status") == "ok").select(
+        *payloads.columns)
 
 
 # ---------------------------------------------------------------------------

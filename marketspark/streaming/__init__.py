@@ -1,0 +1 @@
+"""Streaming jobs: bars, vendor responses and stories as they arrive."""
