@@ -40,11 +40,13 @@ while ``r^-CHUNK`` stays far from overflow.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.numbers import finite_or_null
+from marketspark.plans.store import shared_dir
 from marketspark.schemas import BUILTIN_FACTORS, PRICE_COLUMNS, SERIES_KEY
 
 # The factors each report groups, in catalogue order.
@@ -92,6 +94,19 @@ CHUNK_ROWS = chunk_rows()
 # ---------------------------------------------------------------------------
 # Series preparation
 # ---------------------------------------------------------------------------
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Used where one intermediate result feeds two branches (a small summary
+    and the join back to it): without it Spark would recompute the whole
+    upstream plan for each branch.  The written table also cuts the
+    lineage, so a lost executor does not replay the windows.
+    """
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/marketspark-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def series_bars(price_volume: DataFrame) -> DataFrame:
     """Bars usable for factors: every price present; missing volume is 0."""
     usable = F.col("ts").isNotNull()
@@ -115,7 +130,7 @@ def number_bars(bars: DataFrame) -> DataFrame:
     in_block = Window.partitionBy(*block).orderBy(*values)
     with_day = bars.withColumn("day", F.to_date("ts"))
     previous = F.lag(F.struct(*values)).over(in_block)
-    distinct = (
+    distinct = materialize(
         with_day.withColumn("_prev", previous)
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.struct(*values)))
         .drop("_prev")
@@ -295,29 +310,10 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
         "*", roll(F.avg, F.col("kdj_k"), 3).alias("kdj_d")
     ).where(~F.col("ctx"))
 
-    # Stage 4: carry the running parts across chunks.
-    if need_ema or need_obv:
-        locals_ = {"ema_fast": EMA_SPANS["fast"], "ema_slow": EMA_SPANS["slow"]} if need_ema else {}
-        sums = ["obv_local"] if need_obv else []
-        s3 = s3.join(_carry(s3, locals_, sums, size), CHUNK_KEY)
-        extra = []
-        if need_ema:
-            extra += [_apply_carry("ema_fast", EMA_SPANS["fast"]).alias("ema_12"),
-                      _apply_carry("ema_slow", EMA_SPANS["slow"]).alias("ema_26")]
-        if need_obv:
-            extra.append((F.col("obv_local") + F.col("obv_local_carry")).alias("obv"))
-        s3 = s3.select("*", *extra)
-    if need_ema:
-        s3 = s3.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-        s3 = s3.withColumn("ema_sig", _ema_local(F.col("macd"), EMA_SPANS["signal"], first))
-        s3 = s3.join(_carry(s3, {"ema_sig": EMA_SPANS["signal"]}, [], size), CHUNK_KEY)
-        s3 = s3.withColumn("macd_signal", _apply_carry("ema_sig", EMA_SPANS["signal"]))
-        s3 = s3.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
-
     sd = F.col("sd_20")
     sma20 = F.col("sma_20")
     ratio = _div(c, F.col("c1"))
-    defs = {
+    direct = {
         "return_1": F.col("ret1"),
         "log_return_1": F.when(ratio > 0, F.log(ratio)),
         "rolling_return_5": _div(c, F.col("c5")) - 1,
@@ -328,11 +324,6 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
         "volatility_20": F.col("volatility_20"),
         "sma_5": F.col("sma_5"), "sma_10": F.col("sma_10"),
         "sma_20": sma20, "sma_50": F.col("sma_50"),
-        "ema_12": F.col("ema_12") if need_ema else None,
-        "ema_26": F.col("ema_26") if need_ema else None,
-        "macd": F.col("macd") if need_ema else None,
-        "macd_signal": F.col("macd_signal") if need_ema else None,
-        "macd_hist": F.col("macd_hist") if need_ema else None,
         "rsi_14": 100 - 100 / (1 + _div(F.col("avg_gain"), F.col("avg_loss"))),
         "kdj_k": F.col("kdj_k"),
         "kdj_d": F.col("kdj_d"),
@@ -342,7 +333,6 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
         "boll_upper_20": sma20 + 2 * sd,
         "boll_lower_20": sma20 - 2 * sd,
         "boll_width_20": _div((sma20 + 2 * sd) - (sma20 - 2 * sd), sma20),
-        "obv": F.col("obv") if need_obv else None,
         "volume_sma_20": F.col("volume_sma_20"),
         "volume_ratio_20": _div(F.col("vol"), F.col("volume_sma_20")),
         "hl_spread_pct": _div(h - lo, c),
@@ -354,7 +344,33 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
                          _div(F.col("tp") - F.col("tp_mean"), 0.015 * F.col("tp_mad"))),
         "zscore_20": F.when(~F.col("flat_c20"), _div(c - sma20, sd)),
     }
-    return s3.select("ts", "ticker", "bar_interval", *[defs[n].cast("double").alias(n) for n in names])
+    keys = ["ts", "ticker", "bar_interval"]
+    out = s3.select(*keys, *[direct[n].cast("double").alias(n) for n in names if n in direct],
+                    *((["chunk", "i", "j"] + (["ema_fast", "ema_slow"] if need_ema else [])
+                       + (["obv_local"] if need_obv else [])) if need_ema or need_obv else []))
+    if not (need_ema or need_obv):
+        return out.select(*keys, *names)
+
+    # Stage 4: carry the running parts across chunks.  The table feeds a
+    # per-chunk summary and the join back to it, so it is materialised once.
+    out = materialize(out.select("*", F.lit(False).alias("ctx")))
+    first = F.col("i") == 0
+    locals_ = {"ema_fast": EMA_SPANS["fast"], "ema_slow": EMA_SPANS["slow"]} if need_ema else {}
+    sums = ["obv_local"] if need_obv else []
+    out = out.join(_carry(out, locals_, sums, size), CHUNK_KEY)
+    if need_obv:
+        out = out.withColumn("obv", F.col("obv_local") + F.col("obv_local_carry"))
+    if need_ema:
+        out = out.select("*", _apply_carry("ema_fast", EMA_SPANS["fast"]).alias("ema_12"),
+                         _apply_carry("ema_slow", EMA_SPANS["slow"]).alias("ema_26"))
+        out = out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
+        out = out.withColumn("ema_sig", _ema_local(F.col("macd"), EMA_SPANS["signal"], first))
+        kept = [n for n in names if n in direct or n in ("ema_12", "ema_26", "obv")]
+        out = materialize(out.select(*keys, *CHUNK_KEY[2:], "i", "j", "ctx", "ema_sig", "macd", *kept))
+        out = out.join(_carry(out, {"ema_sig": EMA_SPANS["signal"]}, [], size), CHUNK_KEY)
+        out = out.withColumn("macd_signal", _apply_carry("ema_sig", EMA_SPANS["signal"]))
+        out = out.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
+    return out.select(*keys, *[F.col(n).cast("double").alias(n) for n in names])
 
 
 def factors_long(wide: DataFrame, names=None) -> DataFrame:
