@@ -67,10 +67,10 @@ def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
                          bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``news_id_a < news_id_b`` pairs with Jaccard at least ``threshold`` and that Jaccard."""
     sets = shingle_sets(news_master).withColumn("set_key", F.xxhash64(F.array_join("shingles", "\u0001")))
-    # Identical sets: one representative (the smallest id) per set.
-    groups = sets.groupBy("set_key", "shingles").agg(
-        F.min("news_id").alias("rep"), F.collect_list("news_id").alias("members"))
-    reps = groups.select("rep", "shingles").cache()
+    # Identical sets: one representative (the smallest id) per set, found by a
+    # partial aggregate; every story then joins its representative.
+    reps = sets.groupBy("set_key", "shingles").agg(F.min("news_id").alias("rep")).cache()
+    members = sets.join(reps, ["set_key", "shingles"]).select("rep", "news_id")
 
     coeffs = _coefficients(bands * rows)
     hashed = reps.select("rep", F.explode("shingles").alias("s")).select(
@@ -88,7 +88,6 @@ def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
         "rep_a", "rep_b").distinct()
     similar = _exact(reps, reps, candidates).where(F.col("jaccard") >= threshold)
 
-    members = groups.select("rep", F.explode("members").alias("news_id"))
     across = (similar.join(members.select(F.col("rep").alias("rep_a"), F.col("news_id").alias("x")), "rep_a")
               .join(members.select(F.col("rep").alias("rep_b"), F.col("news_id").alias("y")), "rep_b")
               .select(F.least("x", "y").alias("news_id_a"), F.greatest("x", "y").alias("news_id_b"), "jaccard"))
