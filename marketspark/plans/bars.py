@@ -59,6 +59,17 @@ def load_landed_bars(spark: SparkSession, root: str) -> DataFrame:
     return result.appended
 
 
+def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Make sure a store seeded from ``root`` has all five tables; their row counts."""
+    return jobs.ensure_tables(Store.scratch(spark, root))
+
+
+def append_new_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Append the clipped bars of every ok price response to a seeded store; the rows added."""
+    store = Store.scratch(spark, root)
+    return jobs.append_new_bars(store, jobs.vendor_bars(read_table(spark, root, "payloads")))
+
+
 def vendor_bar_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Landed closes against stored closes of the same bar key."""
     return quality.vendor_bar_disagreement(read_table(spark, root, "bar_landing"),

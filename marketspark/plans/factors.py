@@ -15,6 +15,54 @@ def _group(spark: SparkSession, root: str, group: str) -> DataFrame:
     return factor_rows(read_table(spark, root, "price_volume"), FACTOR_GROUPS[group])
 
 
+def single_factor(name: str):
+    """A query for one built-in factor: its rows for every stored series."""
+
+    def query(spark: SparkSession, root: str) -> DataFrame:
+        return factor_rows(read_table(spark, root, "price_volume"), [name])
+
+    query.__name__ = name
+    query.__doc__ = f"The built-in factor {name} of every stored series, in long form."
+    return query
+
+
+# One query per built-in factor, in catalogue order.
+return_1 = single_factor("return_1")
+log_return_1 = single_factor("log_return_1")
+rolling_return_5 = single_factor("rolling_return_5")
+rolling_return_10 = single_factor("rolling_return_10")
+rolling_return_20 = single_factor("rolling_return_20")
+volatility_5 = single_factor("volatility_5")
+volatility_10 = single_factor("volatility_10")
+volatility_20 = single_factor("volatility_20")
+sma_5 = single_factor("sma_5")
+sma_10 = single_factor("sma_10")
+sma_20 = single_factor("sma_20")
+sma_50 = single_factor("sma_50")
+ema_12 = single_factor("ema_12")
+ema_26 = single_factor("ema_26")
+macd = single_factor("macd")
+macd_signal = single_factor("macd_signal")
+macd_hist = single_factor("macd_hist")
+kdj_k = single_factor("kdj_k")
+kdj_d = single_factor("kdj_d")
+kdj_j = single_factor("kdj_j")
+boll_mid_20 = single_factor("boll_mid_20")
+boll_upper_20 = single_factor("boll_upper_20")
+boll_lower_20 = single_factor("boll_lower_20")
+boll_width_20 = single_factor("boll_width_20")
+obv = single_factor("obv")
+volume_sma_20 = single_factor("volume_sma_20")
+volume_ratio_20 = single_factor("volume_ratio_20")
+hl_spread_pct = single_factor("hl_spread_pct")
+close_position_in_range = single_factor("close_position_in_range")
+momentum_10 = single_factor("momentum_10")
+roc_10 = single_factor("roc_10")
+williams_r_14 = single_factor("williams_r_14")
+cci_20 = single_factor("cci_20")
+zscore_20 = single_factor("zscore_20")
+
+
 def return_factors(spark: SparkSession, root: str) -> DataFrame:
     """Returns, rolling returns, momentum and rate of change of every stored series."""
     return _group(spark, root, "return_factors")

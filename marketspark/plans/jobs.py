@@ -83,6 +83,26 @@ def load_landed_bars(store: Store, landing: DataFrame, slices: int = 1, run_id:
     return LoadResult(appended=appended, quarantined=store.read("bar_quarantine"), count=int(total))
 
 
+def ensure_tables(store: Store) -> DataFrame:
+    """Create every store table that does not exist yet, empty; returns table and row counts."""
+    from marketspark.schemas import STORE_TABLES
+    from marketspark.sources.tables import empty_frame
+
+    out = []
+    for name, schema in STORE_TABLES.items():
+        table = store.read(name)
+        if not store.exists(name):
+            store.replace(name, empty_frame(store.spark, schema))
+        out.append((name, table.count()))
+    return store.spark.createDataFrame(out, "table_name string, n_rows long")
+
+
+def append_new_bars(store: Store, bars: DataFrame) -> DataFrame:
+    """Append a batch of typed bars: null keys dropped, the last arrival per key, unseen keys only."""
+    keyed = bars.where(F.col("ts").isNotNull() & F.col("ticker").isNotNull() & F.col("bar_interval").isNotNull())
+    return store.append("price_volume", unseen_bars(store.read("price_volume"), dedupe_bars(keyed)))
+
+
 def refresh_factors(store: Store, series: DataFrame | None = None, bars: DataFrame | None = None) -> DataFrame:
     """Recompute the built-in factors of ``series`` (default: all) from their whole history.
 

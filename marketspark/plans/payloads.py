@@ -31,6 +31,68 @@ def empty_price_payloads(spark: SparkSession, root: str) -> DataFrame:
     return vendor.payloads_without_rows(payloads, vendor.decode_payload_bars(payloads))
 
 
+def _ok(spark: SparkSession, root: str, kind: str, provider: str) -> DataFrame:
+    return vendor.ok_payloads(read_table(spark, root, "payloads"), kind).where(F.col("provider") == provider)
+
+
+def decode_alpha_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of ok Alpha Vantage price responses: the interval's series map."""
+    return vendor.decode_alpha_bars(_ok(spark, root, "price", "alpha_vantage")).select(*vendor.RAW_BAR_COLUMNS)
+
+
+def decode_twelve_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of ok Twelve Data price responses: ``values[]``."""
+    return vendor.decode_twelve_bars(_ok(spark, root, "price", "twelve_data")).select(*vendor.RAW_BAR_COLUMNS)
+
+
+def decode_finnhub_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of ok Finnhub price responses: parallel arrays zipped to the shortest."""
+    return vendor.decode_finnhub_bars(_ok(spark, root, "price", "finnhub")).select(*vendor.RAW_BAR_COLUMNS)
+
+
+def decode_polygon_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of ok Polygon price responses: ``results[]``."""
+    return vendor.decode_polygon_bars(_ok(spark, root, "price", "polygon")).select(*vendor.RAW_BAR_COLUMNS)
+
+
+def decode_alpha_news(spark: SparkSession, root: str) -> DataFrame:
+    """Items of ok Alpha Vantage news responses: ``feed[]``."""
+    return vendor.decode_alpha_news(_ok(spark, root, "news", "alpha_vantage")).select(*vendor.NEWS_ITEM_COLUMNS)
+
+
+def decode_finnhub_news(spark: SparkSession, root: str) -> DataFrame:
+    """Items of ok Finnhub news responses: the first ``max_items`` of the list."""
+    return vendor.decode_finnhub_news(_ok(spark, root, "news", "finnhub")).select(*vendor.NEWS_ITEM_COLUMNS)
+
+
+def decode_marketaux_news(spark: SparkSession, root: str) -> DataFrame:
+    """Items of ok Marketaux news responses: ``data[]``."""
+    return vendor.decode_marketaux_news(_ok(spark, root, "news", "marketaux")).select(*vendor.NEWS_ITEM_COLUMNS)
+
+
+def decode_newsapi_news(spark: SparkSession, root: str) -> DataFrame:
+    """Items of ok NewsAPI responses: ``articles[]``."""
+    return vendor.decode_newsapi_news(_ok(spark, root, "news", "newsapi")).select(*vendor.NEWS_ITEM_COLUMNS)
+
+
+def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Every ok response sent to its vendor's decoder: rows decoded per response."""
+    df = read_table(spark, root, "payloads")
+    bars = vendor.decode_payload_bars(df).groupBy("seq").agg(F.count(F.lit(1)).alias("rows"))
+    items = vendor.decode_payload_news(df).groupBy("seq").agg(F.count(F.lit(1)).alias("rows"))
+    ok = vendor.triage_payloads(df).where(F.col("status") == "ok").select("seq", "provider", "kind")
+    return ok.join(bars.unionByName(items), "seq", "left").select(
+        "seq", "provider", "kind", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
+
+
+def normalize_news(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded stories, one per id: the latest story time wins."""
+    from marketspark.operators.news import normalize_news as pick
+    from marketspark.plans.jobs import decoded_stories
+
+    return pick(decoded_stories(read_table(spark, root, "payloads")))
+
+
 def decode_payload_news(spark: SparkSession, root: str) -> DataFrame:
     """One story row per item of every ok news response."""
     return vendor.decode_payload_news(read_table(spark, root, "payloads"))

@@ -118,6 +118,10 @@ class Store:
     def schema(self, name: str) -> T.StructType:
         return ALL_TABLES[name]
 
+    def exists(self, name: str) -> bool:
+        """Whether ``name`` has any content: a seed dataset or a finished commit."""
+        return bool(self._live_paths(name))
+
     def read(self, name: str) -> DataFrame:
         """The current content of table ``name``."""
         schema = self.schema(name)
