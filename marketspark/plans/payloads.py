@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators import quality
 from marketspark.sources import payloads as vendor
+from marketspark.plans.store import Store
 from marketspark.sources.tables import read_table
 
 
@@ -21,8 +22,15 @@ def payload_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_payload_bars(spark: SparkSession, root: str) -> DataFrame:
-    """One raw bar row per bar of every ok price response, values as text."""
-    return vendor.decode_payload_bars(read_table(spark, root, "payloads"))
+    """One raw bar row per bar of every ok price response, values as text.
+
+    The ok responses that give no rows are written to ``empty_payloads`` in
+    a store seeded from ``root``.
+    """
+    payloads = read_table(spark, root, "payloads")
+    decoded = vendor.decode_payload_bars(payloads)
+    Store.scratch(spark, root).replace("empty_payloads", vendor.payloads_without_rows(payloads, decoded))
+    return decoded
 
 
 def empty_price_payloads(spark: SparkSession, root: str) -> DataFrame:

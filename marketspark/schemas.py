@@ -158,7 +158,15 @@ FACTOR_DECISIONS = T.StructType([
 ])
 LOAD_PROGRESS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("slice", T.IntegerType()),
                               T.StructField("appended", T.LongType())])
+EMPTY_PAYLOADS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("provider", T.StringType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("bar_interval", T.StringType()),
+])
 SIDE_TABLES = {
+    "empty_payloads": EMPTY_PAYLOADS,
     "bar_quarantine": QUARANTINE,
     "landed_bars": LANDED_BARS,
     "payload_triage": TRIAGE,
