@@ -28,8 +28,9 @@ def decode_payload_bars(spark: SparkSession, root: str) -> DataFrame:
     a store seeded from ``root``.
     """
     payloads = read_table(spark, root, "payloads")
-    decoded = vendor.decode_payload_bars(payloads)
-    Store.scratch(spark, root).replace("empty_payloads", vendor.payloads_without_rows(payloads, decoded))
+    store = Store.scratch(spark, root)
+    decoded = store.replace("decoded_bars", vendor.decode_payload_bars(payloads))
+    store.replace("empty_payloads", vendor.payloads_without_rows(payloads, decoded))
     return decoded
 
 

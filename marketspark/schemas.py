@@ -165,8 +165,16 @@ EMPTY_PAYLOADS = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("bar_interval", T.StringType()),
 ])
+RAW_BARS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("provider", T.StringType()),
+    *[T.StructField(c, T.StringType()) for c in ("ticker", "bar_interval", "ts", "open", "high", "low",
+                                                  "close", "volume")],
+])
 SIDE_TABLES = {
     "empty_payloads": EMPTY_PAYLOADS,
+    "decoded_bars": RAW_BARS,
     "bar_quarantine": QUARANTINE,
     "landed_bars": LANDED_BARS,
     "payload_triage": TRIAGE,

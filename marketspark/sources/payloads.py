@@ -189,6 +189,19 @@ _ALPHA_FIELDS = {"open": "1. open", "high": "2. high", "low": "3. low", "close":
 _SHORT_FIELDS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
 
 
+# Spark renders JSON numbers with Java's Double.toString: 12345678.0 becomes
+# 1.2345678E7.  Positive exponents are written back in plain decimal form.
+JAVA_BIG_NUMBER = r"^-?\d+(\.\d+)?E\d+$"
+
+
+def number_text(value: Column) -> Column:
+    """A JSON number as read by Spark, shown in plain decimal form; quotes removed."""
+    plain = F.regexp_replace(value.try_cast("decimal(38,6)").cast("string"), r"0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    unquoted = F.regexp_replace(value, r'^"|"$', "")
+    return F.when(value.rlike(JAVA_BIG_NUMBER) & plain.isNotNull(), plain).otherwise(unquoted)
+
+
 def _bar_rows(df: DataFrame, ts: Column, fields: dict[str, Column]) -> DataFrame:
     return df.select("seq", "pos", "provider", "ticker", "bar_interval", ts.alias("ts"),
                      *[fields[c].alias(c) for c in ["open", "high", "low", "close", "volume"]])
@@ -216,7 +229,7 @@ def decode_finnhub_bars(payloads: DataFrame) -> DataFrame:
     rows = payloads.select("*", F.posexplode(zipped).alias("pos", "_v"))
     seconds = F.col("_v.t").try_cast("double")
     ts = format_ntz(epoch_to_ntz(F.floor(seconds), "SECOND"))
-    return _bar_rows(rows, ts, {c: F.col(f"_v.{k}") for c, k in _SHORT_FIELDS.items()})
+    return _bar_rows(rows, ts, {c: number_text(F.col(f"_v.{k}")) for c, k in _SHORT_FIELDS.items()})
 
 
 def decode_polygon_bars(payloads: DataFrame) -> DataFrame:
@@ -225,7 +238,7 @@ def decode_polygon_bars(payloads: DataFrame) -> DataFrame:
     rows = payloads.select("*", F.posexplode(results).alias("pos", "_v"))
     millis = F.col("_v")["t"].try_cast("double")
     ts = format_ntz(epoch_to_ntz(F.floor(millis), "MILLISECOND"))
-    return _bar_rows(rows, ts, {c: F.col("_v")[k] for c, k in _SHORT_FIELDS.items()})
+    return _bar_rows(rows, ts, {c: number_text(F.col("_v")[k]) for c, k in _SHORT_FIELDS.items()})
 
 
 BAR_DECODERS = {

@@ -116,3 +116,9 @@ def test_finnhub_zero_id_equals_missing_id(spark):
     rows = [("finnhub", "news", None, 200, [dict(base, id=0)]), ("finnhub", "news", None, 200, [base])]
     ids = {r.news_id for r in decoded_stories(payloads(spark, rows)).collect()}
     assert len(ids) == 1
+
+
+def test_numbers_keep_a_plain_form(spark):
+    body = {"results": [{"t": 1767346200000, "o": 10.25, "h": 12, "l": 9.5, "c": 11.0, "v": 12345678.0}]}
+    row = decode_payload_bars(payloads(spark, [("polygon", "price", "1day", 200, body)])).first()
+    assert (row.open, row.high, row.low, row.close, row.volume) == ("10.25", "12", "9.5", "11.0", "12345678.0")
