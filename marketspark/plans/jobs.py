@@ -121,7 +121,7 @@ def refresh_factors(store: Store, series: DataFrame | None = None, bars: DataFra
     kept = current.where(~builtin).unionByName(
         current.where(builtin).join(touched, SERIES_KEY, "left_anti"))
     table = store.replace("factor_values", kept.unionByName(fresh))
-    return table.where(builtin).join(touched, SERIES_KEY, "left_semi")
+    return table.where(builtin).join(touched, SERIES_KEY, "left_semi").select(*table.columns)
 
 
 def register_builtin_factors(store: Store, now: datetime | None = None) -> DataFrame:
