@@ -190,6 +190,15 @@ def roll(fn, x: Column, n: int) -> Column:
     return F.when(F.count(x).over(_trailing(n)) == n, fn(x).over(_trailing(n)))
 
 
+def roll_full(fn, x: Column, n: int, first_missing: int = 0) -> Column:
+    """``roll`` for an input that has a value on every bar after the first ``first_missing``.
+
+    The window then holds ``n`` values exactly from bar ``n - 1 + first_missing``
+    on, so no count over the window is needed.
+    """
+    return F.when(F.col("i") >= n - 1 + first_missing, fn(x).over(_trailing(n)))
+
+
 def _div(a: Column, b: Column) -> Column:
     return F.try_divide(a, b)
 
@@ -279,22 +288,22 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
     # Stage 2: rolling windows and the chunk-local running parts.
     w20 = _trailing(20)
     s2_cols = [
-        roll(F.avg, c, 5).alias("sma_5"), roll(F.avg, c, 10).alias("sma_10"),
-        roll(F.avg, c, 20).alias("sma_20"), roll(F.avg, c, 50).alias("sma_50"),
-        roll(F.stddev_samp, c, 20).alias("sd_20"),
+        roll_full(F.avg, c, 5).alias("sma_5"), roll_full(F.avg, c, 10).alias("sma_10"),
+        roll_full(F.avg, c, 20).alias("sma_20"), roll_full(F.avg, c, 50).alias("sma_50"),
+        roll_full(F.stddev_samp, c, 20).alias("sd_20"),
         (F.max(c).over(w20) == F.min(c).over(w20)).alias("flat_c20"),
         roll(F.stddev_samp, F.col("ret1"), 5).alias("volatility_5"),
         roll(F.stddev_samp, F.col("ret1"), 10).alias("volatility_10"),
         roll(F.stddev_samp, F.col("ret1"), 20).alias("volatility_20"),
-        roll(F.avg, F.col("gain"), 14).alias("avg_gain"),
-        roll(F.avg, F.col("loss"), 14).alias("avg_loss"),
-        roll(F.min, lo, 9).alias("lo9"), roll(F.max, h, 9).alias("hi9"),
-        roll(F.min, lo, 14).alias("lo14"), roll(F.max, h, 14).alias("hi14"),
-        roll(F.avg, F.col("tr"), 14).alias("atr_14"),
-        roll(F.avg, F.col("tp"), 20).alias("tp_mean"),
+        roll_full(F.avg, F.col("gain"), 14, first_missing=1).alias("avg_gain"),
+        roll_full(F.avg, F.col("loss"), 14, first_missing=1).alias("avg_loss"),
+        roll_full(F.min, lo, 9).alias("lo9"), roll_full(F.max, h, 9).alias("hi9"),
+        roll_full(F.min, lo, 14).alias("lo14"), roll_full(F.max, h, 14).alias("hi14"),
+        roll_full(F.avg, F.col("tr"), 14).alias("atr_14"),
+        roll_full(F.avg, F.col("tp"), 20).alias("tp_mean"),
         F.collect_list("tp").over(w20).alias("tp_window"),
         (F.max("tp").over(w20) == F.min("tp").over(w20)).alias("flat_tp20"),
-        roll(F.avg, F.col("vol"), 20).alias("volume_sma_20"),
+        roll_full(F.avg, F.col("vol"), 20).alias("volume_sma_20"),
     ]
     if need_ema:
         s2_cols += [_ema_local(c, EMA_SPANS["fast"], first).alias("ema_fast"),
