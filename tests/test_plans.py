@@ -19,7 +19,6 @@ QUERIES = {
     "resample_weekly": bars.resample_weekly,
     "dedupe_bars": bars.dedupe_bars,
     "vendor_bar_disagreement": bars.vendor_bar_disagreement,
-    "decode_payload_bars": payloads.decode_payload_bars,
     "decode_payload_news": payloads.decode_payload_news,
     "daily_news_impact": news.daily_news_impact,
     "near_duplicate_stories": news.near_duplicate_stories,
@@ -44,7 +43,10 @@ def test_plan_shape(spark, sf0001, name):
 
 
 def test_price_payload_filter_reaches_the_scan(spark, sf0001):
-    plan = _plan(payloads.decode_payload_bars(spark, sf0001))
+    from marketspark.sources.payloads import decode_payload_bars
+    from marketspark.sources.tables import read_table
+
+    plan = _plan(decode_payload_bars(read_table(spark, sf0001, "payloads")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(kind,price\)", plan)
 
 
