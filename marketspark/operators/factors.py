@@ -40,13 +40,12 @@ while ``r^-CHUNK`` stays far from overflow.
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.numbers import finite_or_null
-from marketspark.plans.store import shared_dir
+from marketspark.plans.store import materialize
 from marketspark.schemas import BUILTIN_FACTORS, PRICE_COLUMNS, SERIES_KEY
 
 # The factors each report groups, in catalogue order.
@@ -94,19 +93,6 @@ CHUNK_ROWS = chunk_rows()
 # ---------------------------------------------------------------------------
 # Series preparation
 # ---------------------------------------------------------------------------
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared work folder and read it back.
-
-    Used where one intermediate result feeds two branches (a small summary
-    and the join back to it): without it Spark would recompute the whole
-    upstream plan for each branch.  The written table also cuts the
-    lineage, so a lost executor does not replay the windows.
-    """
-    path = f"{shared_dir(df.sparkSession).rstrip('/')}/marketspark-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def series_bars(price_volume: DataFrame) -> DataFrame:
     """Bars usable for factors: every price present; missing volume is 0."""
     usable = F.col("ts").isNotNull()

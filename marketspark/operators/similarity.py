@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.text import WHITE_SPACE
 from marketspark.operators.news import story_body
+from marketspark.plans.store import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -43,15 +44,21 @@ def _coefficients(n: int, seed: int = 20240101) -> list[tuple[int, int]]:
 
 
 def shingle_sets(news_master: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``news_id`` and the sorted distinct shingles of its body (bodies of ``words``+ words)."""
+    """``news_id`` and the sorted distinct shingles of its body (bodies of ``words``+ words).
+
+    The shingles come from zipping the word list with itself shifted by one
+    to ``words - 1`` places, so the lambda that joins a window sees only its
+    own element and each body is split once.
+    """
     body = F.lower(story_body(F.col("full_text")))
     spaced = F.regexp_replace(F.regexp_replace(body, WHITE_SPACE + "+", " "), "^ | $", "")
     tokens = F.when(spaced == "", F.array()).otherwise(F.split(spaced, " "))
-    staged = news_master.select("news_id", tokens.alias("w"))
-    starts = F.sequence(F.lit(0), F.size("w") - words)
-    shingles = F.transform(starts, lambda i: F.array_join(F.slice(F.col("w"), i + 1, words), " "))
-    return staged.where(F.size("w") >= words).select(
-        "news_id", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
+    staged = news_master.select("news_id", tokens.alias("w")).where(F.size("w") >= words)
+    n = F.size("w")
+    shifted = [F.slice("w", k + 1, n).alias(str(k)) for k in range(words)]
+    windows = F.slice(F.arrays_zip(*shifted), 1, n - (words - 1))
+    shingles = F.transform(windows, lambda x: F.concat_ws(" ", *[x[str(k)] for k in range(words)]))
+    return staged.select("news_id", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
 def _exact(a: DataFrame, b: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -66,10 +73,13 @@ def _exact(a: DataFrame, b: DataFrame, pairs: DataFrame) -> DataFrame:
 def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
                          bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``news_id_a < news_id_b`` pairs with Jaccard at least ``threshold`` and that Jaccard."""
-    sets = shingle_sets(news_master).withColumn("set_key", F.xxhash64(F.array_join("shingles", "\u0001")))
+    # The shingle sets and their representatives each feed several branches,
+    # so both are written once to the shared work folder.
+    sets = materialize(shingle_sets(news_master).withColumn(
+        "set_key", F.xxhash64(F.array_join("shingles", "\u0001"))))
     # Identical sets: one representative (the smallest id) per set, found by a
     # partial aggregate; every story then joins its representative.
-    reps = sets.groupBy("set_key", "shingles").agg(F.min("news_id").alias("rep")).cache()
+    reps = materialize(sets.groupBy("set_key", "shingles").agg(F.min("news_id").alias("rep")))
     members = sets.join(reps, ["set_key", "shingles"]).select("rep", "news_id")
 
     coeffs = _coefficients(bands * rows)

@@ -48,6 +48,20 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Used where one intermediate result feeds several branches (a small
+    summary and the join back to it): without it Spark would recompute the
+    whole upstream plan for each branch.  The written table also cuts the
+    lineage, so a lost executor does not replay the upstream stages.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/marketspark-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class _Files:
     """The few file system calls the store needs, through Hadoop's API."""
 
