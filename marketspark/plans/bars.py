@@ -15,7 +15,7 @@ from marketspark.functions.timestamps import parse_vendor_time
 from marketspark.operators import clean, coverage, quality, reads, resample
 from marketspark.operators.catalogue import add_missing_column as add_column
 from marketspark.plans import jobs
-from marketspark.plans.store import Store
+from marketspark.plans.store import Store, materialize
 from marketspark.sources.payloads import decode_payload_bars
 from marketspark.sources.tables import read_table, table_path
 
@@ -87,7 +87,8 @@ def volume_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, root: str) -> DataFrame:
-    return coverage.resolve_requests(read_table(spark, root, "requests"))
+    """Resolved requests, written once: every range join below uses them in several branches."""
+    return materialize(coverage.resolve_requests(read_table(spark, root, "requests")))
 
 
 def resolve_requests(spark: SparkSession, root: str) -> DataFrame:

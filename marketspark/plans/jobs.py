@@ -21,7 +21,7 @@ from marketspark.operators.coverage import missing_ranges, resolve_requests
 from marketspark.operators.factors import factor_rows, series_bars
 from marketspark.operators.news import ARRIVAL, RESPONSE_THEN_TIME, new_stories
 from marketspark.operators.resample import derive_bars
-from marketspark.plans.store import Store
+from marketspark.plans.store import Store, materialize
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, BUILTIN_FACTORS, INTRADAY_INTERVALS, SERIES_KEY
 from marketspark.sources.payloads import decode_payload_bars, decode_payload_news, news_ids, pack_news
 
@@ -162,7 +162,7 @@ def ingest_bars(store: Store, requests: DataFrame, payloads: DataFrame, now: dat
     row per price request with the bars derived and inserted for its
     series and the factor rows written.
     """
-    resolved = resolve_requests(requests).where(F.col("kind") == "price")
+    resolved = materialize(resolve_requests(requests).where(F.col("kind") == "price"))
     bars = vendor_bars(payloads).cache()
     fine = _fill_gaps(store, resolved, bars, INTRADAY_INTERVALS)
     derived = store.append("price_volume", derive_bars(resolved, store.read("price_volume")))
