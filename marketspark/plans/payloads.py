@@ -29,9 +29,10 @@ def decode_payload_bars(spark: SparkSession, root: str) -> DataFrame:
     """
     payloads = read_table(spark, root, "payloads")
     store = Store.scratch(spark, root)
-    decoded = store.replace("decoded_bars", vendor.decode_payload_bars(payloads))
-    store.replace("empty_payloads", vendor.payloads_without_rows(payloads, decoded))
-    return decoded
+    decoded = store.replace("decoded_bars", vendor.decode_payload_bars(payloads, keep_empty=True))
+    store.replace("empty_payloads", decoded.where(F.col("pos").isNull()).select(
+        "seq", F.lit(None).cast("bigint").alias("request_id"), "provider", "ticker", "bar_interval"))
+    return decoded.where(F.col("pos").isNotNull())
 
 
 def empty_price_payloads(spark: SparkSession, root: str) -> DataFrame:

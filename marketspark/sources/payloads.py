@@ -207,35 +207,35 @@ def _bar_rows(df: DataFrame, ts: Column, fields: dict[str, Column]) -> DataFrame
                      *[fields[c].alias(c) for c in ["open", "high", "low", "close", "volume"]])
 
 
-def decode_alpha_bars(payloads: DataFrame) -> DataFrame:
+def decode_alpha_bars(payloads: DataFrame, explode=F.posexplode) -> DataFrame:
     """Entries of the interval's series map; the key is the time text."""
     series = F.from_json(_alpha_series(F.col("body")), "map<string, map<string, string>>")
-    rows = payloads.select("*", F.posexplode(series).alias("pos", "_ts", "_v"))
+    rows = payloads.select("*", explode(series).alias("pos", "_ts", "_v"))
     return _bar_rows(rows, F.col("_ts"), {c: F.col("_v")[k] for c, k in _ALPHA_FIELDS.items()})
 
 
-def decode_twelve_bars(payloads: DataFrame) -> DataFrame:
+def decode_twelve_bars(payloads: DataFrame, explode=F.posexplode) -> DataFrame:
     """Items of ``values[]`` with datetime, open, high, low, close, volume."""
     values = F.from_json(F.col("body"), "struct<values: array<map<string, string>>>")["values"]
-    rows = payloads.select("*", F.posexplode(values).alias("pos", "_v"))
+    rows = payloads.select("*", explode(values).alias("pos", "_v"))
     return _bar_rows(rows, F.col("_v")["datetime"], {c: F.col("_v")[c] for c in _ALPHA_FIELDS})
 
 
-def decode_finnhub_bars(payloads: DataFrame) -> DataFrame:
+def decode_finnhub_bars(payloads: DataFrame, explode=F.posexplode) -> DataFrame:
     """Parallel arrays ``t o h l c v`` zipped up to the shortest; ``t`` in epoch seconds."""
     arrays = F.from_json(F.col("body"), "struct<" + ", ".join(f"{k}: array<string>" for k in "tohlcv") + ">")
     shortest = F.least(*[F.coalesce(F.size(arrays[k]), F.lit(0)) for k in "tohlcv"])
     zipped = F.arrays_zip(*[F.slice(F.coalesce(arrays[k], F.array()), 1, shortest).alias(k) for k in "tohlcv"])
-    rows = payloads.select("*", F.posexplode(zipped).alias("pos", "_v"))
+    rows = payloads.select("*", explode(zipped).alias("pos", "_v"))
     seconds = F.col("_v.t").try_cast("double")
     ts = format_ntz(epoch_to_ntz(F.floor(seconds), "SECOND"))
     return _bar_rows(rows, ts, {c: number_text(F.col(f"_v.{k}")) for c, k in _SHORT_FIELDS.items()})
 
 
-def decode_polygon_bars(payloads: DataFrame) -> DataFrame:
+def decode_polygon_bars(payloads: DataFrame, explode=F.posexplode) -> DataFrame:
     """Items of ``results[]``; ``t`` in epoch milliseconds."""
     results = F.from_json(F.col("body"), "struct<results: array<map<string, string>>>")["results"]
-    rows = payloads.select("*", F.posexplode(results).alias("pos", "_v"))
+    rows = payloads.select("*", explode(results).alias("pos", "_v"))
     millis = F.col("_v")["t"].try_cast("double")
     ts = format_ntz(epoch_to_ntz(F.floor(millis), "MILLISECOND"))
     return _bar_rows(rows, ts, {c: number_text(F.col("_v")[k]) for c, k in _SHORT_FIELDS.items()})
@@ -249,10 +249,15 @@ BAR_DECODERS = {
 }
 
 
-def decode_payload_bars(payloads: DataFrame) -> DataFrame:
-    """Raw bar rows of every ok price response, one per bar, values as text."""
+def decode_payload_bars(payloads: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Raw bar rows of every ok price response, one per bar, values as text.
+
+    With ``keep_empty`` an ok response without bars also gives one row, with
+    ``pos`` NULL, so one pass yields both the bars and the empty responses.
+    """
     ok = ok_payloads(payloads, "price")
-    parts = [decode(ok.where(F.col("provider") == name)) for name, decode in BAR_DECODERS.items()]
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    parts = [decode(ok.where(F.col("provider") == name), explode) for name, decode in BAR_DECODERS.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -122,3 +122,12 @@ def test_numbers_keep_a_plain_form(spark):
     body = {"results": [{"t": 1767346200000, "o": 10.25, "h": 12, "l": 9.5, "c": 11.0, "v": 12345678.0}]}
     row = decode_payload_bars(payloads(spark, [("polygon", "price", "1day", 200, body)])).first()
     assert (row.open, row.high, row.low, row.close, row.volume) == ("10.25", "12", "9.5", "11.0", "12345678.0")
+
+
+def test_empty_ok_responses_are_kept_on_request(spark):
+    # Made-up broken response: its items are not bar objects, so it is ok yet gives no bar.
+    rows = [("polygon", "price", "1min", 200, POLYGON_BARS), ("polygon", "price", "1min", 200, {"results": [1, 2]})]
+    df = payloads(spark, rows)
+    kept = decode_payload_bars(df, keep_empty=True).collect()
+    assert sorted((r.seq, r.pos) for r in kept) == [(0, 0), (1, None)]
+    assert [(r.seq, r.pos) for r in decode_payload_bars(df).collect()] == [(0, 0)]
