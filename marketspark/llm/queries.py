@@ -9,8 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketspark.llm import secret_scan, token_counts, toxicity, training_order, url_filter
+from marketspark.llm import (
+    benchmark_leaks, domain_mixing, license_lookup, ngram_join, norm_topk, secret_scan, token_counts, toxicity,
+    training_order, url_filter,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +48,33 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.token_counts(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return ngram_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th vector its five best others by inner product."""
+    return norm_topk.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licence texts and notices in every document."""
+    return license_lookup.find_licenses(table(spark, folder, "documents"))
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, domain`` of the labelled documents, good (1) or poor (0)."""
+    return table(spark, folder, "labels").select("doc_id", F.col("quality").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's domain membership and the rate at which a training mixture takes it."""
+    return domain_mixing.document_rates(table(spark, folder, "documents"), quality_labels(spark, folder))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return benchmark_leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
