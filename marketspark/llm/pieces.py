@@ -19,8 +19,9 @@ from itertools import chain
 
 #: A space with a non-space character on either side.
 BOUNDARY = re.compile(r" (?<=\S )(?=\S)")
+SPACES = re.compile(r"\s\s|^\s|\s$")
 #: Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 #: Pieces longer than this are not remembered after their group.
 LONG_PIECE = 64
 
@@ -28,7 +29,7 @@ LONG_PIECE = 64
 class PieceEncoder:
     """What ``encode`` gives for each distinct piece, remembered up to ``limit`` pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 300_000):
         self._encode, self._limit = encode, limit
         # A text's first piece has no space before it, the others have; they are kept apart.
         self._first: dict[str, object] = {}
@@ -44,7 +45,8 @@ class PieceEncoder:
         """For each text the list of its pieces' codes, in order."""
         group, size = [], 0
         for text in texts:
-            group.append(BOUNDARY.split(text))
+            # Where no spaces meet, every one of them is a boundary, and plain splitting is faster.
+            group.append(BOUNDARY.split(text) if SPACES.search(text) else text.split(" "))
             size += len(text)
             if size >= GROUP_CHARS:
                 yield from self._coded(group)

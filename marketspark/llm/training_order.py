@@ -25,7 +25,7 @@ from __future__ import annotations
 import base64
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,7 +34,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.llm.pieces import PieceEncoder
 from marketspark.plans.store import materialize
 
 #: How the byte-level vocabulary cuts a text before merging bytes.
@@ -54,16 +53,15 @@ def _ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(ranks_file: str) -> tuple[PieceEncoder, bytes]:
-    """One per Python worker: pieces to token bytes, and the end-of-text token's bytes."""
+def _encoder(ranks_file: str) -> tuple[Callable[[str], bytes], bytes]:
+    """One per Python worker: text to token bytes, and the end-of-text token's bytes."""
     import tiktoken
 
     ranks = _ranks(ranks_file)
     end = len(ranks)
     kind = "H" if end < 2**16 else "I"
-    encoding = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encode = encoding.encode_ordinary
-    return PieceEncoder(lambda texts: [array(kind, encode(t)).tobytes() for t in texts]), array(kind, [end]).tobytes()
+    encode = tiktoken.Encoding("records", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: array(kind, encode(text)).tobytes(), array(kind, [end]).tobytes()
 
 
 def records(documents: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
@@ -72,19 +70,18 @@ def records(documents: DataFrame, ranks_file: str, length: int = LENGTH) -> Data
     ``tokens`` are little-endian unsigned integers of 2 bytes, or 4 for vocabularies of 65,536 tokens or more.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = _encoder(ranks_file)
+        encode, end = _encoder(ranks_file)
         size, block, place = length * len(end), TaskContext.get().partitionId(), 0
         rows, held = [], 0
         for batch in batches:
-            for doc_id, codes in zip(batch["doc_id"], encoder.groups(batch["text"])):
-                tokens = b"".join(codes)
-                tokens = tokens and tokens + end
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                tokens = encode(text) + end if text else b""
                 for part, at in enumerate(range(0, len(tokens), size)):
                     piece = tokens[at:at + size]
                     filled = piece + end * ((size - len(piece)) // len(end))
                     rows.append((block, place, doc_id, part, len(piece) // len(end), filled))
                     place, held = place + 1, held + size
-                if held > 8_000_000:
+                if held > 4_000_000:
                     yield _record_frame(rows)
                     rows, held = [], 0
         yield _record_frame(rows)
