@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INF = float("inf")
+# Decimal or exponent text; Java would also read 10d, 10f and 0x1p3 as numbers.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def finite_or_null(x: Column) -> Column:
@@ -20,7 +22,8 @@ def finite_or_null(x: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Number text to a finite double, or NULL."""
-    return finite_or_null(text.cast("string").try_cast("double"))
+    text = text.cast("string")
+    return finite_or_null(F.when(text.rlike(NUMBER), text.try_cast("double")))
 
 
 def parse_volume(text: Column) -> Column:

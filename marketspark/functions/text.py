@@ -21,15 +21,15 @@ TRAILING_SPACE = WHITE_SPACE + "+$"
 NUMERIC_ZERO = r"^-?0+(\.0+)?([eE][+-]?\d+)?$"
 
 
-def id_part(part: Column) -> Column:
-    """One hashed part: its text, or '' when it is NULL, empty or zero."""
-    text = part.cast("string")
-    return F.when(text.isNull() | text.rlike(NUMERIC_ZERO), F.lit("")).otherwise(text)
+def nonzero(number: Column) -> Column:
+    """A vendor's numeric id as text; NULL for 0, which stands for no id."""
+    text = number.cast("string")
+    return F.when(~text.rlike(NUMERIC_ZERO), text)
 
 
 def story_id(prefix: str, *parts: Column) -> Column:
     """``prefix_`` and 24 hex digits of SHA-256 over the parts joined by '|'."""
-    joined = F.concat_ws("|", *[id_part(p) for p in parts])
+    joined = F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts])
     return F.concat(F.lit(prefix + "_"), F.substring(F.sha2(joined, 256), 1, 24))
 
 

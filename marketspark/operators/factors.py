@@ -235,6 +235,71 @@ def _apply_carry(x_local: str, span: int) -> Column:
 # ---------------------------------------------------------------------------
 # The factors
 # ---------------------------------------------------------------------------
+# Factors that are one function of one input over the last bars: function, input, bars.
+ROLLING = {
+    **{f"volatility_{n}": ("stddev_samp", "ret1", n) for n in (5, 10, 20)},
+    **{f"sma_{n}": ("avg", "close", n) for n in (5, 10, 20, 50)},
+    "atr_14": ("avg", "tr", 14),
+    "volume_sma_20": ("avg", "vol", 20),
+}
+# Factors of a single bar, which need no window.
+BAR_SHAPE = {"hl_spread_pct", "close_position_in_range"}
+
+
+def _signal(mean: str, span: int) -> Column:
+    """The signal-span mean of the close's ``span`` mean, from that mean and the signal-span mean of the close.
+
+    Two exponential means in a row, with rates ``r`` and ``q`` and the same first value, are a weighted
+    difference of the two single ones, so the second mean needs no pass of its own.
+    """
+    r, q = _rate(span), _rate(EMA_SPANS["signal"])
+    return ((1 - q) * r * F.col(mean) - (1 - r) * q * F.col("ema_close_signal")) / (r - q)
+
+
+def definitions() -> dict[str, Column]:
+    """Every built-in factor as an expression over a bar's prices and windows."""
+    c, h, lo = F.col("close"), F.col("high"), F.col("low")
+    sd, sma20, ratio = F.col("sd_20"), F.col("sma_20"), _div(F.col("close"), F.col("c1"))
+    return {
+        "return_1": F.col("ret1"),
+        "log_return_1": F.when(ratio > 0, F.log(ratio)),
+        "rolling_return_5": _div(c, F.col("c5")) - 1,
+        "rolling_return_10": _div(c, F.col("c10")) - 1,
+        "rolling_return_20": _div(c, F.col("c20")) - 1,
+        "rsi_14": 100 - 100 / (1 + _div(F.col("avg_gain"), F.col("avg_loss"))),
+        "kdj_k": F.col("kdj_k"),
+        "kdj_d": F.col("kdj_d"),
+        "kdj_j": 3 * F.col("kdj_k") - 2 * F.col("kdj_d"),
+        "boll_mid_20": sma20,
+        "boll_upper_20": sma20 + 2 * sd,
+        "boll_lower_20": sma20 - 2 * sd,
+        "boll_width_20": _div((sma20 + 2 * sd) - (sma20 - 2 * sd), sma20),
+        "volume_ratio_20": _div(F.col("vol"), F.col("volume_sma_20")),
+        "hl_spread_pct": _div(h - lo, c),
+        "close_position_in_range": _div(c - lo, h - lo),
+        "momentum_10": c - F.col("c10"),
+        "roc_10": 100 * (_div(c, F.col("c10")) - 1),
+        "williams_r_14": -100 * _div(F.col("hi14") - c, F.col("hi14") - F.col("lo14")),
+        "cci_20": F.when(~F.col("flat_tp20"),
+                         _div(F.col("tp") - F.col("tp_mean"), 0.015 * F.col("tp_mad"))),
+        "zscore_20": F.when(~F.col("flat_c20"), _div(c - sma20, sd)),
+        **{name: F.col(name) for name in ROLLING},
+        "obv": F.col("obv_local") + F.col("obv_local_carry"),
+        "ema_12": _apply_carry("ema_fast", EMA_SPANS["fast"]),
+        "ema_26": _apply_carry("ema_slow", EMA_SPANS["slow"]),
+        "macd": F.col("ema_12") - F.col("ema_26"),
+        "macd_signal": _signal("ema_12", EMA_SPANS["fast"]) - _signal("ema_26", EMA_SPANS["slow"]),
+        "macd_hist": F.col("macd") - F.col("macd_signal"),
+    }
+
+
+def formula_texts() -> dict[str, str]:
+    """The catalogue's text for each built-in factor, written out from its definition."""
+    texts = {name: str(value).removeprefix("Column<'").removesuffix("'>") for name, value in definitions().items()}
+    texts |= {name: f"{function}({column}) over {bars} bars" for name, (function, column, bars) in ROLLING.items()}
+    return {name: texts[name] for name in BUILTIN_FACTORS}
+
+
 def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHUNK_ROWS) -> DataFrame:
     """One row per usable bar with the requested factor columns (wide form).
 
@@ -249,6 +314,10 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
     need_ema = bool(want & EMA_FACTORS)
     need_obv = "obv" in want
 
+    if want <= BAR_SHAPE:
+        defined = definitions()
+        return series_bars(price_volume).select("ts", "ticker", "bar_interval", *[defined[n].alias(n) for n in names])
+
     bars = chunk_with_context(number_bars(series_bars(price_volume)), size)
     c, h, lo, v = F.col("close"), F.col("high"), F.col("low"), F.col("volume").cast("double")
     first = F.col("i") == 0
@@ -274,26 +343,23 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
     # Stage 2: rolling windows and the chunk-local running parts.
     w20 = _trailing(20)
     s2_cols = [
-        roll_full(F.avg, c, 5).alias("sma_5"), roll_full(F.avg, c, 10).alias("sma_10"),
-        roll_full(F.avg, c, 20).alias("sma_20"), roll_full(F.avg, c, 50).alias("sma_50"),
+        # Only returns can be missing inside a series.
+        *[(roll if column == "ret1" else roll_full)(getattr(F, function), F.col(column), n).alias(name)
+          for name, (function, column, n) in ROLLING.items()],
         roll_full(F.stddev_samp, c, 20).alias("sd_20"),
         (F.max(c).over(w20) == F.min(c).over(w20)).alias("flat_c20"),
-        roll(F.stddev_samp, F.col("ret1"), 5).alias("volatility_5"),
-        roll(F.stddev_samp, F.col("ret1"), 10).alias("volatility_10"),
-        roll(F.stddev_samp, F.col("ret1"), 20).alias("volatility_20"),
         roll_full(F.avg, F.col("gain"), 14, first_missing=1).alias("avg_gain"),
         roll_full(F.avg, F.col("loss"), 14, first_missing=1).alias("avg_loss"),
         roll_full(F.min, lo, 9).alias("lo9"), roll_full(F.max, h, 9).alias("hi9"),
         roll_full(F.min, lo, 14).alias("lo14"), roll_full(F.max, h, 14).alias("hi14"),
-        roll_full(F.avg, F.col("tr"), 14).alias("atr_14"),
         roll_full(F.avg, F.col("tp"), 20).alias("tp_mean"),
         F.collect_list("tp").over(w20).alias("tp_window"),
         (F.max("tp").over(w20) == F.min("tp").over(w20)).alias("flat_tp20"),
-        roll_full(F.avg, F.col("vol"), 20).alias("volume_sma_20"),
     ]
     if need_ema:
         s2_cols += [_ema_local(c, EMA_SPANS["fast"], first).alias("ema_fast"),
-                    _ema_local(c, EMA_SPANS["slow"], first).alias("ema_slow")]
+                    _ema_local(c, EMA_SPANS["slow"], first).alias("ema_slow"),
+                    _ema_local(c, EMA_SPANS["signal"], first).alias("ema_sig")]
     if need_obv:
         s2_cols.append(F.sum("obv_step").over(_running()).alias("obv_local"))
     s2 = s1.select("*", *s2_cols)
@@ -305,66 +371,28 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
         "*", roll(F.avg, F.col("kdj_k"), 3).alias("kdj_d")
     ).where(~F.col("ctx"))
 
-    sd = F.col("sd_20")
-    sma20 = F.col("sma_20")
-    ratio = _div(c, F.col("c1"))
-    direct = {
-        "return_1": F.col("ret1"),
-        "log_return_1": F.when(ratio > 0, F.log(ratio)),
-        "rolling_return_5": _div(c, F.col("c5")) - 1,
-        "rolling_return_10": _div(c, F.col("c10")) - 1,
-        "rolling_return_20": _div(c, F.col("c20")) - 1,
-        "volatility_5": F.col("volatility_5"),
-        "volatility_10": F.col("volatility_10"),
-        "volatility_20": F.col("volatility_20"),
-        "sma_5": F.col("sma_5"), "sma_10": F.col("sma_10"),
-        "sma_20": sma20, "sma_50": F.col("sma_50"),
-        "rsi_14": 100 - 100 / (1 + _div(F.col("avg_gain"), F.col("avg_loss"))),
-        "kdj_k": F.col("kdj_k"),
-        "kdj_d": F.col("kdj_d"),
-        "kdj_j": 3 * F.col("kdj_k") - 2 * F.col("kdj_d"),
-        "atr_14": F.col("atr_14"),
-        "boll_mid_20": sma20,
-        "boll_upper_20": sma20 + 2 * sd,
-        "boll_lower_20": sma20 - 2 * sd,
-        "boll_width_20": _div((sma20 + 2 * sd) - (sma20 - 2 * sd), sma20),
-        "volume_sma_20": F.col("volume_sma_20"),
-        "volume_ratio_20": _div(F.col("vol"), F.col("volume_sma_20")),
-        "hl_spread_pct": _div(h - lo, c),
-        "close_position_in_range": _div(c - lo, h - lo),
-        "momentum_10": c - F.col("c10"),
-        "roc_10": 100 * (_div(c, F.col("c10")) - 1),
-        "williams_r_14": -100 * _div(F.col("hi14") - c, F.col("hi14") - F.col("lo14")),
-        "cci_20": F.when(~F.col("flat_tp20"),
-                         _div(F.col("tp") - F.col("tp_mean"), 0.015 * F.col("tp_mad"))),
-        "zscore_20": F.when(~F.col("flat_c20"), _div(c - sma20, sd)),
-    }
+    defined = definitions()
+    carried = EMA_FACTORS | {"obv"}
+    direct = {n: value for n, value in defined.items() if n not in carried}
     keys = ["ts", "ticker", "bar_interval"]
     out = s3.select(*keys, *[direct[n].cast("double").alias(n) for n in names if n in direct],
-                    *((["chunk", "i", "j"] + (["ema_fast", "ema_slow"] if need_ema else [])
+                    *((["chunk", "i", "j"] + (["ema_fast", "ema_slow", "ema_sig"] if need_ema else [])
                        + (["obv_local"] if need_obv else [])) if need_ema or need_obv else []))
     if not (need_ema or need_obv):
         return out.select(*keys, *names)
 
     # Stage 4: carry the running parts across chunks.  The table feeds a
     # per-chunk summary and the join back to it, so it is materialised once.
-    out = materialize(out.select("*", F.lit(False).alias("ctx")))
-    first = F.col("i") == 0
-    locals_ = {"ema_fast": EMA_SPANS["fast"], "ema_slow": EMA_SPANS["slow"]} if need_ema else {}
-    sums = ["obv_local"] if need_obv else []
-    out = out.join(_carry(out, locals_, sums, size), CHUNK_KEY)
+    out = materialize(out)
+    spans = {"ema_fast": EMA_SPANS["fast"], "ema_slow": EMA_SPANS["slow"], "ema_sig": EMA_SPANS["signal"]} if need_ema else {}
+    out = out.join(_carry(out, spans, ["obv_local"] if need_obv else [], size), CHUNK_KEY)
     if need_obv:
-        out = out.withColumn("obv", F.col("obv_local") + F.col("obv_local_carry"))
+        out = out.withColumn("obv", defined["obv"])
     if need_ema:
-        out = out.select("*", _apply_carry("ema_fast", EMA_SPANS["fast"]).alias("ema_12"),
-                         _apply_carry("ema_slow", EMA_SPANS["slow"]).alias("ema_26"))
-        out = out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-        out = out.withColumn("ema_sig", _ema_local(F.col("macd"), EMA_SPANS["signal"], first))
-        kept = [n for n in names if n in direct or n in ("ema_12", "ema_26", "obv")]
-        out = materialize(out.select(*keys, *CHUNK_KEY[2:], "i", "j", "ctx", "ema_sig", "macd", *kept))
-        out = out.join(_carry(out, {"ema_sig": EMA_SPANS["signal"]}, [], size), CHUNK_KEY)
-        out = out.withColumn("macd_signal", _apply_carry("ema_sig", EMA_SPANS["signal"]))
-        out = out.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
+        out = out.select("*", defined["ema_12"].alias("ema_12"), defined["ema_26"].alias("ema_26"),
+                         _apply_carry("ema_sig", EMA_SPANS["signal"]).alias("ema_close_signal"))
+        out = out.select("*", defined["macd"].alias("macd"), defined["macd_signal"].alias("macd_signal"))
+        out = out.withColumn("macd_hist", defined["macd_hist"])
     return out.select(*keys, *[F.col(n).cast("double").alias(n) for n in names])
 
 

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.timestamps import parse_vendor_time
 from marketspark.operators import clean, coverage, quality, reads, resample
-from marketspark.operators.catalogue import add_missing_column as add_column
 from marketspark.plans import jobs
 from marketspark.plans.store import Store, materialize
 from marketspark.sources.payloads import decode_payload_bars
-from marketspark.sources.tables import read_table, table_path
+from marketspark.sources.tables import read_table
 
 
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -144,17 +143,18 @@ def top_bars(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def add_missing_column(spark: SparkSession, root: str) -> DataFrame:
-    """Bring the bar and factor tables up to the current schema.
+    """The bar and factor tables of an older store, brought up to the current schema.
 
-    A table written before bars had an interval gets ``bar_interval =
-    'unknown'``; tables that have the column are copied unchanged.  Both are
-    written to a store seeded from ``root``; returns the bar table.
+    Both were written before bars had an interval and get ``bar_interval =
+    'unknown'``; a table that has the column stays unwritten.  Returns the
+    rows of both, with their table's name.
     """
     store = Store.scratch(spark, root)
-    for name in ("price_volume", "factor_values"):
-        raw = spark.read.parquet(table_path(root, name))
-        store.replace(name, add_column(raw, "bar_interval", "string", "unknown"))
-    return store.read("price_volume")
+    tables = []
+    for name in ("old_price_volume", "old_factor_values"):
+        store.upgrade(name)
+        tables.append(store.read(name).select(F.lit(name).alias("table_name"), "*"))
+    return tables[0].unionByName(tables[1], allowMissingColumns=True)
 
 
 def append_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -84,12 +84,13 @@ def load_landed_bars(store: Store, landing: DataFrame, slices: int = 1, run_id:
 
 
 def ensure_tables(store: Store) -> DataFrame:
-    """Create every store table that does not exist yet, empty; returns table and row counts."""
+    """Create every store table that does not exist yet, empty, and upgrade old ones; returns table and row counts."""
     from marketspark.schemas import STORE_TABLES
     from marketspark.sources.tables import empty_frame
 
     out = []
     for name, schema in STORE_TABLES.items():
+        store.upgrade(name)
         table = store.read(name)
         if not store.exists(name):
             store.replace(name, empty_frame(store.spark, schema))

@@ -23,6 +23,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketspark.schemas import ALL_TABLES
@@ -83,6 +84,10 @@ class _Files:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
+    def is_folder(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
 
 class Store:
     """Tables under ``root``, optionally seeded from ``seed``."""
@@ -99,6 +104,10 @@ class Store:
         root = f"{shared_dir(spark).rstrip('/')}/marketspark-stores/{uuid.uuid4().hex}"
         return cls(spark, root, seed)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether ``path`` is a folder; false if it is a file or missing."""
+        return self._files.is_folder(path)
+
     # -- layout -----------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -144,6 +153,23 @@ class Store:
             return empty_frame(self.spark, schema)
         return conform(self.spark.read.schema(schema).parquet(*paths), schema)
 
+    def upgrade(self, name: str) -> None:
+        """Give a seeded table written before bars had an interval ``bar_interval = 'unknown'``.
+
+        A table that has the column, or was replaced since, stays unwritten.
+        """
+        paths = self._live_paths(name)
+        seeded = bool(self.seed) and table_path(self.seed, name) in paths
+        if not seeded or "bar_interval" not in self.schema(name).fieldNames():
+            return
+        raw = self.spark.read.parquet(table_path(self.seed, name))
+        if "bar_interval" in raw.columns:
+            return
+        upgraded = conform(raw.withColumn("bar_interval", F.lit("unknown")), self.schema(name))
+        if len(paths) > 1:
+            upgraded = upgraded.unionByName(conform(self.spark.read.schema(self.schema(name)).parquet(*paths[1:]), self.schema(name)))
+        self.replace(name, upgraded)
+
     def _write(self, name: str, df: DataFrame, kind: str) -> DataFrame:
         path = self._next_commit(name, kind)
         conform(df, self.schema(name)).write.mode("errorifexists").parquet(path)

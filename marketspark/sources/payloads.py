@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.text import pack_story_text, story_id
+from marketspark.functions.text import nonzero, pack_story_text, story_id
 from marketspark.functions.timestamps import epoch_to_ntz, format_ntz, parse_vendor_time
 
 MESSAGE_CHARS = 300
@@ -82,6 +82,15 @@ def _count(value: Column) -> Column:
     return F.coalesce(F.json_array_length(value), F.lit(0))
 
 
+def _is_whole(body: Column) -> Column:
+    """Whether nothing follows the JSON value: the JSON functions stop reading at its end.
+
+    Put inside an object before another key, a value with a tail breaks the object or adds a key.
+    """
+    keys = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit(',"end":0}')))
+    return F.coalesce(keys == F.array(F.lit("body"), F.lit("end")), F.lit(False))
+
+
 def with_triage(payloads: DataFrame) -> DataFrame:
     """``payloads`` plus ``status`` (ok, empty or error), ``message`` and ``retryable``.
 
@@ -94,7 +103,7 @@ def with_triage(payloads: DataFrame) -> DataFrame:
     b = F.col("body")
     parsed = payloads.select(
         "*", F.from_json(b, _TOP_SCHEMA).alias("_j"), F.json_object_keys(b).alias("_keys"),
-        F.json_array_length(b).alias("_len"))
+        F.json_array_length(b).alias("_len"), _is_whole(b).alias("_whole"))
     j = F.col("_j")
     keys = F.col("_keys")
 
@@ -106,7 +115,7 @@ def with_triage(payloads: DataFrame) -> DataFrame:
 
     provider, kind = F.col("provider"), F.col("kind")
     is_obj = keys.isNotNull()
-    valid = is_obj | F.col("_len").isNotNull() | F.try_parse_json(b).isNotNull()
+    valid = (is_obj | F.col("_len").isNotNull() | F.try_parse_json(b).isNotNull()) & F.col("_whole")
     head = F.substring(F.coalesce(b, F.lit("")), 1, MESSAGE_CHARS)
     label = F.lit(None).cast("string")
     for name, text in VENDOR_LABELS.items():
@@ -190,13 +199,14 @@ _SHORT_FIELDS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "
 
 
 # Spark renders JSON numbers with Java's Double.toString: 12345678.0 becomes
-# 1.2345678E7.  Positive exponents are written back in plain decimal form.
+# 1.2345678E7.  Positive exponents are written back in plain decimal form; a
+# double from 1e7 up has at most 9 decimals, so none is lost.
 JAVA_BIG_NUMBER = r"^-?\d+(\.\d+)?E\d+$"
 
 
 def number_text(value: Column) -> Column:
     """A JSON number as read by Spark, shown in plain decimal form; quotes removed."""
-    plain = F.regexp_replace(value.try_cast("decimal(38,6)").cast("string"), r"0+$", "")
+    plain = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), r"0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     unquoted = F.regexp_replace(value, r'^"|"$', "")
     return F.when(value.rlike(JAVA_BIG_NUMBER) & plain.isNotNull(), plain).otherwise(unquoted)
@@ -358,7 +368,7 @@ def news_ids(items: DataFrame) -> DataFrame:
     shown = F.coalesce(format_ntz(parsed), F.lit(""))
     news_id = (
         F.when(provider == "alpha_vantage", story_id("alpha", F.col("url"), shown, F.col("title")))
-        .when(provider == "finnhub", story_id("finnhub", F.col("item_id"), F.col("url"),
+        .when(provider == "finnhub", story_id("finnhub", nonzero(F.col("item_id")), F.col("url"),
                                               F.col("time_text"), F.col("title")))
         .when(provider == "marketaux", story_id("marketaux", F.col("item_id"), F.col("url"),
                                                 F.col("time_text"), F.col("title")))
