@@ -38,8 +38,9 @@ def test_plan_shape(spark, sf0001, name):
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
                    "FlatMapGroupsInPandas", "MapInPandas"):
         assert banned not in plan, f"{name} plans {banned}"
-    for window in re.findall(r"Window \[.*", plan):
-        assert "partitionBy" not in window or "partitionBy()" not in window
+    for line in re.findall(r"Window \[.*", plan):
+        # A window line ends with its partition keys and its order, each in brackets.
+        assert len(re.findall(r", \[[^\[\]]+\]", line)) >= 2, f"{name} has a window over one partition: {line[-200:]}"
 
 
 def test_price_payload_filter_reaches_the_scan(spark, sf0001):
