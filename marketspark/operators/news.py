@@ -78,3 +78,19 @@ def syndicated_stories(news_master: DataFrame) -> DataFrame:
         F.col("url").isNotNull()).distinct()
     grouped = links.groupBy("url").agg(F.count(F.lit(1)).alias("n"), F.collect_list("news_id").alias("ids"))
     return grouped.where(F.col("n") >= 2).select("url", "n", F.array_sort("ids").alias("news_ids"))
+
+
+def ticker_news_coverage(price_volume: DataFrame, news_master: DataFrame, news_impact: DataFrame) -> DataFrame:
+    """Per ticker and day the distinct bars and the stored stories that name the ticker.
+
+    Tickers are trimmed and upper-cased.  Weekly bars are left out: their label is no trading day.
+    """
+    ticker = F.upper(F.trim("ticker")).alias("ticker")
+    bars = price_volume.where(F.col("bar_interval") != "1week").select(
+        ticker, F.to_date("ts").alias("day"), "bar_interval", "ts").distinct().groupBy("ticker", "day").agg(
+        F.count("*").alias("n_bars"))
+    stories = news_impact.select(ticker, "news_id").distinct().join(
+        news_master.select("news_id", F.to_date("ts").alias("day")).distinct(), "news_id").groupBy("ticker", "day").agg(
+        F.count_distinct("news_id").alias("n_stories"))
+    return bars.join(stories, ["ticker", "day"], "full").select(
+        "ticker", "day", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_bars", "n_stories")])

@@ -137,6 +137,11 @@ def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_bars(store, read_table(spark, root, "requests"), read_table(spark, root, "payloads"))
 
 
+def bar_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Interior holes of every stored series, with the bars and weekdays they miss."""
+    return coverage.bar_gaps(read_table(spark, root, "price_volume"))
+
+
 def top_bars(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` stored bars by ticker, interval and newest time."""
     return reads.top_bars(read_table(spark, root, "price_volume"), n)

@@ -34,6 +34,11 @@ def daily_news_impact(spark: SparkSession, root: str) -> DataFrame:
     return news.daily_news_impact(read_table(spark, root, "news_master"), read_table(spark, root, "news_impact"))
 
 
+def ticker_news_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and day, stored bars and linked stories: which trading days lack news."""
+    return news.ticker_news_coverage(*[read_table(spark, root, t) for t in ("price_volume", "news_master", "news_impact")])
+
+
 def syndicated_stories(spark: SparkSession, root: str) -> DataFrame:
     """Links shared by several story ids."""
     return news.syndicated_stories(read_table(spark, root, "news_master"))
