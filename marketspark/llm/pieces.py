@@ -19,6 +19,7 @@ from itertools import chain
 
 #: A space with a non-space character on either side.
 BOUNDARY = re.compile(r" (?<=\S )(?=\S)")
+#: Spaces that meet, or stand at an end of the text, where not every space is a boundary.
 SPACES = re.compile(r"\s\s|^\s|\s$")
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
