@@ -15,7 +15,6 @@ from marketspark.functions.timestamps import parse_vendor_time
 from marketspark.operators import clean, coverage, quality, reads, resample
 from marketspark.plans import jobs
 from marketspark.plans.store import Store, materialize
-from marketspark.sources.payloads import decode_payload_bars
 from marketspark.sources.tables import read_table
 
 
@@ -38,10 +37,7 @@ def dedupe_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def clip_bars(spark: SparkSession, root: str) -> DataFrame:
     """Decoded payload bars inside their response's requested window."""
-    payloads = read_table(spark, root, "payloads")
-    typed = clean.normalize_bars(decode_payload_bars(payloads))
-    windows = payloads.select("seq", "window_start", "window_end")
-    return clean.clip_bars(typed.join(windows, "seq")).select(*clean.TYPED_BAR_COLUMNS)
+    return jobs.vendor_bars(read_table(spark, root, "payloads")).select(*clean.TYPED_BAR_COLUMNS)
 
 
 def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:

@@ -138,11 +138,8 @@ def register_builtin_factors(store: Store, now: datetime | None = None) -> DataF
 
 def vendor_bars(payloads: DataFrame) -> DataFrame:
     """Typed bars of every ok price response, clipped to its window, with request ids."""
-    raw = decode_payload_bars(payloads)
-    typed = normalize_bars(raw.select("seq", "pos", "ticker", "bar_interval", "ts", "open", "high", "low",
-                                      "close", "volume"))
-    windows = payloads.select("seq", "request_id", "window_start", "window_end")
-    return clip_bars(typed.join(windows, "seq"))
+    carried = ("request_id", "window_start", "window_end")
+    return clip_bars(normalize_bars(decode_payload_bars(payloads, carry=carried), carried))
 
 
 def _fill_gaps(store: Store, resolved: DataFrame, bars: DataFrame, intervals: list[str]) -> DataFrame:
@@ -164,11 +161,10 @@ def ingest_bars(store: Store, requests: DataFrame, payloads: DataFrame, now: dat
     series and the factor rows written.
     """
     resolved = materialize(resolve_requests(requests).where(F.col("kind") == "price"))
-    bars = vendor_bars(payloads).cache()
+    bars = materialize(vendor_bars(payloads))
     fine = _fill_gaps(store, resolved, bars, INTRADAY_INTERVALS)
     derived = store.append("price_volume", derive_bars(resolved, store.read("price_volume")))
     coarse = _fill_gaps(store, resolved, bars, ["1day", "1week"])
-    bars.unpersist()
     register_builtin_factors(store, now)
     series = resolved.where(F.col("status") == "ok").select(*SERIES_KEY).distinct()
     factors = refresh_factors(store, series)

@@ -29,16 +29,14 @@ def decode_payload_bars(spark: SparkSession, root: str) -> DataFrame:
     """
     payloads = read_table(spark, root, "payloads")
     store = Store.scratch(spark, root)
-    decoded = store.replace("decoded_bars", vendor.decode_payload_bars(payloads, keep_empty=True))
-    store.replace("empty_payloads", decoded.where(F.col("pos").isNull()).select(
-        "seq", F.lit(None).cast("bigint").alias("request_id"), "provider", "ticker", "bar_interval"))
-    return decoded.where(F.col("pos").isNotNull())
+    decoded = store.replace("decoded_bars", vendor.decode_payload_bars(payloads, keep_empty=True, carry=("request_id",)))
+    store.replace("empty_payloads", decoded.where(F.col("pos").isNull()))
+    return decoded.where(F.col("pos").isNotNull()).select(*vendor.RAW_BAR_COLUMNS)
 
 
 def empty_price_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Ok price responses that decode to no rows."""
-    payloads = read_table(spark, root, "payloads")
-    return vendor.payloads_without_rows(payloads, vendor.decode_payload_bars(payloads))
+    return vendor.payloads_without_rows(read_table(spark, root, "payloads"))
 
 
 def _ok(spark: SparkSession, root: str, kind: str, provider: str) -> DataFrame:
@@ -47,52 +45,47 @@ def _ok(spark: SparkSession, root: str, kind: str, provider: str) -> DataFrame:
 
 def decode_alpha_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars of ok Alpha Vantage price responses: the interval's series map."""
-    return vendor.decode_alpha_bars(_ok(spark, root, "price", "alpha_vantage")).select(*vendor.RAW_BAR_COLUMNS)
+    return vendor.decode_bars(_ok(spark, root, "price", "alpha_vantage"))
 
 
 def decode_twelve_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars of ok Twelve Data price responses: ``values[]``."""
-    return vendor.decode_twelve_bars(_ok(spark, root, "price", "twelve_data")).select(*vendor.RAW_BAR_COLUMNS)
+    return vendor.decode_bars(_ok(spark, root, "price", "twelve_data"))
 
 
 def decode_finnhub_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars of ok Finnhub price responses: parallel arrays zipped to the shortest."""
-    return vendor.decode_finnhub_bars(_ok(spark, root, "price", "finnhub")).select(*vendor.RAW_BAR_COLUMNS)
+    return vendor.decode_bars(_ok(spark, root, "price", "finnhub"))
 
 
 def decode_polygon_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars of ok Polygon price responses: ``results[]``."""
-    return vendor.decode_polygon_bars(_ok(spark, root, "price", "polygon")).select(*vendor.RAW_BAR_COLUMNS)
+    return vendor.decode_bars(_ok(spark, root, "price", "polygon"))
 
 
 def decode_alpha_news(spark: SparkSession, root: str) -> DataFrame:
     """Items of ok Alpha Vantage news responses: ``feed[]``."""
-    return vendor.decode_alpha_news(_ok(spark, root, "news", "alpha_vantage")).select(*vendor.NEWS_ITEM_COLUMNS)
+    return vendor.decode_news(_ok(spark, root, "news", "alpha_vantage"))
 
 
 def decode_finnhub_news(spark: SparkSession, root: str) -> DataFrame:
     """Items of ok Finnhub news responses: the first ``max_items`` of the list."""
-    return vendor.decode_finnhub_news(_ok(spark, root, "news", "finnhub")).select(*vendor.NEWS_ITEM_COLUMNS)
+    return vendor.decode_news(_ok(spark, root, "news", "finnhub"))
 
 
 def decode_marketaux_news(spark: SparkSession, root: str) -> DataFrame:
     """Items of ok Marketaux news responses: ``data[]``."""
-    return vendor.decode_marketaux_news(_ok(spark, root, "news", "marketaux")).select(*vendor.NEWS_ITEM_COLUMNS)
+    return vendor.decode_news(_ok(spark, root, "news", "marketaux"))
 
 
 def decode_newsapi_news(spark: SparkSession, root: str) -> DataFrame:
     """Items of ok NewsAPI responses: ``articles[]``."""
-    return vendor.decode_newsapi_news(_ok(spark, root, "news", "newsapi")).select(*vendor.NEWS_ITEM_COLUMNS)
+    return vendor.decode_news(_ok(spark, root, "news", "newsapi"))
 
 
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every ok response sent to its vendor's decoder: rows decoded per response."""
-    df = read_table(spark, root, "payloads")
-    bars = vendor.decode_payload_bars(df).groupBy("seq").agg(F.count(F.lit(1)).alias("rows"))
-    items = vendor.decode_payload_news(df).groupBy("seq").agg(F.count(F.lit(1)).alias("rows"))
-    ok = vendor.triage_payloads(df).where(F.col("status") == "ok").select("seq", "provider", "kind")
-    return ok.join(bars.unionByName(items), "seq", "left").select(
-        "seq", "provider", "kind", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
+    return vendor.count_payload_rows(read_table(spark, root, "payloads"))
 
 
 def normalize_news(spark: SparkSession, root: str) -> DataFrame:

@@ -46,8 +46,6 @@ NEWS_ITEMS_KEY = {"alpha_vantage": "feed", "marketaux": "data", "newsapi": "arti
 TRIAGE_COLUMNS = ["seq", "request_id", "provider", "kind", "status", "message", "retryable"]
 RAW_BAR_COLUMNS = ["seq", "pos", "provider", "ticker", "bar_interval",
                    "ts", "open", "high", "low", "close", "volume"]
-NEWS_ITEM_COLUMNS = ["seq", "pos", "request_id", "provider", "ticker", "item_id", "title", "body",
-                     "url", "source", "time_text", "received_at"]
 
 
 def _path(key: str) -> str:
@@ -212,78 +210,97 @@ def number_text(value: Column) -> Column:
     return F.when(value.rlike(JAVA_BIG_NUMBER) & plain.isNotNull(), plain).otherwise(unquoted)
 
 
-def _bar_rows(df: DataFrame, ts: Column, fields: dict[str, Column]) -> DataFrame:
-    return df.select("seq", "pos", "provider", "ticker", "bar_interval", ts.alias("ts"),
-                     *[fields[c].alias(c) for c in ["open", "high", "low", "close", "volume"]])
+def _by_vendor(choices: dict[str, Column]) -> Column:
+    """The choice of the row's vendor; NULL for any other."""
+    return F.coalesce(*[F.when(F.col("provider") == name, value) for name, value in choices.items()])
 
 
-def decode_alpha_bars(payloads: DataFrame, explode=F.posexplode) -> DataFrame:
+def _bars_from_maps(items: Column, time: str, fields: dict[str, str]) -> Column:
+    """Bars as structs of text, from an array of JSON objects."""
+    return F.transform(items, lambda v: F.struct(v[time].alias("ts"), *[v[k].alias(c) for c, k in fields.items()]))
+
+
+def _alpha_bars(body: Column) -> Column:
     """Entries of the interval's series map; the key is the time text."""
-    series = F.from_json(_alpha_series(F.col("body")), "map<string, map<string, string>>")
-    rows = payloads.select("*", explode(series).alias("pos", "_ts", "_v"))
-    return _bar_rows(rows, F.col("_ts"), {c: F.col("_v")[k] for c, k in _ALPHA_FIELDS.items()})
+    series = F.map_entries(F.from_json(_alpha_series(body), "map<string, map<string, string>>"))
+    return F.transform(series, lambda e: F.struct(
+        e["key"].alias("ts"), *[e["value"][k].alias(c) for c, k in _ALPHA_FIELDS.items()]))
 
 
-def decode_twelve_bars(payloads: DataFrame, explode=F.posexplode) -> DataFrame:
+def _twelve_bars(body: Column) -> Column:
     """Items of ``values[]`` with datetime, open, high, low, close, volume."""
-    values = F.from_json(F.col("body"), "struct<values: array<map<string, string>>>")["values"]
-    rows = payloads.select("*", explode(values).alias("pos", "_v"))
-    return _bar_rows(rows, F.col("_v")["datetime"], {c: F.col("_v")[c] for c in _ALPHA_FIELDS})
+    values = F.from_json(body, "struct<values: array<map<string, string>>>")["values"]
+    return _bars_from_maps(values, "datetime", {c: c for c in _ALPHA_FIELDS})
 
 
-def decode_finnhub_bars(payloads: DataFrame, explode=F.posexplode) -> DataFrame:
+def _finnhub_bars(body: Column) -> Column:
     """Parallel arrays ``t o h l c v`` zipped up to the shortest; ``t`` in epoch seconds."""
-    arrays = F.from_json(F.col("body"), "struct<" + ", ".join(f"{k}: array<string>" for k in "tohlcv") + ">")
+    arrays = F.from_json(body, "struct<" + ", ".join(f"{k}: array<string>" for k in "tohlcv") + ">")
     shortest = F.least(*[F.coalesce(F.size(arrays[k]), F.lit(0)) for k in "tohlcv"])
-    zipped = F.arrays_zip(*[F.slice(F.coalesce(arrays[k], F.array()), 1, shortest).alias(k) for k in "tohlcv"])
-    rows = payloads.select("*", explode(zipped).alias("pos", "_v"))
-    seconds = F.col("_v.t").try_cast("double")
-    ts = format_ntz(epoch_to_ntz(F.floor(seconds), "SECOND"))
-    return _bar_rows(rows, ts, {c: number_text(F.col(f"_v.{k}")) for c, k in _SHORT_FIELDS.items()})
+    return F.arrays_zip(*[F.slice(F.coalesce(arrays[k], F.array()), 1, shortest).alias(c)
+                          for c, k in {"ts": "t", **_SHORT_FIELDS}.items()])
 
 
-def decode_polygon_bars(payloads: DataFrame, explode=F.posexplode) -> DataFrame:
+def _polygon_bars(body: Column) -> Column:
     """Items of ``results[]``; ``t`` in epoch milliseconds."""
-    results = F.from_json(F.col("body"), "struct<results: array<map<string, string>>>")["results"]
-    rows = payloads.select("*", explode(results).alias("pos", "_v"))
-    millis = F.col("_v")["t"].try_cast("double")
-    ts = format_ntz(epoch_to_ntz(F.floor(millis), "MILLISECOND"))
-    return _bar_rows(rows, ts, {c: number_text(F.col("_v")[k]) for c, k in _SHORT_FIELDS.items()})
-
-
-BAR_DECODERS = {
-    "alpha_vantage": decode_alpha_bars,
-    "twelve_data": decode_twelve_bars,
-    "finnhub": decode_finnhub_bars,
-    "polygon": decode_polygon_bars,
+    results = F.from_json(body, "struct<results: array<map<string, string>>>")["results"]
+    return _bars_from_maps(results, "t", _SHORT_FIELDS)
+
+
+BAR_READERS = {
+    "alpha_vantage": _alpha_bars,
+    "twelve_data": _twelve_bars,
+    "finnhub": _finnhub_bars,
+    "polygon": _polygon_bars,
 }
 
 
-def decode_payload_bars(payloads: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Raw bar rows of every ok price response, one per bar, values as text.
+def _bar_items() -> Column:
+    return _by_vendor({name: read(F.col("body")) for name, read in BAR_READERS.items()})
 
-    With ``keep_empty`` an ok response without bars also gives one row, with
-    ``pos`` NULL, so one pass yields both the bars and the empty responses.
+
+def decode_bars(responses: DataFrame, keep_empty: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per bar of each price response, values as text, plus the response's ``carry`` columns.
+
+    Each response is read once, by its own vendor's rule.  With ``keep_empty`` a
+    response without bars also gives one row, with ``pos`` NULL.
     """
-    ok = ok_payloads(payloads, "price")
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    parts = [decode(ok.where(F.col("provider") == name), explode) for name, decode in BAR_DECODERS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*RAW_BAR_COLUMNS)
+    columns = ["seq", "provider", "ticker", "bar_interval", *carry]
+    v = responses.select(*columns, _bar_items().alias("_bars")).select(*columns, explode("_bars").alias("pos", "_v"))
+    clock = F.col("_v.ts")
+    epoch = F.floor(clock.try_cast("double"))
+    ts = (F.when(F.col("provider") == "finnhub", format_ntz(epoch_to_ntz(epoch, "SECOND")))
+          .when(F.col("provider") == "polygon", format_ntz(epoch_to_ntz(epoch, "MILLISECOND"))).otherwise(clock))
+    as_number = F.col("provider").isin("finnhub", "polygon")
+    values = [F.when(as_number, number_text(F.col(f"_v.{c}"))).otherwise(F.col(f"_v.{c}")).alias(c)
+              for c in _ALPHA_FIELDS]
+    return v.select("seq", "pos", "provider", "ticker", "bar_interval", ts.alias("ts"), *values, *carry)
+
+
+def decode_payload_bars(payloads: DataFrame, keep_empty: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw bar rows of every ok price response; see :func:`decode_bars`."""
+    return decode_bars(ok_payloads(payloads, "price"), keep_empty, carry)
 
 
-def payloads_without_rows(payloads: DataFrame, decoded: DataFrame) -> DataFrame:
+def payloads_without_rows(payloads: DataFrame) -> DataFrame:
     """Ok price responses that decode to no rows, for reporting."""
-    ok = ok_payloads(payloads, "price").select("seq", "request_id", "provider", "ticker", "bar_interval")
-    return ok.join(decoded.select("seq").distinct(), "seq", "left_anti").select(
+    return ok_payloads(payloads, "price").where(F.coalesce(F.size(_bar_items()), F.lit(0)) <= 0).select(
         "seq", "request_id", "provider", "ticker", "bar_interval")
 
 
 # ---------------------------------------------------------------------------
 # News
 # ---------------------------------------------------------------------------
+# Where each vendor's items keep a story's parts; the first body key that isn't blank counts.
+NEWS_FIELDS = {
+    "alpha_vantage": {"title": "title", "time": "time_published", "body": ["summary", "overall_sentiment_label"]},
+    "finnhub": {"item_id": "id", "title": "headline", "time": "datetime", "body": ["summary"]},
+    "marketaux": {"item_id": "uuid", "title": "title", "time": "published_at", "body": ["description", "snippet"]},
+    "newsapi": {"title": "title", "time": "publishedAt", "body": ["description", "content"]},
+}
+
+
 def _source(raw: Column) -> Column:
     """A source given as text or as an object with a ``name``."""
     return F.when(F.ltrim(raw).startswith("{"), F.get_json_object(raw, "$.name")).otherwise(raw)
@@ -293,71 +310,51 @@ def _nonblank(*cols: Column) -> Column:
     return F.coalesce(*[F.when(c != "", c) for c in cols], F.lit(""))
 
 
-def _news_rows(df: DataFrame, **cols: Column) -> DataFrame:
-    return df.select("seq", "pos", "request_id", "provider", "ticker",
-                     *[cols.get(c, F.lit(None).cast("string")).alias(c)
-                       for c in ["item_id", "title", "body", "url", "source", "time_text"]],
-                     "received_at")
-
+def _news_items() -> Column:
+    """The response's story objects; Finnhub sends a bare list, cut to ``max_items``."""
+    body = F.col("body")
+    lists = {name: F.get_json_object(body, f"$.{key}") for name, key in NEWS_ITEMS_KEY.items()}
+    items = F.from_json(_by_vendor({**lists, "finnhub": body}), "array<map<string, string>>")
+    cut = (F.col("provider") == "finnhub") & F.col("max_items").isNotNull()
+    return F.when(cut, F.slice(items, 1, F.greatest(F.col("max_items"), F.lit(0)))).otherwise(items)
 
-def _items(df: DataFrame, key: str | None) -> DataFrame:
-    target = F.col("body") if key is None else F.get_json_object(F.col("body"), f"$.{key}")
-    items = F.from_json(target, "array<map<string, string>>")
-    if key is None:
-        items = F.when(F.col("max_items").isNull(), items).otherwise(
-            F.slice(items, 1, F.greatest(F.col("max_items"), F.lit(0))))
-    return df.select("*", F.posexplode(items).alias("pos", "_v"))
-
-
-def decode_alpha_news(payloads: DataFrame) -> DataFrame:
-    v = F.col("_v")
-    return _news_rows(_items(payloads, "feed"), title=v["title"], url=v["url"],
-                      body=_nonblank(v["summary"], v["overall_sentiment_label"]),
-                      source=_source(v["source"]), time_text=v["time_published"])
 
+def decode_news(responses: DataFrame) -> DataFrame:
+    """One row per story of each news response, read once by its own vendor's rule.
 
-def decode_finnhub_news(payloads: DataFrame) -> DataFrame:
-    v = F.col("_v")
-    ts = format_ntz(epoch_to_ntz(F.floor(v["datetime"].try_cast("double")), "SECOND"))
-    return _news_rows(_items(payloads, None), item_id=v["id"], title=v["headline"], url=v["url"],
-                      body=_nonblank(v["summary"]), source=_source(v["source"]), time_text=ts)
-
-
-def decode_marketaux_news(payloads: DataFrame) -> DataFrame:
-    v = F.col("_v")
-    return _news_rows(_items(payloads, "data"), item_id=v["uuid"], title=v["title"], url=v["url"],
-                      body=_nonblank(v["description"], v["snippet"]),
-                      source=_source(v["source"]), time_text=v["published_at"])
-
-
-def decode_newsapi_news(payloads: DataFrame) -> DataFrame:
+    ``time_text`` is the vendor's time text; for Finnhub it is the epoch
+    shown as a UTC ``yyyy-MM-dd HH:mm:ss``.
+    """
+    columns = ["seq", "request_id", "provider", "ticker", "received_at"]
+    rows = responses.select(*columns, _news_items().alias("_items")).select(
+        *columns, F.posexplode("_items").alias("pos", "_v"))
     v = F.col("_v")
-    return _news_rows(_items(payloads, "articles"), title=v["title"], url=v["url"],
-                      body=_nonblank(v["description"], v["content"]),
-                      source=_source(v["source"]), time_text=v["publishedAt"])
 
+    def part(name: str) -> Column:
+        return _by_vendor({vendor: v[keys[name]] for vendor, keys in NEWS_FIELDS.items() if name in keys})
 
-NEWS_DECODERS = {
-    "alpha_vantage": decode_alpha_news,
-    "finnhub": decode_finnhub_news,
-    "marketaux": decode_marketaux_news,
-    "newsapi": decode_newsapi_news,
-}
+    clock = part("time")
+    shown = format_ntz(epoch_to_ntz(F.floor(clock.try_cast("double")), "SECOND"))
+    return rows.select(
+        "seq", "pos", "request_id", "provider", "ticker", part("item_id").alias("item_id"),
+        part("title").alias("title"),
+        _by_vendor({vendor: _nonblank(*[v[k] for k in keys["body"]]) for vendor, keys in NEWS_FIELDS.items()})
+        .alias("body"),
+        v["url"].alias("url"), _source(v["source"]).alias("source"),
+        F.when(F.col("provider") == "finnhub", shown).otherwise(clock).alias("time_text"), "received_at")
 
 
 def decode_payload_news(payloads: DataFrame) -> DataFrame:
-    """One row per news item of every ok news response.
+    """One row per story of every ok news response; see :func:`decode_news`."""
+    return decode_news(ok_payloads(payloads, "news"))
 
-    Finnhub sends a bare list and only its first ``max_items`` items count.
-    ``time_text`` is the vendor's time text; for Finnhub it is the epoch
-    shown as a UTC ``yyyy-MM-dd HH:mm:ss``.
-    """
-    ok = ok_payloads(payloads, "news")
-    parts = [decode(ok.where(F.col("provider") == name)) for name, decode in NEWS_DECODERS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*NEWS_ITEM_COLUMNS)
+
+def count_payload_rows(payloads: DataFrame) -> DataFrame:
+    """Every ok response with the number of bars or stories that it decodes to."""
+    ok = with_triage(payloads).where(F.col("status") == "ok")
+    items = F.when(F.col("kind") == "price", F.size(_bar_items())).when(F.col("kind") == "news", F.size(_news_items()))
+    return ok.select("seq", "provider", "kind", F.greatest(F.coalesce(items, F.lit(0)), F.lit(0)).cast("bigint")
+                     .alias("rows"))
 
 
 # Story id prefix and the parts hashed, per vendor.
@@ -381,7 +378,7 @@ def pack_news(items: DataFrame) -> DataFrame:
     """Add ``full_text``: provider, title, source and link lines, a blank line, the body."""
     text = None
     for name, label in VENDOR_LABELS.items():
-        if name not in NEWS_DECODERS:
+        if name not in NEWS_FIELDS:
             continue
         packed = pack_story_text(label, F.col("title"), F.col("body"), F.col("url"), F.col("source"))
         text = F.when(F.col("provider") == name, packed) if text is None else text.when(

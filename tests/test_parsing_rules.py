@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.numbers import parse_number
 from marketspark.functions.text import nonzero, story_id
 from marketspark.schemas import PAYLOADS
-from marketspark.sources.payloads import decode_polygon_bars, triage_payloads
+from marketspark.sources.payloads import decode_bars, triage_payloads
 
 NOW = datetime(2026, 1, 2)
 
@@ -29,7 +29,7 @@ def test_only_decimal_and_exponent_text_is_a_number(spark):
 
 def test_long_json_numbers_keep_every_digit(spark):
     body = '{"results":[{"t":1767312000000,"o":12345678.912345678,"h":1.5,"l":1,"c":123456789012.25,"v":20000000}]}'
-    row = decode_polygon_bars(_response(spark, "polygon", "price", body)).first()
+    row = decode_bars(_response(spark, "polygon", "price", body)).first()
     assert (row["open"], row["high"], row["close"]) == ("12345678.912345678", "1.5", "123456789012.25")
     assert float(row["volume"]) == 2e7
 
