@@ -2,15 +2,18 @@
 
 Each job reads the current tables from a :class:`Store`, computes the rows
 to add or the next content with the operators, and commits the result.
-Every job can be run again after a crash: appends are computed as anti
-joins against what is already stored, and replacements are whole new
-commits, so a rerun adds nothing twice.
+Bars, stories and catalogue rows are appended by anti joins against what is
+stored, and replacements are whole new commits, so a rerun after a crash adds
+nothing twice.  Impacts and raw rows may repeat; for them the caller names the
+batch, and a batch is added once.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from marketspark.operators import catalogue as cat
 from marketspark.operators.clean import clip_bars, dedupe_bars, normalize_bars, quarantine_bars
 from marketspark.operators.coverage import missing_ranges, resolve_requests
-from marketspark.operators.factors import factor_rows, series_bars
+from marketspark.operators.factors import factors_long, series_bars, with_factors
 from marketspark.operators.news import ARRIVAL, RESPONSE_THEN_TIME, new_stories
 from marketspark.operators.resample import derive_bars
 from marketspark.plans.store import Store, materialize
@@ -49,38 +52,36 @@ class LoadResult:
     count: int
 
 
-def load_landed_bars(store: Store, landing: DataFrame, slices: int = 1, run_id: str = "load",
+def load_landed_bars(store: Store, landing: DataFrame, slices: int = 1, run_id: str | None = None,
                      on_slice=None) -> LoadResult:
     """Clean, deduplicate and append landed bars; stored bars never change.
 
     Cleaning rejects go to ``bar_quarantine`` with their first reason.  The
     work is cut into ``slices`` by a hash of the bar key, so all copies of a
     key fall in one slice and the latest arrival still wins over the whole
-    landing.  Each committed slice is recorded in ``load_progress``; a rerun
-    with the same ``run_id`` skips recorded slices, and the anti join
-    against stored bars makes any slice safe to redo.  ``on_slice`` is
-    called after each slice is committed.
+    landing.  Each slice is one named commit, listed in ``load_progress``; a
+    rerun with the same ``run_id`` takes the finished ones as they are, so its
+    result covers the whole run.  ``on_slice`` is called after each new slice.
     """
+    run_id = run_id or uuid.uuid4().hex
     store.replace("bar_quarantine", quarantine_bars(landing))
     winners = dedupe_bars(normalize_bars(landing))
-    done = {r["slice"] for r in store.read("load_progress").where(F.col("run_id") == run_id)
-            .select("slice").collect()}
-    parts = []
+    parts, total = [], 0
     for s in range(slices):
-        if s in done:
-            continue
-        part = winners.where(F.pmod(F.hash(*BAR_KEY), F.lit(slices)) == s) if slices > 1 else winners
-        written = store.append("price_volume", unseen_bars(store.read("price_volume"), part))
+        batch = f"{run_id}: slice {s} of {slices}"
+        written = store.committed("price_volume", batch)
+        new = written is None
+        if new:
+            part = winners.where(F.pmod(F.hash(*BAR_KEY), F.lit(slices)) == s) if slices > 1 else winners
+            written = store.append("price_volume", unseen_bars(store.read("price_volume"), part), batch)
         n = written.count()
-        store.append("load_progress", store.spark.createDataFrame([(run_id, s, n)], "run_id string, slice int, appended long"))
+        store.append("load_progress", store.spark.createDataFrame(
+            [(run_id, s, n)], "run_id string, slice int, appended long"), batch)
         parts.append(written)
-        if on_slice is not None:
+        total += n
+        if new and on_slice is not None:
             on_slice(s)
-    appended = store.read("price_volume").limit(0) if not parts else parts[0]
-    for p in parts[1:]:
-        appended = appended.unionByName(p)
-    total = sum(r["appended"] for r in store.read("load_progress").where(F.col("run_id") == run_id).collect())
-    return LoadResult(appended=appended, quarantined=store.read("bar_quarantine"), count=int(total))
+    return LoadResult(appended=reduce(DataFrame.unionByName, parts), quarantined=store.read("bar_quarantine"), count=total)
 
 
 def ensure_tables(store: Store) -> DataFrame:
@@ -108,20 +109,26 @@ def refresh_factors(store: Store, series: DataFrame | None = None, bars: DataFra
     """Recompute the built-in factors of ``series`` (default: all) from their whole history.
 
     The built-in rows of those series are replaced; custom factors and
-    other series stay.  A series without usable bars is left alone.
+    other series stay.  A series without usable bars is left alone.  Only the
+    buckets of those series are read and written.
     ``bars`` defaults to the stored bar table.  Returns the new built-in
     rows as written.
     """
     bars = series_bars(store.read("price_volume") if bars is None else bars)
     if series is not None:
         bars = bars.join(series.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
-    touched = bars.select(*SERIES_KEY).distinct()
-    fresh = factor_rows(bars)
-    current = store.read("factor_values")
+    touched = materialize(bars.select(*SERIES_KEY).distinct())
+    buckets = store.buckets("factor_values", touched)
+    current = store.read("factor_values", buckets)
+    if not buckets:
+        return current.limit(0)
     builtin = F.col("factor_name").isin(*BUILTIN_FACTORS)
     kept = current.where(~builtin).unionByName(
         current.where(builtin).join(touched, SERIES_KEY, "left_anti"))
-    table = store.replace("factor_values", kept.unionByName(fresh))
+    # Bars are gathered by bucket while they are one row each, not one per factor.
+    fresh = factors_long(store.by_bucket("factor_values", with_factors(bars)), BUILTIN_FACTORS)
+    kept = store.by_bucket("factor_values", kept).drop("bucket")
+    table = store.replace("factor_values", kept.unionByName(fresh), buckets)
     return table.where(builtin).join(touched, SERIES_KEY, "left_semi").select(*table.columns)
 
 
@@ -202,15 +209,14 @@ def ingest_news(store: Store, payloads: DataFrame) -> DataFrame:
     return append_new_news(store, decoded_stories(payloads), RESPONSE_THEN_TIME)
 
 
-def append_news_impact(store: Store, batch: DataFrame) -> DataFrame:
-    """Append valid impact rows; rejected ones go to ``impact_rejects``.
+def append_news_impact(store: Store, impacts: DataFrame, batch: str | None = None) -> DataFrame:
+    """Append valid impact rows, once per ``batch`` if named; rejected ones go to ``impact_rejects``.
 
     Returns the impact table after the job.
     """
-    checked = cat.check_impacts(batch).cache()
-    store.append("impact_rejects", cat.rejected_impacts(checked))
-    store.append("news_impact", cat.valid_impacts(checked))
-    checked.unpersist()
+    checked = cat.check_impacts(impacts)
+    store.append("impact_rejects", cat.rejected_impacts(checked), batch)
+    store.append("news_impact", cat.valid_impacts(checked), batch)
     return store.read("news_impact")
 
 
@@ -233,6 +239,18 @@ def prune_factors(store: Store, min_sharpe: float = 0.0) -> DataFrame:
     return store.replace("factor_master", cat.prune_factors(store.read("factor_master"), min_sharpe))
 
 
-def append_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
-    """Append ``rows`` to ``table`` by column position, without cleaning; returns them."""
-    return store.append(table, cat.append_by_position(rows, store.schema(table)))
+def append_rows(store: Store, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    """Append ``rows`` to ``table`` by column position, without cleaning; returns them.
+
+    The table's own rules hold: story ids and factor names are present and unique,
+    impacts are -1, 0, 1 or NULL.  If a row breaks them, nothing is appended and a
+    ``ValueError`` names some of the values.  A named ``batch`` is added once.
+    """
+    before = store.committed(table, batch)
+    if before is not None:
+        return before
+    named = cat.append_by_position(rows, store.schema(table))
+    refused = cat.refused_values(table, named, store.read(table)).limit(5).collect()
+    if refused:
+        raise ValueError(f"{table} refuses {', '.join(str(r[0]) for r in refused)}")
+    return store.append(table, named, batch)

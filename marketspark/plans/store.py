@@ -3,14 +3,19 @@
 Parquet has no ``UPDATE`` or ``DELETE`` and a job cannot overwrite the
 files it is reading, so each table is kept as numbered commits::
 
-    <root>/<table>/00001-append/    rows added by a job
-    <root>/<table>/00002-replace/   the whole new content of the table
+    <root>/<table>/00001-append/      rows added by a job
+    <root>/<table>/00002-replace/     the whole new content of the table
+    <root>/<table>/00003-buckets-5/   the whole new content of buckets 0 and 2 (bits of 5)
 
 A commit counts once Spark has finished writing it, which Spark marks with
 a ``_SUCCESS`` file.  A job that dies part way leaves a folder without the
 marker; readers skip it and the next commit takes a new number, so running
 a job again after a crash never counts rows twice.  The table is the last
-``replace`` commit plus the ``append`` commits after it.
+``replace`` commit plus the ``append`` commits after it.  An append may carry
+the name of its batch; a batch whose commit is finished isn't added again.
+
+Tables in ``BUCKETS`` keep their rows in folders by a hash of some key columns, so
+a job that changes a few keys replaces their buckets and leaves the other files alone.
 
 A store may start from a *seed*: a folder holding ``<table>.parquet``
 datasets that the store reads as the first content of each table but never
@@ -19,17 +24,23 @@ writes to.  One writer per store is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketspark.schemas import ALL_TABLES
+from marketspark.schemas import ALL_TABLES, SERIES_KEY
 from marketspark.sources.tables import conform, empty_frame, table_path
 
 SUCCESS = "_SUCCESS"
+#: Tables stored by bucket: the columns whose hash picks a row's bucket.
+BUCKETS = {"factor_values": SERIES_KEY}
+BUCKET_COUNT = 256
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -89,6 +100,20 @@ class _Files:
         return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+class Commit(NamedTuple):
+    """A commit folder: its kind is append, replace or buckets, its label a batch or a set of buckets."""
+
+    number: int
+    kind: str
+    label: str
+    path: str
+
+
+def _batch_label(batch: str | None) -> str:
+    """A batch's name as it stands in its commit folder."""
+    return hashlib.sha256(batch.encode()).hexdigest()[:24] if batch is not None else ""
+
+
 class Store:
     """Tables under ``root``, optionally seeded from ``seed``."""
 
@@ -112,30 +137,43 @@ class Store:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commits(self, name: str) -> list[tuple[int, str, str]]:
-        """All numbered commit folders of ``name``: (number, kind, path)."""
+    def _commits(self, name: str) -> list[Commit]:
+        """All numbered commit folders of ``name``, finished or not."""
         out = []
         for child in self._files.children(self.table_dir(name)):
-            number, _, kind = child.partition("-")
-            if number.isdigit() and kind in ("append", "replace"):
-                out.append((int(number), kind, f"{self.table_dir(name)}/{child}"))
+            number, kind, label = (child.split("-", 2) + ["", ""])[:3]
+            if number.isdigit() and kind in ("append", "replace", "buckets"):
+                out.append(Commit(int(number), kind, label, f"{self.table_dir(name)}/{child}"))
         return sorted(out)
 
-    def _live_paths(self, name: str) -> list[str]:
-        done = [c for c in self._commits(name) if self._files.exists(f"{c[2]}/{SUCCESS}")]
-        last_replace = max((i for i, c in enumerate(done) if c[1] == "replace"), default=None)
+    def _finished(self, name: str) -> list[Commit]:
+        return [c for c in self._commits(name) if self._files.exists(f"{c.path}/{SUCCESS}")]
+
+    def _live(self, name: str) -> tuple[str | None, list[Commit]]:
+        """The seed dataset, if it still counts, and the commits from the last ``replace`` on."""
+        done = self._finished(name)
+        start = max((i for i, c in enumerate(done) if c.kind == "replace"), default=None)
+        if start is not None:
+            return None, done[start:]
+        seed = table_path(self.seed, name) if self.seed else None
+        return (seed if seed and self._files.exists(seed) else None), done
+
+    def _folders(self, name: str, commits: list[Commit], buckets: set[int] | None) -> list[str]:
+        """Where the rows of ``commits`` lie that no later commit replaced, in all buckets or the given ones."""
+        if name not in BUCKETS:
+            return [c.path for c in commits]
+        newest = {b: c.number for c in commits if c.kind == "buckets"
+                  for b in range(BUCKET_COUNT) if int(c.label, 16) >> b & 1}
         paths = []
-        if last_replace is None:
-            if self.seed and self._files.exists(table_path(self.seed, name)):
-                paths.append(table_path(self.seed, name))
-            live = done
-        else:
-            live = done[last_replace:]
-        return paths + [c[2] for c in live]
+        for c in commits:
+            folders = {f: int(f.partition("=")[2]) for f in self._files.children(c.path)}
+            kept = [f for f, b in folders.items() if newest.get(b, 0) <= c.number and (buckets is None or b in buckets)]
+            paths += [c.path] if len(kept) == len(folders) else [f"{c.path}/{f}" for f in kept]
+        return paths
 
-    def _next_commit(self, name: str, kind: str) -> str:
-        number = max((c[0] for c in self._commits(name)), default=0) + 1
-        return f"{self.table_dir(name)}/{number:05d}-{kind}"
+    def _next_commit(self, name: str, kind: str, label: str = "") -> str:
+        number = max((c.number for c in self._commits(name)), default=0) + 1
+        return f"{self.table_dir(name)}/{number:05d}-{kind}" + (f"-{label}" if label else "")
 
     # -- reads and writes -------------------------------------------------
     def schema(self, name: str) -> T.StructType:
@@ -143,46 +181,79 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether ``name`` has any content: a seed dataset or a finished commit."""
-        return bool(self._live_paths(name))
+        seed, commits = self._live(name)
+        return bool(seed or commits)
+
+    def _load(self, name: str, paths: list[str]) -> DataFrame:
+        schema = self.schema(name)
+        return conform(self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths), schema)
 
-    def read(self, name: str) -> DataFrame:
-        """The current content of table ``name``."""
+    def read(self, name: str, buckets: set[int] | None = None) -> DataFrame:
+        """The current content of table ``name``, or what :meth:`buckets` says must be read to replace some keys."""
         schema = self.schema(name)
-        paths = self._live_paths(name)
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return conform(self.spark.read.schema(schema).parquet(*paths), schema)
+        seed, commits = self._live(name)
+        paths = self._folders(name, commits, buckets)
+        parts = [conform(self.spark.read.schema(schema).parquet(seed), schema)] if seed else []
+        parts += [self._load(name, paths)] if paths else []
+        return reduce(DataFrame.unionByName, parts) if parts else empty_frame(self.spark, schema)
+
+    def by_bucket(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` gathered by bucket in tasks of even size, so that each bucket gets few files."""
+        return rows.withColumn("bucket", self._bucket(name)).hint("rebalance", "bucket")
+
+    @staticmethod
+    def _bucket(name: str) -> Column:
+        return F.pmod(F.xxhash64(*BUCKETS[name]), F.lit(BUCKET_COUNT)).cast("int")
+
+    def buckets(self, name: str, keys: DataFrame) -> set[int]:
+        """The buckets that hold ``keys``; all of them if some of the table isn't stored by bucket yet."""
+        hit = {row["bucket"] for row in keys.select(self._bucket(name).alias("bucket")).distinct().collect()}
+        seed, commits = self._live(name)
+        whole = seed or not commits or not all(self._files.children(c.path) for c in commits)
+        return set(range(BUCKET_COUNT)) if hit and whole else hit
 
     def upgrade(self, name: str) -> None:
         """Give a seeded table written before bars had an interval ``bar_interval = 'unknown'``.
 
         A table that has the column, or was replaced since, stays unwritten.
         """
-        paths = self._live_paths(name)
-        seeded = bool(self.seed) and table_path(self.seed, name) in paths
-        if not seeded or "bar_interval" not in self.schema(name).fieldNames():
+        seed, commits = self._live(name)
+        if not seed or "bar_interval" not in self.schema(name).fieldNames():
             return
-        raw = self.spark.read.parquet(table_path(self.seed, name))
+        raw = self.spark.read.parquet(seed)
         if "bar_interval" in raw.columns:
             return
         upgraded = conform(raw.withColumn("bar_interval", F.lit("unknown")), self.schema(name))
-        if len(paths) > 1:
-            upgraded = upgraded.unionByName(conform(self.spark.read.schema(self.schema(name)).parquet(*paths[1:]), self.schema(name)))
+        if commits:
+            upgraded = upgraded.unionByName(self._load(name, self._folders(name, commits, None)))
         self.replace(name, upgraded)
 
-    def _write(self, name: str, df: DataFrame, kind: str) -> DataFrame:
-        path = self._next_commit(name, kind)
-        conform(df, self.schema(name)).write.mode("errorifexists").parquet(path)
-        return conform(self.spark.read.schema(self.schema(name)).parquet(path), self.schema(name))
+    def _write(self, name: str, df: DataFrame, kind: str, label: str = "") -> DataFrame:
+        path = self._next_commit(name, kind, label)
+        rows = conform(df, self.schema(name))
+        if name in BUCKETS:
+            rows.withColumn("bucket", self._bucket(name)).write.partitionBy("bucket").parquet(path)
+        else:
+            rows.write.parquet(path)
+        return self._load(name, [path])
+
+    def committed(self, name: str, batch: str | None) -> DataFrame | None:
+        """The rows that ``batch`` added to ``name``, or None if it hasn't been added."""
+        label = _batch_label(batch)
+        found = [c.path for c in self._finished(name) if label and c.kind == "append" and c.label == label]
+        return self._load(name, found) if found else None
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to ``name``; returns the rows as written."""
-        return self._write(name, rows, "append")
+    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Add ``rows`` to ``name``, once per ``batch`` if that is given; returns the rows as written."""
+        before = self.committed(name, batch)
+        return self._write(name, rows, "append", _batch_label(batch)) if before is None else before
 
-    def replace(self, name: str, content: DataFrame) -> DataFrame:
-        """Make ``content`` the whole of ``name``; returns it as written.
+    def replace(self, name: str, content: DataFrame, buckets: set[int] | None = None) -> DataFrame:
+        """Make ``content`` the whole of ``name``, or of some ``buckets`` of it; returns it as written.
 
         ``content`` may be computed from the table itself: the new commit is
         written in full before it becomes the table.
         """
-        return self._write(name, content, "replace")
+        if buckets is None or len(buckets) == BUCKET_COUNT:
+            return self._write(name, content, "replace")
+        return self._write(name, content, "buckets", f"{sum(1 << b for b in buckets):x}")

@@ -93,3 +93,78 @@ def test_refresh_keeps_custom_factors_and_other_series(spark, tmp_path):
     assert table.where("ticker = 'CCC'").count() == 30
     assert table.where("ticker = 'BBB'").count() == 0
     assert table.where("ticker = 'AAA' AND factor_name = 'sma_5'").count() == 26
+
+
+def _files(folder):
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_refreshing_one_series_leaves_other_buckets_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.append("price_volume", minute_bars(spark, 30, "AAA").unionByName(minute_bars(spark, 30, "BBB")))
+    jobs.refresh_factors(store)
+    whole = sorted(map(tuple, store.read("factor_values").collect()))
+    before = _files(tmp_path / "store" / "factor_values")
+    store.append("price_volume", minute_bars(spark, 31, "AAA").where("ts = '2026-01-02 10:00:00'"))
+    one = spark.createDataFrame([("AAA", "1min")], "ticker string, bar_interval string")
+    returned = jobs.refresh_factors(store, one)
+    after = _files(tmp_path / "store" / "factor_values")
+    assert before.items() <= after.items()
+    added = spark.read.parquet(*(after.keys() - before.keys()))
+    assert {r.ticker for r in added.collect()} == {"AAA"} == {r.ticker for r in returned.collect()}
+    now = sorted(map(tuple, store.read("factor_values").collect()))
+    assert [r for r in now if r[1] == "BBB"] == [r for r in whole if r[1] == "BBB"]
+    fresh = Store(spark, str(tmp_path / "fresh"))
+    fresh.append("price_volume", store.read("price_volume"))
+    jobs.refresh_factors(fresh)
+    assert now == sorted(map(tuple, fresh.read("factor_values").collect()))
+
+
+def test_a_bucket_left_without_rows_is_empty(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    rows = minute_bars(spark, 3, "AAA").unionByName(minute_bars(spark, 3, "BBB")).select(
+        "ts", "ticker", "bar_interval", F.lit("f").alias("factor_name"), F.lit(1.0).alias("factor_value"))
+    store.replace("factor_values", rows)
+    store.replace("factor_values", rows.limit(0), store.buckets("factor_values", rows.where("ticker = 'AAA'")))
+    assert {r.ticker for r in store.read("factor_values").collect()} == {"BBB"}
+    store.append("factor_values", rows.where("ticker = 'AAA'"))
+    assert store.read("factor_values").count() == 6
+
+
+def test_a_named_batch_is_added_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    batch = spark.createDataFrame([("n1", "A", 1), ("n1", "A", 1), ("n2", "A", 5)], NEWS_IMPACT)
+    for _ in range(2):
+        assert jobs.append_news_impact(store, batch, "2026-01-02").count() == 2
+    assert store.read("impact_rejects").count() == 1
+    assert jobs.append_news_impact(store, batch).count() == 4
+
+
+def test_raw_appends_keep_the_tables_rules(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    jobs.append_rows(store, "factor_master", master(spark), "first")
+    assert jobs.append_rows(store, "factor_master", master(spark), "first").count() == 4
+    for names in (["a"], ["new", "new"], [None]):
+        rows = spark.createDataFrame([(n, "f", T, None) for n in names], FACTOR_MASTER)
+        with pytest.raises(ValueError, match="factor_master refuses"):
+            jobs.append_rows(store, "factor_master", rows)
+    with pytest.raises(ValueError, match="news_impact refuses 2"):
+        jobs.append_rows(store, "news_impact", spark.createDataFrame([("n", "A", 2)], NEWS_IMPACT))
+    assert store.read("factor_master").count() == 4 and store.read("news_impact").count() == 0
+
+
+def test_a_resumed_load_reports_the_whole_run(spark, tmp_path):
+    rows = [(1, i, 1, "polygon", "ABC", "1min", f"2026-01-02 09:{i:02d}:00", "1", "2", "0.5", "1.5", "10", T)
+            for i in range(20)]
+    landing = spark.createDataFrame(rows, BAR_LANDING)
+    store = Store(spark, str(tmp_path / "store"))
+
+    def stop(slice_number):
+        raise InterruptedError
+
+    for _ in range(2):  # every run gets one slice further
+        with pytest.raises(InterruptedError):
+            jobs.load_landed_bars(store, landing, slices=3, run_id="r", on_slice=stop)
+    result = jobs.load_landed_bars(store, landing, slices=3, run_id="r")
+    assert result.count == result.appended.count() == store.read("price_volume").count() == 20
+    assert store.read("load_progress").agg(F.sum("appended")).first()[0] == 20
