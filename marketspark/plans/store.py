@@ -198,8 +198,8 @@ class Store:
         return reduce(DataFrame.unionByName, parts) if parts else empty_frame(self.spark, schema)
 
     def by_bucket(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` gathered by bucket in tasks of even size, so that each bucket gets few files."""
-        return rows.withColumn("bucket", self._bucket(name)).hint("rebalance", "bucket")
+        """``rows`` in ranges of bucket and time, so that a bucket gets few files and a large one several tasks."""
+        return rows.withColumn("bucket", self._bucket(name)).repartitionByRange("bucket", "ts")
 
     @staticmethod
     def _bucket(name: str) -> Column:
