@@ -5,9 +5,13 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from marketspark.plans.jobs import decoded_stories
+from marketspark.plans import bars
+from marketspark.plans import payloads as queries
+from marketspark.plans.jobs import decoded_stories, vendor_bars
 from marketspark.schemas import PAYLOADS
-from marketspark.sources.payloads import decode_payload_bars, decode_payload_news, triage_payloads
+from marketspark.sources.payloads import (
+    count_payload_rows, decode_payload_bars, decode_payload_news, payloads_without_rows, triage_payloads,
+)
 
 T0, T1 = datetime(2026, 1, 1), datetime(2026, 1, 3)
 
@@ -131,3 +135,36 @@ def test_empty_ok_responses_are_kept_on_request(spark):
     kept = decode_payload_bars(df, keep_empty=True).collect()
     assert sorted((r.seq, r.pos) for r in kept) == [(0, 0), (1, None)]
     assert [(r.seq, r.pos) for r in decode_payload_bars(df).collect()] == [(0, 0)]
+
+
+def test_each_query_scans_the_responses_once(spark, sf0001):
+    for query in (queries.decode_payload_news, queries.decode_payloads, queries.empty_price_payloads, bars.clip_bars):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1 and "Join" not in plan, query.__name__
+
+
+def test_responses_without_bars_are_reported_with_their_request(spark):
+    # Made-up broken response: its items are not bar objects, so it is ok yet gives no bar.
+    rows = [("polygon", "price", "1min", 200, POLYGON_BARS), ("polygon", "price", "1min", 200, {"results": [1, 2]})]
+    df = payloads(spark, rows)
+    assert [(r.seq, r.request_id) for r in payloads_without_rows(df).collect()] == [(1, 101)]
+    kept = decode_payload_bars(df, keep_empty=True, carry=("request_id",)).where("pos IS NULL").collect()
+    assert [(r.seq, r.request_id) for r in kept] == [(1, 101)]
+
+
+def test_rows_per_response_and_the_cut_of_bare_lists(spark):
+    # Invented stories: more than the request asked for.
+    many = [dict(FINNHUB_NEWS[0], id=i) for i in range(1, 13)]
+    df = payloads(spark, [("finnhub", "news", None, 200, many), ("finnhub", "price", "1min", 200, FINNHUB_BARS),
+                          ("newsapi", "news", None, 200, NEWSAPI_NEWS), ("polygon", "price", "1min", 500, None)])
+    assert {r.seq: r.rows for r in count_payload_rows(df).collect()} == {0: 10, 1: 2, 2: 1}
+    assert [r.item_id for r in decode_payload_news(df).where("seq = 0").orderBy("pos").collect()] == [
+        str(i) for i in range(1, 11)]
+
+
+def test_bars_are_clipped_to_the_requested_window(spark):
+    days = ["2025-12-31", "2026-01-01", "2026-01-03", "2026-01-04"]
+    bar = {"open": "1", "high": "2", "low": "0.5", "close": "1.5", "volume": "7"}
+    body = {"values": [{"datetime": d, **bar} for d in days]}
+    got = vendor_bars(payloads(spark, [("twelve_data", "price", "1day", 200, body)])).collect()
+    assert sorted((r.ts, r.request_id) for r in got) == [(T0, 100), (T1, 100)]
