@@ -20,6 +20,15 @@ def finite_or_null(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(INF)), x)
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation of a group's rows, none of them NULL; NULL if either side is constant.
+
+    Spark's own ``corr`` fails on constant columns in ANSI mode.
+    """
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 def parse_number(text: Column) -> Column:
     """Number text to a finite double, or NULL."""
     text = text.cast("string")

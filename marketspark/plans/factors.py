@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import quality, reads
+from marketspark.operators import quality, reads, research
 from marketspark.operators.factors import FACTOR_GROUPS, factor_rows
 from marketspark.plans import jobs
 from marketspark.plans.store import Store
@@ -152,6 +152,22 @@ def factor_next_return_correlation(spark: SparkSession, root: str) -> DataFrame:
                                                   read_table(spark, root, "price_volume"))
 
 
+def factor_redundancy(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two stored factors, to find factors that repeat each other."""
+    return research.factor_redundancy(read_table(spark, root, "factor_values"))
+
+
+def factor_sharpe_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalogue factor's Sharpe ratio from its stored values; fills the gaps in a seeded store's catalogue."""
+    return jobs.backfill_factor_sharpe(Store.scratch(spark, root))
+
+
+def research_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored bar with its factors, recent news and next return: the frame for testing strategies."""
+    return research.research_panel(*[
+        read_table(spark, root, t) for t in ("price_volume", "factor_values", "news_master", "news_impact")])
+
+
 def top_factor_values(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` stored factor values by ticker, interval, newest time, name."""
     return reads.top_factor_values(read_table(spark, root, "factor_values"), n)

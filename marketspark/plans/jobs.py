@@ -23,7 +23,9 @@ from marketspark.operators.clean import clip_bars, dedupe_bars, normalize_bars,
 from marketspark.operators.coverage import missing_ranges, resolve_requests
 from marketspark.operators.factors import factors_long, series_bars, with_factors
 from marketspark.operators.news import ARRIVAL, RESPONSE_THEN_TIME, new_stories
+from marketspark.operators.research import factor_sharpe
 from marketspark.operators.resample import derive_bars
+from marketspark.operators.story_batches import review_story_batches
 from marketspark.plans.store import Store, materialize
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, BUILTIN_FACTORS, INTRADAY_INTERVALS, SERIES_KEY
 from marketspark.sources.payloads import decode_payload_bars, decode_payload_news, news_ids, pack_news
@@ -209,6 +211,16 @@ def ingest_news(store: Store, payloads: DataFrame) -> DataFrame:
     return append_new_news(store, decoded_stories(payloads), RESPONSE_THEN_TIME)
 
 
+def append_story_batches(store: Store, batches: DataFrame) -> DataFrame:
+    """Append each raw batch whole, or refuse it for its ids; returns the decision on every batch.
+
+    Decisions are kept in ``story_batch_decisions``.  Running the job again adds nothing: the ids are stored then.
+    """
+    decisions = store.append("story_batch_decisions", review_story_batches(store.read("news_master"), batches))
+    store.append("news_master", batches.join(decisions.where("accepted"), "batch_id", "left_semi"))
+    return decisions
+
+
 def append_news_impact(store: Store, impacts: DataFrame, batch: str | None = None) -> DataFrame:
     """Append valid impact rows, once per ``batch`` if named; rejected ones go to ``impact_rejects``.
 
@@ -235,6 +247,15 @@ def update_factor_sharpe(store: Store, updates: DataFrame) -> DataFrame:
     return store.replace("factor_master", cat.update_factor_sharpe(store.read("factor_master"), updates))
 
 
+def backfill_factor_sharpe(store: Store) -> DataFrame:
+    """Give catalogue factors without a Sharpe ratio that of their stored values; returns every factor's figures."""
+    ratios = factor_sharpe(store.read("factor_values"), store.read("price_volume"))
+    filled = materialize(store.read("factor_master").join(ratios, "factor_name", "left").withColumn(
+        "historical_sharpe", F.coalesce("historical_sharpe", "sharpe")))
+    store.replace("factor_master", filled)
+    return filled.select("factor_name", F.coalesce("n_days", F.lit(0)).alias("n_days"), "sharpe", "historical_sharpe")
+
+
 def prune_factors(store: Store, min_sharpe: float = 0.0) -> DataFrame:
     return store.replace("factor_master", cat.prune_factors(store.read("factor_master"), min_sharpe))
 

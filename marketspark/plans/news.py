@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import news, reads
+from marketspark.operators import news, reads, research
 from marketspark.operators.similarity import near_duplicate_pairs
 from marketspark.plans import jobs
 from marketspark.plans.store import Store
@@ -29,6 +29,16 @@ def append_news_impact(spark: SparkSession, root: str) -> DataFrame:
     return jobs.append_news_impact(store, read_table(spark, root, "impact_submissions"))
 
 
+def append_story_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The decision on every raw story batch; accepted ones are appended to a seeded store."""
+    return jobs.append_story_batches(Store.scratch(spark, root), read_table(spark, root, "story_batches"))
+
+
+def news_return_study(spark: SparkSession, root: str) -> DataFrame:
+    """How prices moved after stories, per vendor and impact, to see whose impacts foretell returns."""
+    return research.news_return_study(*[read_table(spark, root, t) for t in ("news_master", "news_impact", "price_volume")])
+
+
 def daily_news_impact(spark: SparkSession, root: str) -> DataFrame:
     """Net story impact per ticker and story day."""
     return news.daily_news_impact(read_table(spark, root, "news_master"), read_table(spark, root, "news_impact"))

@@ -113,6 +113,9 @@ FACTOR_PROPOSALS = T.StructType([
     T.StructField("historical_sharpe", T.DoubleType()),
 ])
 
+STORY_BATCHES = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("batch_id", T.LongType()),
+                              *NEWS_MASTER.fields])
+
 QUARANTINE = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("pos", T.IntegerType()),
@@ -135,6 +138,7 @@ INPUT_TABLES = {
     "impact_submissions": IMPACT_SUBMISSIONS,
     "sharpe_updates": SHARPE_UPDATES,
     "factor_proposals": FACTOR_PROPOSALS,
+    "story_batches": STORY_BATCHES,
 }
 
 # Tables the jobs keep beside the store: rejected rows, triage results and progress.
@@ -156,6 +160,12 @@ FACTOR_DECISIONS = T.StructType([
     T.StructField("accepted", T.BooleanType()),
     T.StructField("reason", T.StringType()),
 ])
+STORY_BATCH_DECISIONS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("accepted", T.BooleanType()),
+    *[T.StructField(c, T.LongType()) for c in ("n_null", "n_repeated", "n_stored")],
+])
 LOAD_PROGRESS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("slice", T.IntegerType()),
                               T.StructField("appended", T.LongType())])
 EMPTY_PAYLOADS = T.StructType([
@@ -181,6 +191,7 @@ SIDE_TABLES = {
     "payload_triage": TRIAGE,
     "impact_rejects": IMPACT_REJECTS,
     "factor_decisions": FACTOR_DECISIONS,
+    "story_batch_decisions": STORY_BATCH_DECISIONS,
     "load_progress": LOAD_PROGRESS,
 }
 

@@ -17,6 +17,8 @@ def _norm(v):
         return bool(v)
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
