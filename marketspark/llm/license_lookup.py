@@ -1,7 +1,7 @@
 """Documents that are, or carry, a known licence text or notice.
 
 A licence is copied with changes that don't matter: capitals, line breaks, quotes and dashes, the
-holder's copyright line, British or American spelling.  ``canonical_lines`` takes them away, after which
+holder's copyright line, British or American spelling.  The canonical form is free of them, so
 equal texts have equal digests, and a hash join with the digests of known texts finds them all.
 Both the entire document and each of its lines are looked up, as notices stand on lines of their own.
 The text is compared as well as the digest, so a collision can't give a false match.
@@ -40,13 +40,17 @@ COPYRIGHT_LINE = r"^(copyright( c)?|c) ([0-9]|by |the |year|yyyy|name|holder|own
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text as lower-case words with single spaces, without blank and copyright lines."""
+    """The lines of a text as lower-case words with single spaces, without blank ones."""
     lowered = F.replace(F.lower(text), F.lit("©"), F.lit("copyright "))
     lowered = F.replace(lowered, F.lit("&"), F.lit(" and "))
     words = F.regexp_replace(lowered, r"[^\p{L}\p{N}\n]+", " ")
     spelled = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, words)
-    return F.filter(F.transform(F.split(spelled, "\n"), lambda line: F.trim(line)),
-                    lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
+    return F.filter(F.transform(F.split(spelled, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+
+
+def canonical_text(lines: Column) -> Column:
+    """The canonical lines as one text, without copyright lines."""
+    return F.array_join(F.filter(lines, lambda line: ~line.rlike(COPYRIGHT_LINE)), " ")
 
 
 def find_licenses(documents: DataFrame, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
@@ -57,10 +61,12 @@ def find_licenses(documents: DataFrame, known: list[tuple[str, str]] = KNOWN) ->
     """
     spark = documents.sparkSession
     table = spark.createDataFrame(known, "license string, text string").select(
-        "license", F.array_join(canonical_lines(F.col("text")), " ").alias("known")).distinct().withColumn(
-        "digest", F.xxhash64("known"))
+        "license", canonical_lines(F.col("text")).alias("lines")).select(
+        # A notice may be nothing but such a line.
+        "license", F.coalesce(F.nullif(canonical_text(F.col("lines")), F.lit("")), F.array_join("lines", " ")).alias("known")
+    ).distinct().withColumn("digest", F.xxhash64("known"))
     lines = documents.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-    units = lines.select("doc_id", F.posexplode(F.concat(F.array(F.array_join("lines", " ")), "lines")).alias("line", "unit"))
+    units = lines.select("doc_id", F.posexplode(F.concat(F.array(canonical_text(F.col("lines"))), "lines")).alias("line", "unit"))
     found = units.withColumn("digest", F.xxhash64("unit")).join(
         F.broadcast(table), "digest").where((F.col("unit") == F.col("known")) & (F.col("unit") != ""))
     return found.select("doc_id", "license", F.when(F.col("line") == 0, "document").otherwise("line").alias("scope"), "line")
