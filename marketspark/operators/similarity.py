@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS = 24
 ROWS = 6
+# Stories of one bucket that are compared in one task.
+BUCKET_BLOCK = 2_000
 PRIME = 2147483647  # 2**31 - 1
 
 
@@ -70,8 +72,23 @@ def _exact(a: DataFrame, b: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.select("rep_a", "rep_b", (inter / union).alias("jaccard"))
 
 
+def bucket_pairs(band_keys: DataFrame, block: int = BUCKET_BLOCK) -> DataFrame:
+    """Each two representatives that share a bucket (``band, key``), once, the smaller id first.
+
+    A bucket of more than ``block`` rows is cut into blocks by a hash of the id, and every two blocks are
+    joined apart, so the pairs of stories with common boilerplate are spread and none is left out.
+    """
+    sizes = band_keys.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
+    cut = band_keys.join(sizes, ["band", "key"]).withColumn("blocks", F.ceil(F.col("size") / block)).select(
+        "band", "key", "rep", F.pmod(F.xxhash64("rep"), "blocks").alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+    left = cut.select("band", "key", F.col("own").alias("i"), F.col("other").alias("j"), F.col("rep").alias("rep_a"))
+    right = cut.select("band", "key", F.col("other").alias("i"), F.col("own").alias("j"), F.col("rep").alias("rep_b"))
+    return left.join(right, ["band", "key", "i", "j"]).where("rep_a < rep_b").select("rep_a", "rep_b").distinct()
+
+
 def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
-                         bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+                         bands: int = BANDS, rows: int = ROWS, block: int = BUCKET_BLOCK) -> DataFrame:
     """``news_id_a < news_id_b`` pairs with Jaccard at least ``threshold`` and that Jaccard."""
     # The shingle sets and their representatives each feed several branches,
     # so both are written once to the shared work folder.
@@ -92,10 +109,7 @@ def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
         F.struct(F.lit(j).alias("band"),
                  F.xxhash64(*[F.col(f"m{j * rows + r}") for r in range(rows)]).alias("key"))
         for j in range(bands)])).alias("b")).select("rep", "b.band", "b.key")
-    left = band_keys.select(F.col("rep").alias("rep_a"), "band", "key")
-    right = band_keys.select(F.col("rep").alias("rep_b"), "band", "key")
-    candidates = left.join(right, ["band", "key"]).where(F.col("rep_a") < F.col("rep_b")).select(
-        "rep_a", "rep_b").distinct()
+    candidates = bucket_pairs(materialize(band_keys), block)
     similar = _exact(reps, reps, candidates).where(F.col("jaccard") >= threshold)
 
     across = (similar.join(members.select(F.col("rep").alias("rep_a"), F.col("news_id").alias("x")), "rep_a")

@@ -7,7 +7,7 @@ import random
 from datetime import datetime
 
 from marketspark.operators.news import daily_news_impact, syndicated_stories
-from marketspark.operators.similarity import near_duplicate_pairs
+from marketspark.operators.similarity import bucket_pairs, near_duplicate_pairs
 from marketspark.schemas import NEWS_IMPACT, NEWS_MASTER
 
 WORDS = ("shares orders revenue guidance margin plan board sector demand supply chain growth outlook "
@@ -53,6 +53,12 @@ def test_near_duplicates_match_exhaustive_search(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
 
 
+def test_large_buckets_give_every_pair_once(spark):
+    rows = [(f"id{k:02d}", 0, 7) for k in range(20)] + [("id00", 1, 9), ("id01", 1, 9), ("id02", 1, 8)]
+    got = [tuple(r) for r in bucket_pairs(spark.createDataFrame(rows, "rep string, band int, key bigint"), block=3).collect()]
+    assert sorted(got) == list(itertools.combinations([f"id{k:02d}" for k in range(20)], 2))
+
+
 def test_daily_impact_and_syndication(spark):
     stories = spark.createDataFrame([
         ("n1", datetime(2026, 1, 2, 9), "", packed("https://x/a", "b")),
