@@ -1,87 +1,133 @@
-"""Benchmark items that training documents contain, word for word or slightly edited.
+"""Benchmark items that training documents contain, word for word or edited.
 
 An item leaks into a document if some stretch of it equals the item up to ``MAX_EDITS`` edits per
 character (letters and digits in lower case, one space between words).  Comparing every stretch with
 every item is out of the question, so likely places are found first:
 
-1. A window of words is embedded by a CGK random walk (Chakraborty, Goldenberg and Koucky, 2016):
-   at each step it puts out the word under its pointer, and a random bit that depends on the step
-   and the word moves the pointer on or not.  Two walks that an edit has set apart soon fall in
-   step again, so windows at a small edit distance get outputs at a small Hamming distance.
-2. A sample of the output positions is hashed to a key (bit-sampling LSH).  ``WALKS`` walks with
-   ``SAMPLES`` samples each are tried.  Items are indexed at every word, documents at every
-   ``stride``-th, so a leaked item is met by several windows, any of which is enough.
-3. Where keys are equal, the exact edit distance of the item to the best-fitting stretch of the
-   document around that place decides.
-
-Windows are sized to the items (``WINDOWS``).  Items of fewer words than the smallest window are
-left out, as they occur by chance.  Every document is read once per part of the benchmark; parts are
-bounded in size, so that each fits the executors' memory, and there is no shuffle.
-
-Null and empty texts hold no items.  Repeated documents and items are reported each.
+1. An edited copy keeps some runs of characters whole.  For each item the longest seed length is taken
+   at which a copy with all permitted edits, strewn at random, keeps a run of that length with a chance
+   of at least ``RECALL``; the chance is computed, not guessed.  Every such run of the item is hashed
+   and looked up at every character of the documents.  Copies with fewer edits are found more surely, and
+   exact ones always.
+2. Around a hit, the item's runs of ``GRAM`` characters that occur there are counted.  A place with
+   fewer than nearly all edited copies keep (two standard deviations below the mean) is dropped, so that
+   at least nine in ten copies at the limit pass both steps.
+3. The exact edit distance of the item to the best-fitting stretch around the place decides.
+
+Items of fewer than ``PHRASE`` words are left out, as they occur by chance.
+
+Every document is read once per part of the benchmark; parts are bounded in size, so that each fits
+the executors' memory, and there is no shuffle.  Null and empty texts hold no items.  Repeated
+documents and items are reported each.
 """
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W_]+")
 MAX_EDITS = 0.2
-WALKS = 2
-SAMPLES = 3
-#: Words of a window, steps between a document's windows, and the fewest words of an item it serves.
-WINDOWS = [(10, 3, 12), (5, 1, 5)]
+RECALL = 0.95
+SEEDS = [1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20]
+GRAM = 5
+PHRASE = 5
 #: Characters of benchmark text handled in one pass over the documents.
 PART_CHARS = 20_000_000
+#: Characters of documents searched at a time.
+GROUP_CHARS = 1_000_000
 FILTER_BITS = 22
 
 LEAKS = "array<struct<item_id:bigint,start:int,end:int,edits:int,similarity:double>>"
 
 
-class _WordHashes(dict):
-    """64-bit hashes of the words met so far."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def window_keys(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """One row of ``WALKS * SAMPLES`` keys for the window of words at each start."""
-    out = np.empty((len(starts), WALKS * SAMPLES), dtype=np.uint64)
-    draw = np.random.default_rng(window)
-    steps, factor = 2 * window, np.uint64(0x9E3779B97F4A7C15)
-    padded = np.append(words, np.zeros(window, np.uint64))
-    for walk in range(WALKS):
-        samples = [set(draw.choice(steps, steps * 2 // 5, replace=False).tolist()) for _ in range(SAMPLES)]
-        bits = draw.permutation(64)[:steps].astype(np.uint64)
-        keys = [np.full(len(starts), walk * SAMPLES + s + 1, np.uint64) for s in range(SAMPLES)]
-        at, ends = starts.copy(), starts + window
-        for step in range(steps):
-            seen = padded[at]
-            if step >= window:
-                seen = np.where(at < ends, seen, np.uint64(0))  # the walk has left the window
-            for key, sample in zip(keys, samples):
-                if step in sample:
-                    key ^= seen
-                    key *= factor
-            moved = at + ((seen >> bits[step]) & np.uint64(1)).astype(np.int64)
-            at = moved if step < window else np.minimum(moved, ends)
-        for s, key in enumerate(keys):
-            out[:, walk * SAMPLES + s] = key ^ (key >> np.uint64(32))
+def _untouched(length: int, edits: int, run: int) -> float:
+    """The chance that none of the edits hits ``run`` given characters of ``length``."""
+    return math.prod((length - run - i) / (length - i) for i in range(edits)) if length - run >= edits else 0.0
+
+
+@lru_cache(maxsize=100_000)
+def seed_recall(length: int, edits: int, seed: int) -> float:
+    """The chance that ``length`` characters with that many edited ones keep ``seed`` neighbours whole."""
+    if length > 2_000:  # more of the same text only raises the chance
+        length, edits = 2_000, edits * 2_000 // length
+    broken = sum((-1) ** j * math.comb(edits + 1, j) * math.comb(length - j * seed, edits)
+                 for j in range(edits + 2) if length - j * seed >= edits)
+    return 1 - broken / math.comb(length, edits)
+
+
+@lru_cache(maxsize=100_000)
+def seed_length(length: int, edits: int) -> int:
+    """The longest seed that reaches ``RECALL``."""
+    return max((s for s in SEEDS if s <= length and seed_recall(length, edits, s) >= RECALL), default=1)
+
+
+@lru_cache(maxsize=100_000)
+def least_grams(length: int, edits: int) -> int:
+    """The fewest of its ``GRAM``-character runs that an edited copy keeps, up to two standard deviations."""
+    n = length - GRAM + 1
+    if n < 1:
+        return 0
+    one, two = _untouched(length, edits, GRAM), _untouched(length, edits, 2 * GRAM)
+    near = sum(max(0, n - d) * _untouched(length, edits, GRAM + d) for d in range(1, GRAM))
+    square = n * one + 2 * near + max(0, n - GRAM) * (n - GRAM + 1) * two
+    return max(0, math.floor(n * one - 2 * math.sqrt(max(0.0, square - (n * one) ** 2))))
+
+
+def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` characters from each place on."""
+    factor = 0x9E3779B97F4A7C15
+    out, n = codes.astype(np.uint64), 1
+    for bit in f"{length:b}"[1:]:
+        out = out[:max(0, len(out) - n)] * np.uint64(pow(factor, n, 2**64)) + out[n:]
+        n *= 2
+        if bit == "1":
+            out = out[:-1] * np.uint64(factor) + codes[n:]
+            n += 1
+    out = out * np.uint64(0xBF58476D1CE4E5B9)
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0x94D049BB133111EB)
     return out
 
 
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Whether each Unicode character is a letter or digit."""
+    return np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _string(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le")
+
+
+def normal_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case texts as character codes with one space between words and around each text.
+
+    Returns the codes of all texts, each after a line feed, which no text has; for each code its place in
+    its text; and where each text's line feed stands.
+    """
+    codes = _codes("".join(f"\n {t} " for t in texts))
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 3
+    begins = np.cumsum(sizes) - sizes
+    letters = _letters()[codes]
+    letters[begins] = True
+    kept = letters.copy()
+    kept[1:] |= letters[:-1]
+    places = np.flatnonzero(kept)
+    out = np.where(letters[places], codes[places], np.uint32(32))
+    starts = np.searchsorted(places, begins)
+    return out, places - np.repeat(begins, np.diff(np.append(starts, len(places)))) - 2, starts
+
+
 def best_stretch(item: str, text: str) -> tuple[int, int]:
     """The fewest edits between ``item`` and any stretch of ``text``, and where the first such stretch ends.
 
@@ -109,70 +155,121 @@ def best_stretch(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+class _Item:
+    """An item's text as it is searched, the edits it may have, and the steps in which its places are told apart."""
+
+    def __init__(self, item_id: int, words: str):
+        self.item_id, self.length, self.text = item_id, len(words), words
+        self.edits = int(MAX_EDITS * len(words) + 1e-9)
+        self.step = max(8, len(self.text) // 4)
+        self.least = least_grams(len(self.text), self.edits)
+
+    @cached_property
+    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """Short hashes of its ``GRAM``-character runs, and how often each occurs."""
+        return np.unique(run_hashes(_codes(self.text), GRAM) >> np.uint64(48), return_counts=True)
+
+
 class _Index:
-    """The items of one part of the benchmark and the keys of their windows."""
+    """The items of one part of the benchmark and the hashes of their seeds."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.words = _WordHashes()
-        self.items = [(item_id, WORD.findall(text.lower())) for item_id, text in items]
+        codes, _, starts = normal_codes([text.lower() for _, text in items])
+        texts = [_string(part[1:]).strip(" ") for part in np.split(codes, starts[1:])] if items else []
+        self.items = [_Item(item_id, text) for (item_id, _), text in zip(items, texts) if text.count(" ") >= PHRASE - 1]
+        self.steps = np.array([item.step for item in self.items], dtype=np.int64)
+        self.column = np.zeros(1 << 16, dtype=np.int32)  # of each short run, while an item is counted
+        by_seed: dict[int, list[int]] = {}
+        for number, item in enumerate(self.items):
+            by_seed.setdefault(seed_length(len(item.text), item.edits), []).append(number)
         self.classes = []
-        for (window, stride, least), (_, _, above) in zip(WINDOWS, [(0, 0, 1 << 60), *WINDOWS]):
-            keys, owners = [], []
-            for number, (_, words) in enumerate(self.items):
-                if least <= len(words) < above:
-                    starts = np.arange(len(words) - window + 1)
-                    keys.append(window_keys(self.hashes(words), starts, window))
-                    owners += [(number, s) for s in starts.tolist()]
-            if keys:
-                table = np.concatenate(keys)
-                order = np.argsort(table, axis=None, kind="stable")
-                flat = table.ravel()[order]
-                maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
-                maybe[flat >> np.uint64(64 - FILTER_BITS)] = True
-                self.classes.append((window, stride, flat, np.array(owners)[order // table.shape[1]], maybe))
-
-    def hashes(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
-
-    def places(self, words: np.ndarray, lengths: np.ndarray) -> dict[int, set[tuple[int, int]]]:
-        """For each document the items that may stand in it, and the word where they would begin."""
-        found: dict[int, set[tuple[int, int]]] = {}
-        begins = np.cumsum(lengths) - lengths
-        for window, stride, keys, owners, maybe in self.classes:
-            counts = np.maximum(0, (lengths - window) // stride + 1)
-            doc = np.repeat(np.arange(len(lengths)), counts)
-            place = (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)) * stride
-            for at in range(0, len(doc), 200_000):
-                docs, places = doc[at:at + 200_000], place[at:at + 200_000]
-                asked = window_keys(words, begins[docs] + places, window)
-                rows, columns = np.nonzero(maybe[asked >> np.uint64(64 - FILTER_BITS)])
-                wanted = asked[rows, columns]
-                low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
-                for i in np.flatnonzero(high > low).tolist():
-                    for number, offset in owners[low[i]:high[i]].tolist():
-                        found.setdefault(int(docs[rows[i]]), set()).add((number, int(places[rows[i]]) - offset))
-        return found
-
-    def leaks(self, words: list[str], text: str, places: set[tuple[int, int]]) -> list[dict]:
-        """The items among ``places`` that are within the permitted edits, each once."""
-        found, tried, spans = {}, set(), None
-        for number, begin in sorted(places):
-            item_id, item = self.items[number]
-            slack = len(item) // 4 + 4
-            if number in found or (number, begin // slack) in tried:
-                continue
-            tried.add((number, begin // slack))
-            low = max(0, begin // slack * slack - slack)
-            around, wanted = " ".join(words[low:low + len(item) + 3 * slack]), " ".join(item)
-            edits, end = best_stretch(wanted, around)
-            if edits <= MAX_EDITS * len(wanted):
-                _, length = best_stretch(wanted[::-1], around[:end][::-1])
-                first, last = low + around[:end - length].count(" "), low + around[:end].count(" ")
-                first += around[end - length:end].startswith(" ")
-                spans = spans or [m.span() for m in WORD.finditer(text)]
-                found[number] = {"item_id": item_id, "start": spans[first][0], "end": spans[min(last, len(spans) - 1)][1],
-                                 "edits": edits, "similarity": 1 - edits / len(wanted)}
-        return list(found.values())
+        for seed, numbers in by_seed.items():
+            keys = [run_hashes(_codes(self.items[n].text), seed) for n in numbers]
+            counts = [len(k) for k in keys]
+            flat = np.concatenate(keys)
+            order = np.argsort(flat, kind="stable")
+            flat = flat[order]
+            maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
+            maybe[flat >> np.uint64(64 - FILTER_BITS)] = True
+            owners = np.repeat(np.array(numbers, np.int32), counts)[order]
+            offsets = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])[order]
+            self.classes.append((seed, flat, owners, offsets, maybe))
+
+    def places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that may stand in the text, and which of their steps through it they would begin in."""
+        found = [np.zeros((2, 0), np.int64)]
+        for seed, keys, owners, offsets, maybe in self.classes:
+            asked = run_hashes(codes, seed)
+            at = np.flatnonzero(maybe[asked >> np.uint64(64 - FILTER_BITS)])
+            low, high = np.searchsorted(keys, asked[at]), np.searchsorted(keys, asked[at], "right")
+            at, low, counts = at[high > low], low[high > low], (high - low)[high > low]
+            ends = np.cumsum(counts)
+            for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(ends // 1_000_000)) + 1):
+                times = counts[group]
+                hit = np.repeat(low[group] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+                number = owners[hit].astype(np.int64)
+                step = (np.repeat(at[group], times) - offsets[hit]) // self.steps[number]
+                pairs = np.unique(number << 32 | step + (1 << 31))
+                found.append(np.stack([pairs >> 32, (pairs & 0xFFFFFFFF) - (1 << 31)]))
+        numbers, steps = np.unique(np.concatenate(found, axis=1), axis=1)
+        return numbers, steps
+
+    def likely(self, item: _Item, begins: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Those of the places around which enough of the item's short runs occur."""
+        if not item.least:
+            return begins
+        own, times = item.grams
+        self.column[own] = np.arange(1, len(own) + 1)
+        around = np.arange(item.step + len(item.text) + 2 * item.edits)
+        out = []
+        for part in np.array_split(begins, 1 + len(begins) * len(around) // 2_000_000):
+            held = np.zeros((len(part), len(own) + 1), dtype=bool)
+            near = np.clip(part[:, None] + around, 0, len(grams) - 1)
+            held[np.arange(len(part))[:, None], self.column[grams[near]]] = True
+            out.append(part[held[:, 1:] @ times >= item.least])
+        self.column[own] = 0
+        return np.concatenate(out)
+
+    def leaks(self, texts: list[str]) -> list[list[dict]]:
+        """For each lower-case text the items within the permitted edits, each once, where it has the fewest."""
+        codes, origin, starts = normal_codes(texts)
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        numbers, steps = self.places(codes)
+        grams = run_hashes(codes, GRAM) >> np.uint64(48)
+        limits = np.append(starts, len(codes))
+        firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+        for number, own in zip(numbers[firsts].tolist(), np.split(steps, firsts[1:])):
+            item = self.items[number]
+            size = item.step + len(item.text) + 2 * item.edits
+            for begin in self.likely(item, own * item.step - item.edits, grams).tolist():
+                # A place at a border may concern the text on either side of it.
+                first = max(0, int(np.searchsorted(starts, begin, "right")) - 1)
+                for doc in range(first, int(np.searchsorted(starts, begin + size))):
+                    known = best.get((doc, number), (item.edits + 1, 0, 0))
+                    low, high = max(begin, int(limits[doc]) + 1), min(begin + size, int(limits[doc + 1]))
+                    if known[0] and high - low >= len(item.text) - item.edits:
+                        edits, start, end = _fit(item.text, _string(codes[low:high]), item.edits)
+                        if edits < known[0]:
+                            best[doc, number] = edits, low + start, low + end
+        out: list[list[dict]] = [[] for _ in texts]
+        for (doc, number), (edits, start, end) in best.items():
+            item = self.items[number]
+            start, end = start + int(codes[start] == 32), end - int(codes[end - 1] == 32)
+            out[doc].append({"item_id": item.item_id, "start": int(origin[start]), "end": int(origin[end - 1]) + 1,
+                             "edits": edits, "similarity": 1 - edits / item.length})
+        return out
+
+
+def _fit(item: str, text: str, limit: int) -> tuple[int, int, int]:
+    """The fewest edits between ``item`` and any stretch of ``text``, and that stretch if they are within the limit."""
+    at = text.find(item)
+    if at >= 0:
+        return 0, at, at + len(item)
+    edits, end = best_stretch(item, text)
+    if edits > limit:
+        return edits, 0, 0
+    _, length = best_stretch(item[::-1], text[:end][::-1])
+    return edits, end - length, end
 
 
 def leaked_items(text: Column, items: list[tuple[int, str]]) -> Column:
@@ -188,22 +285,14 @@ def leaked_items(text: Column, items: list[tuple[int, str]]) -> Column:
             for one in texts:
                 group.append(one.lower())
                 size += len(one)
-                if size > 4_000_000:
-                    out += _search(index, group)
+                if size > GROUP_CHARS:
+                    out += index.leaks(group)
                     group, size = [], 0
-            yield pd.Series(out + _search(index, group), dtype=object)
+            yield pd.Series(out + (index.leaks(group) if group else []), dtype=object)
 
     return search.asNondeterministic()(F.coalesce(text, F.lit("")))  # evaluated once, not once per use
 
 
-def _search(index: _Index, texts: list[str]) -> list[list]:
-    split = [WORD.findall(t) for t in texts]
-    lengths = np.array([len(w) for w in split], dtype=np.int64)
-    hashes = np.concatenate([index.hashes(w) for w in split]) if split else np.zeros(0, np.uint64)
-    places = index.places(hashes, lengths)
-    return [index.leaks(split[i], texts[i], places[i]) if i in places else [] for i in range(len(texts))]
-
-
 def benchmark_parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items in parts of at most ``PART_CHARS`` characters, or of one item."""
     part, size = [], 0
