@@ -14,7 +14,9 @@ every item is out of the question, so likely places are found first:
    at least nine in ten copies at the limit pass both steps.
 3. The exact edit distance of the item to the best-fitting stretch around the place decides.
 
-Items of fewer than ``PHRASE`` words are left out, as they occur by chance.
+Items of any length and script are searched.  One of fewer than ``PHRASE`` words has to stand as words of
+its own, so that "art" is not found in "party", except at ends in scripts without spaces.  Items without
+letters and digits are in no document.
 
 Every document is read once per part of the benchmark; parts are bounded in size, so that each fits
 the executors' memory, and there is no shuffle.  Null and empty texts hold no items.  Repeated
@@ -24,6 +26,7 @@ documents and items are reported each.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache, reduce
 
@@ -37,6 +40,8 @@ RECALL = 0.95
 SEEDS = [1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20]
 GRAM = 5
 PHRASE = 5
+#: Thai to Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]")
 #: Characters of benchmark text handled in one pass over the documents.
 PART_CHARS = 20_000_000
 #: Characters of documents searched at a time.
@@ -159,7 +164,10 @@ class _Item:
     """An item's text as it is searched, the edits it may have, and the steps in which its places are told apart."""
 
     def __init__(self, item_id: int, words: str):
-        self.item_id, self.length, self.text = item_id, len(words), words
+        few = words.count(" ") < PHRASE - 1
+        before = " " if few and not UNSPACED.match(words[0]) else ""
+        after = " " if few and not UNSPACED.match(words[-1]) else ""
+        self.item_id, self.length, self.text = item_id, len(words), before + words + after
         self.edits = int(MAX_EDITS * len(words) + 1e-9)
         self.step = max(8, len(self.text) // 4)
         self.least = least_grams(len(self.text), self.edits)
@@ -176,7 +184,7 @@ class _Index:
     def __init__(self, items: list[tuple[int, str]]):
         codes, _, starts = normal_codes([text.lower() for _, text in items])
         texts = [_string(part[1:]).strip(" ") for part in np.split(codes, starts[1:])] if items else []
-        self.items = [_Item(item_id, text) for (item_id, _), text in zip(items, texts) if text.count(" ") >= PHRASE - 1]
+        self.items = [_Item(item_id, text) for (item_id, _), text in zip(items, texts) if text]
         self.steps = np.array([item.step for item in self.items], dtype=np.int64)
         self.column = np.zeros(1 << 16, dtype=np.int32)  # of each short run, while an item is counted
         by_seed: dict[int, list[int]] = {}
