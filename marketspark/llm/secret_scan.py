@@ -3,7 +3,7 @@
 Three kinds of secrets have a known form: values assigned to a telling name
 (``assign``), cloud access keys (``access``) and long hexadecimal digests
 (``hex``).  Others show only by looking random.  Runs of at least ``WINDOW``
-characters with a digit among them are candidates; a window of that length
+characters are candidates; a window of that length
 slides over each, and the Shannon entropy of its characters follows from the
 counts of the one character that enters and the one that leaves.  A candidate
 is a secret (``entropy``) if its most random window reaches the limit of its
@@ -28,18 +28,21 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 
 WINDOW = 20
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Character classes of candidates, narrowest first, and the entropy in bits that marks a secret.
+#: 99 of 100 random strings of ``WINDOW`` characters of the class reach it.
 CLASS_LIMITS = [
-    (r"^[0-9a-fA-F]+$", 3.2),
-    (r"^[A-Za-z0-9]+$", 3.8),
-    (r"^[A-Za-z0-9+/_=-]+$", 4.0),
+    (r"^[0-9a-fA-F]+$", 2.88),
+    (r"^([A-Z0-9]+|[a-z0-9]+)$", 3.34),
+    (r"^[A-Za-z0-9+/_=-]+$", 3.64),
 ]
+#: Words of a name in any usual case, numbered at the end; a random string is hardly ever made up so.
+NAME = r"(?:[A-Z]*+[a-z]{2,}+)*+[A-Z]*+[a-z]?+[0-9]*+"
 #: Harmless strings that look random.
 ALLOWED = [
     r"^[0-9_/=+-]+$",  # numbers, dates
     r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",  # UUIDs
-    r"^[a-z]+([_/-][a-z]+)*[_/-]?[0-9]*$",  # names and paths in lower case, numbered at the end
+    rf"^(?!.*[A-Z0-9]{{{WINDOW}}}){NAME}(?:[+/_=-]++{NAME})*+$",  # names and paths
     r"(?i)example|sample|placeholder|changeme",  # documentation
 ]
 KINDS = ["assign", "access", "hex", "entropy"]
@@ -111,7 +114,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id``, the number of secrets of each known form, their digest, and all spans.
 
     ``spans`` lists ``kind:start:end`` by start, then kind; ``base_sha256`` is the digest of that list
-    without the ``entropy`` spans.  An ``entropy`` span that touches one of a known form is left out.
+    without the ``entropy`` spans.  An ``entropy`` span is left out if spans of known forms cover all of it.
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select(
@@ -122,8 +125,9 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
         _matches(text, HEX, "hex").alias("hex"),
         _matches(text, CANDIDATE, "entropy", _looks_random).alias("random"))
     known = found.withColumn("known", F.array_sort(F.concat("assign", "access", "hex")))
-    entropy = F.filter("random", lambda r: ~F.exists(
-        "known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    # Known spans are in order, so the covered part grows from the start of the random one.
+    entropy = F.filter("random", lambda r: r["end"] > F.aggregate("known", r["start"], lambda reached, k: F.when(
+        k["start"] <= reached, F.greatest(reached, k["end"])).otherwise(reached)))
     return known.select(
         "doc_id", *[F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(_joined(F.col("known")), 256).alias("base_sha256"),
