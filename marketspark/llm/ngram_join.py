@@ -253,6 +253,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without near duplicates: of each class the document with the smallest id stays, once."""
-    kept = near_duplicates(documents).where("doc_id = class_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(documents.columns)
+    """``documents`` without near duplicates: of each class the row with the smallest ``doc_id`` stays.
+
+    Rows are told apart by a key of their own, written once, so ids may be null or repeated.  Texts without words
+    are in no class and all stay.
+    """
+    keyed = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
+    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
+    kept = classes.join(keyed.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row").select(documents.columns)
