@@ -6,15 +6,17 @@ Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm import (
-    benchmark_leaks, domain_mixing, license_lookup, ngram_join, norm_topk, secret_scan, token_counts, toxicity,
-    training_order, url_filter,
+    benchmark_leaks, domain_mixing, fill_in_middle, license_lookup, ngram_join, norm_topk, secret_scan,
+    sequence_packing, token_counts, toxicity, training_order, url_filter, vector_codes,
 )
+from marketspark.plans.store import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,27 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return benchmark_leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's cuts for filling in the middle, and digests of the new text and of the text restored from it."""
+    return fill_in_middle.fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code with its error, that of all vectors of its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(table(spark, folder, "embeddings"))
+    coded = materialize(coded)
+    # Written first, so that Spark knows the size of the totals when it chooses the join.
+    totals = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error"))).withColumnRenamed("label", "of")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies among the packed training sequences, with a checksum of its tokens."""
+    return sequence_packing.pack_documents(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json")).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
