@@ -102,5 +102,5 @@ def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies among the packed training sequences, with a checksum of its tokens."""
-    return sequence_packing.pack_documents(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json")).select(
+    return sequence_packing.pack_documents(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken")).select(
         "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")

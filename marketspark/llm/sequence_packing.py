@@ -11,15 +11,14 @@ no more sequences can vanish, no exchange helps, or after ``SEARCH_STEPS`` excha
 The work of both depends on the number of sizes, not on that of the documents.
 
 The pieces are numbered within their size, and the plan says where each number goes.  Null and empty texts have the
-end token only.  Repeated rows are packed each.
+end token only.  Repeated rows are packed each.  The end-of-text token's own string inside a text counts as that token.
 """
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
 
@@ -30,11 +29,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.llm.pieces import PieceEncoder
+from marketspark.llm.training_order import PATTERN, load_ranks
 from marketspark.plans.store import materialize
 
 LENGTH = 2_048
 END = 0
+END_OF_TEXT = "<|endoftext|>"
 SEARCH_STEPS = 3_000
 
 #: What a sequence holds: ``(size, pieces of that size)``, largest first.
@@ -167,24 +167,21 @@ def places(plan: Counter[Content]) -> np.ndarray:
 # The documents
 # ---------------------------------------------------------------------------
 @lru_cache(maxsize=2)
-def _id_encoder(vocabulary: str) -> PieceEncoder:
-    """One per Python worker: token ids as little-endian unsigned integers of 4 bytes."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
-    from tokenizers import Tokenizer
+def _encoder(ranks_file: str) -> Callable[[str], bytes]:
+    """One per Python worker: text to token ids, as little-endian unsigned integers of 4 bytes."""
+    import tiktoken
 
-    tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return PieceEncoder(lambda texts: (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(
-        texts, add_special_tokens=False)))
+    ranks = load_ranks(ranks_file)
+    encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
-def token_pieces(documents: DataFrame, vocabulary: str, length: int = LENGTH, end: int = END) -> DataFrame:
+def token_pieces(documents: DataFrame, ranks_file: str, length: int = LENGTH, end: int = END) -> DataFrame:
     """``doc_id, piece, start, length, tokens``, and ``task, number``: which of the task's pieces of that length it is."""
     names = ["doc_id", "piece", "start", "length", "tokens", "task", "number"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last, task = _id_encoder(vocabulary), np.array([end], "<u4").tobytes(), TaskContext.get().partitionId()
+        encode, last, task = _encoder(ranks_file), np.array([end], "<u4").tobytes(), TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
 
         def written(rows: list[tuple], ids: pa.Array) -> pa.RecordBatch:
@@ -195,9 +192,8 @@ def token_pieces(documents: DataFrame, vocabulary: str, length: int = LENGTH, en
 
         for batch in batches:
             ids, rows, held = batch.column("doc_id"), [], 0
-            texts = (text.as_py() for text in batch.column("text"))
-            for at, coded in enumerate(encoder.groups(texts)):
-                tokens = b"".join(coded) + last
+            for at, text in enumerate(batch.column("text")):
+                tokens = encode(text.as_py()) + last
                 n = len(tokens) // 4
                 starts = [0, *range(n % length or length, n, length)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):
@@ -214,12 +210,12 @@ def token_pieces(documents: DataFrame, vocabulary: str, length: int = LENGTH, en
         cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary, task int, number bigint")
 
 
-def pack_documents(documents: DataFrame, vocabulary: str, length: int = LENGTH, end: int = END) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks_file: str, length: int = LENGTH, end: int = END) -> DataFrame:
     """``doc_id, piece, start, length, tokens, sequence_id, offset`` for every piece of every document.
 
-    ``tokens`` are little-endian unsigned integers of 4 bytes; ``vocabulary`` is a path every executor can open.
+    ``tokens`` are little-endian unsigned integers of 4 bytes; ``ranks_file`` is a path every executor can open.
     """
-    pieces = materialize(token_pieces(documents, vocabulary, length, end))
+    pieces = materialize(token_pieces(documents, ranks_file, length, end))
     counts = materialize(pieces.groupBy("length", "task").count())
     sizes = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     table = places(exchange(best_fit(sizes, length), length))

@@ -47,7 +47,8 @@ SHARD = ("shard bigint, first_slot bigint, records int, record_bytes int, crc32
          "doc_ids array<bigint>, data binary")
 
 
-def _ranks(path: str) -> dict[bytes, int]:
+def load_ranks(path: str) -> dict[bytes, int]:
+    """Every token's bytes and id."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
@@ -57,7 +58,7 @@ def _encoder(ranks_file: str) -> tuple[Callable[[str], bytes], bytes]:
     """One per Python worker: text to token bytes, and the end-of-text token's bytes."""
     import tiktoken
 
-    ranks = _ranks(ranks_file)
+    ranks = load_ranks(ranks_file)
     end = len(ranks)
     kind = "H" if end < 2**16 else "I"
     encode = tiktoken.Encoding("records", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary

@@ -65,11 +65,11 @@ def test_every_token_lies_in_one_sequence(spark):
     texts += [texts[9]] * 40
     rows = [(i if i != 7 else None, t, 0) for i, t in enumerate(texts)] + [(2**60 + 1, "large id", 0), (9, texts[9], 0)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, offset int").repartition(5)
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack_documents(documents, file, length=64)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    packed = pack_documents(documents, f"{vocabulary}.tiktoken", length=64)
     got = packed.collect()
 
-    tokenizer = Tokenizer.from_file(file)
+    tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
     want, have = Counter(), defaultdict(list)
     for i, text, _ in rows:
         want[i, tuple(tokenizer.encode(text or "", add_special_tokens=False).ids) + (0,)] += 1
@@ -94,4 +94,4 @@ def test_every_token_lies_in_one_sequence(spark):
     assert len(by_sequence) == exchange(best_fit(Counter(r["length"] for r in got), 64), 64).total()
     assert {r["sequence_id"]: bytes(r["tokens"]) for r in sequences(packed).collect()} == {
         s: b"".join(t for _, _, t in sorted(inside)) for s, inside in by_sequence.items()}
-    assert pack_documents(documents.limit(0), file).count() == 0
+    assert pack_documents(documents.limit(0), f"{vocabulary}.tiktoken").count() == 0
