@@ -35,6 +35,13 @@ part ``r^j · sum(uk·r^-jk)`` (``j = i - s``) is a running sum; the rest is
 which makes ``y(s-1) = L(c-1) + R·L(c-2) + R²·L(c-3)`` (``L`` the local
 value at a chunk's last bar, ``R = r^CHUNK``) exact to double precision,
 while ``r^-CHUNK`` stays far from overflow.
+
+Going on from a day
+-------------------
+The state after a series' last bar of a day is its number of bars, the time
+from which ``LOOKBACK`` bars lead up to it, and the running quantities.  Given
+the bars from that time on, the state takes the place of the chunk before the
+first one, and only later bars get factors.
 """
 
 from __future__ import annotations
@@ -104,12 +111,13 @@ def series_bars(price_volume: DataFrame) -> DataFrame:
     )
 
 
-def number_bars(bars: DataFrame) -> DataFrame:
+def number_bars(bars: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Drop identical rows and add ``i``, the 0-based index of a bar in its series.
 
     Work is spread over (series, day) blocks: each block numbers its own
     bars, and each block's offset is the running sum of the block sizes
-    before it, computed over a table with one row per block.
+    before it, computed over a table with one row per block.  ``seen`` is the
+    number of bars up to the series' ``state``, if it has one.
     """
     values = ["ts", *PRICE_COLUMNS, "volume"]
     block = [*SERIES_KEY, "day"]
@@ -124,11 +132,18 @@ def number_bars(bars: DataFrame) -> DataFrame:
     )
     sizes = distinct.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*SERIES_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    seen = F.lit(0)
+    if state is not None:
+        sizes_before = F.sum(F.when(F.col("day") <= F.col("_until"), F.col("_n"))).over(Window.partitionBy(*SERIES_KEY))
+        offsets = offsets.join(state.select(*SERIES_KEY, "n_bars", F.col("day").alias("_until")), SERIES_KEY, "left").withColumn(
+            "_offset", F.col("_offset") + F.coalesce(F.col("n_bars") - sizes_before, F.lit(0)))
+        seen = F.coalesce("n_bars", F.lit(0))
+    offsets = offsets.select(*block, "_offset", seen.cast("bigint").alias("seen"))
     return (
         distinct.join(offsets, block)
         .select("ts", "ticker", "bar_interval", *PRICE_COLUMNS, "volume",
-                (F.col("_offset") + F.col("_rn") - 1).alias("i"))
+                (F.col("_offset") + F.col("_rn") - 1).alias("i"), "seen")
     )
 
 
@@ -136,16 +151,18 @@ def chunk_with_context(numbered: DataFrame, size: int = CHUNK_ROWS, lookback: in
     """Assign chunks; copy each chunk's last ``lookback`` bars into the next one.
 
     Copies carry ``ctx = true``: they serve as look back and give no output.
+    Bars that were ``seen`` already are only copied.
     """
-    chunk = F.floor(F.col("i") / size)
-    j = F.col("i") - chunk * size
+    new = F.col("i") - F.col("seen")
+    chunk = F.floor(new / size)
+    j = new - chunk * size
     shifts = F.when(j >= size - lookback, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     return (
         numbered.withColumn("_shift", F.explode(shifts))
         .withColumn("chunk", chunk + F.col("_shift"))
         .withColumn("ctx", F.col("_shift") == 1)
-        .withColumn("j", F.col("i") - F.col("chunk") * size)
-        .drop("_shift")
+        .withColumn("j", F.col("i") - F.col("seen") - F.col("chunk") * size)
+        .where("chunk >= 0").drop("_shift", "seen")
     )
 
 
@@ -208,7 +225,7 @@ def _ema_local(x: Column, span: int, first: Column) -> Column:
     return F.pow(F.lit(r), F.col("j")) * scaled
 
 
-def _carry(df: DataFrame, locals_: dict[str, int], sums: list[str], size: int) -> DataFrame:
+def _carry(df: DataFrame, locals_: dict[str, int], sums: list[str], size: int, state: DataFrame | None) -> DataFrame:
     """Per chunk: the EMA value before the chunk and the sums of earlier chunks.
 
     ``locals_`` maps local EMA columns to their span, ``sums`` names chunk
@@ -216,6 +233,8 @@ def _carry(df: DataFrame, locals_: dict[str, int], sums: list[str], size: int) -
     """
     last = [F.max_by(F.col(c), F.col("i")).alias(c) for c in [*locals_, *sums]]
     ends = df.groupBy(*CHUNK_KEY).agg(*last)
+    if state is not None:
+        ends = ends.unionByName(state.select(*SERIES_KEY, F.lit(-1).cast("bigint").alias("chunk"), *locals_, *sums))
     out = [*CHUNK_KEY]
     for c, span in locals_.items():
         big_r = _rate(span) ** size
@@ -307,6 +326,26 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
     when a requested factor needs them.
     """
     names = list(names)
+    return _computed(price_volume, names, size).select("ts", "ticker", "bar_interval", *names)
+
+
+def factors_and_state(price_volume: DataFrame, state: DataFrame | None = None,
+                      size: int = CHUNK_ROWS) -> tuple[DataFrame, DataFrame]:
+    """All factors in wide form, and each series' state after every day.
+
+    ``state`` has one state for some series.  Of those, ``price_volume`` must hold the
+    bars from ``since`` on, and only bars after the state's day get factors.
+    """
+    computed = _computed(price_volume, list(BUILTIN_FACTORS), size, state)
+    running = {"ema_fast": "ema_12", "ema_slow": "ema_26", "ema_sig": "ema_close_signal", "obv_local": "obv"}
+    last = F.max_by(F.struct((F.col("i") + 1).alias("n_bars"), "since", *[F.col(c).alias(n) for n, c in running.items()]), "i")
+    states = computed.groupBy(*SERIES_KEY, F.to_date("ts").alias("day")).agg(last.alias("s"))
+    return (computed.select("ts", "ticker", "bar_interval", *BUILTIN_FACTORS),
+            states.select(*SERIES_KEY, "day", "s.*"))
+
+
+def _computed(price_volume: DataFrame, names: list[str], size: int, state: DataFrame | None = None) -> DataFrame:
+    """The named factors, with ``i`` and what else the state needs if all are named."""
     unknown = set(names) - set(BUILTIN_FACTORS)
     if unknown:
         raise ValueError(f"unknown factors: {sorted(unknown)}")
@@ -318,7 +357,7 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
         defined = definitions()
         return series_bars(price_volume).select("ts", "ticker", "bar_interval", *[defined[n].alias(n) for n in names])
 
-    bars = chunk_with_context(number_bars(series_bars(price_volume)), size)
+    bars = chunk_with_context(number_bars(series_bars(price_volume), state), size)
     c, h, lo, v = F.col("close"), F.col("high"), F.col("low"), F.col("volume").cast("double")
     first = F.col("i") == 0
 
@@ -327,6 +366,7 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
         "*",
         _lag("close", 1).alias("c1"), _lag("close", 5).alias("c5"),
         _lag("close", 10).alias("c10"), _lag("close", 20).alias("c20"),
+        F.coalesce(_lag("ts", LOOKBACK - 1), F.first("ts").over(_running())).alias("since"),
     )
     diff = F.col("close") - F.col("c1")
     s1 = s1.select(
@@ -376,16 +416,16 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
     direct = {n: value for n, value in defined.items() if n not in carried}
     keys = ["ts", "ticker", "bar_interval"]
     out = s3.select(*keys, *[direct[n].cast("double").alias(n) for n in names if n in direct],
-                    *((["chunk", "i", "j"] + (["ema_fast", "ema_slow", "ema_sig"] if need_ema else [])
+                    *((["chunk", "i", "j", "since"] + (["ema_fast", "ema_slow", "ema_sig"] if need_ema else [])
                        + (["obv_local"] if need_obv else [])) if need_ema or need_obv else []))
     if not (need_ema or need_obv):
-        return out.select(*keys, *names)
+        return out
 
     # Stage 4: carry the running parts across chunks.  The table feeds a
     # per-chunk summary and the join back to it, so it is materialised once.
     out = materialize(out)
     spans = {"ema_fast": EMA_SPANS["fast"], "ema_slow": EMA_SPANS["slow"], "ema_sig": EMA_SPANS["signal"]} if need_ema else {}
-    out = out.join(_carry(out, spans, ["obv_local"] if need_obv else [], size), CHUNK_KEY)
+    out = out.join(_carry(out, spans, ["obv_local"] if need_obv else [], size, state), CHUNK_KEY)
     if need_obv:
         out = out.withColumn("obv", defined["obv"])
     if need_ema:
@@ -393,7 +433,7 @@ def with_factors(price_volume: DataFrame, names=BUILTIN_FACTORS, size: int = CHU
                          _apply_carry("ema_sig", EMA_SPANS["signal"]).alias("ema_close_signal"))
         out = out.select("*", defined["macd"].alias("macd"), defined["macd_signal"].alias("macd_signal"))
         out = out.withColumn("macd_hist", defined["macd_hist"])
-    return out.select(*keys, *[F.col(n).cast("double").alias(n) for n in names])
+    return out.withColumns({n: F.col(n).cast("double") for n in names})
 
 
 def factors_long(wide: DataFrame, names=None) -> DataFrame:

@@ -40,8 +40,17 @@ def sql_query(spark: SparkSession, tables: dict[str, DataFrame], query: str, par
     """Run ``query`` in Spark SQL with ``tables`` as temporary views.
 
     ``params`` is a list for ``?`` markers or a dict for ``:name`` markers;
-    values are bound by Spark, never pasted into the text.
+    values are bound by Spark, never pasted into the text.  Spark resolves the
+    names at once, so the caller's own views of these names are put back after that.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query, args=params)
+    own = {name: spark.table(name) for name in tables
+           if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(query, args=params)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createOrReplaceTempView(name)

@@ -15,13 +15,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.operators import catalogue as cat
 from marketspark.operators.clean import clip_bars, dedupe_bars, normalize_bars, quarantine_bars
 from marketspark.operators.coverage import missing_ranges, resolve_requests
-from marketspark.operators.factors import factors_long, series_bars, with_factors
+from marketspark.operators.factors import factors_and_state, factors_long
 from marketspark.operators.news import ARRIVAL, RESPONSE_THEN_TIME, new_stories
 from marketspark.operators.research import factor_sharpe
 from marketspark.operators.resample import derive_bars
@@ -34,14 +34,16 @@ from marketspark.sources.payloads import decode_payload_bars, decode_payload_new
 # ---------------------------------------------------------------------------
 # Bars
 # ---------------------------------------------------------------------------
-def unseen_bars(stored: DataFrame, bars: DataFrame) -> DataFrame:
-    """``bars`` whose (ts, ticker, bar_interval) is not stored yet.
+def unseen_bars(store: Store, bars: DataFrame, batch: str | None = None) -> DataFrame:
+    """``bars`` whose (ts, ticker, bar_interval) is not stored yet, the rows of ``batch`` left aside.
 
-    The stored side is first cut down to the batch's (series, day) pairs,
-    a small key set that Spark can broadcast once it has measured it, so a
-    load does not shuffle the whole stored table.
+    Only the months and intervals of ``bars`` are read.  The stored side is then
+    cut down to the (series, day) pairs of ``bars``, a small key set that
+    Spark can broadcast once it has measured it, so a load does not shuffle
+    whole months.  ``bars`` is evaluated more than once.
     """
     day = F.to_date("ts").alias("day")
+    stored = store.read("price_volume", store.near("price_volume", bars), besides=batch)
     keys = bars.select(*SERIES_KEY, day).distinct()
     near = stored.select(*BAR_KEY, day).join(keys, [*SERIES_KEY, "day"], "left_semi").select(*BAR_KEY)
     return bars.join(near, BAR_KEY, "left_anti")
@@ -61,13 +63,13 @@ def load_landed_bars(store: Store, landing: DataFrame, slices: int = 1, run_id:
     Cleaning rejects go to ``bar_quarantine`` with their first reason.  The
     work is cut into ``slices`` by a hash of the bar key, so all copies of a
     key fall in one slice and the latest arrival still wins over the whole
-    landing.  Each slice is one named commit, listed in ``load_progress``; a
+    landing.  Each slice is one named batch, listed in ``load_progress``; a
     rerun with the same ``run_id`` takes the finished ones as they are, so its
     result covers the whole run.  ``on_slice`` is called after each new slice.
     """
     run_id = run_id or uuid.uuid4().hex
     store.replace("bar_quarantine", quarantine_bars(landing))
-    winners = dedupe_bars(normalize_bars(landing))
+    winners = materialize(dedupe_bars(normalize_bars(landing)))
     parts, total = [], 0
     for s in range(slices):
         batch = f"{run_id}: slice {s} of {slices}"
@@ -75,7 +77,7 @@ def load_landed_bars(store: Store, landing: DataFrame, slices: int = 1, run_id:
         new = written is None
         if new:
             part = winners.where(F.pmod(F.hash(*BAR_KEY), F.lit(slices)) == s) if slices > 1 else winners
-            written = store.append("price_volume", unseen_bars(store.read("price_volume"), part), batch)
+            written = store.append("price_volume", unseen_bars(store, part, batch), batch)
         n = written.count()
         store.append("load_progress", store.spark.createDataFrame(
             [(run_id, s, n)], "run_id string, slice int, appended long"), batch)
@@ -102,36 +104,72 @@ def ensure_tables(store: Store) -> DataFrame:
 
 
 def append_new_bars(store: Store, bars: DataFrame) -> DataFrame:
-    """Append a batch of typed bars: null keys dropped, the last arrival per key, unseen keys only."""
+    """Append a batch of typed bars: null keys dropped, the last arrival per key, unseen keys only; returns them."""
     keyed = bars.where(F.col("ts").isNotNull() & F.col("ticker").isNotNull() & F.col("bar_interval").isNotNull())
-    return store.append("price_volume", unseen_bars(store.read("price_volume"), dedupe_bars(keyed)))
+    return store.append("price_volume", unseen_bars(store, materialize(dedupe_bars(keyed))))
 
 
-def refresh_factors(store: Store, series: DataFrame | None = None, bars: DataFrame | None = None) -> DataFrame:
-    """Recompute the built-in factors of ``series`` (default: all) from their whole history.
+def _states_before(store: Store, changes: DataFrame) -> DataFrame:
+    """Every series of ``changes`` with its factor state before the day of its first change, nulls if it has none."""
+    first = changes.groupBy(*SERIES_KEY).agg(F.min(F.to_date("ts")).alias("first_day"))
+    values = [f for f in store.schema("factor_state").names if f not in SERIES_KEY]
+    before = store.read("factor_state").join(first, SERIES_KEY).where(F.col("day") < F.col("first_day")).groupBy(
+        *SERIES_KEY).agg(F.max_by(F.struct(*values), "day").alias("s"))
+    return materialize(first.join(before, SERIES_KEY, "left").select(*SERIES_KEY, *[F.col(f"s.{v}").alias(v) for v in values]))
 
-    The built-in rows of those series are replaced; custom factors and
-    other series stay.  A series without usable bars is left alone.  Only the
-    buckets of those series are read and written.
-    ``bars`` defaults to the stored bar table.  Returns the new built-in
-    rows as written.
+
+def _months_from(states: DataFrame) -> Column:
+    """The folders of the bar table that hold the look-back and all later bars of the series."""
+    month = F.expr("left(cast(since as string), 7)")
+    spans = states.groupBy("bar_interval").agg(F.min(F.coalesce(month, F.lit("")))).collect()  # one row per interval
+    needed = F.lit(False)
+    for interval, earliest in spans:
+        needed |= (F.col("of_interval") == interval) & (F.coalesce("month", F.lit("")) >= earliest)
+    return needed
+
+
+def refresh_factors(store: Store, series: DataFrame | None = None, changes: DataFrame | None = None) -> DataFrame:
+    """Compute the built-in factors of ``series`` (default: all) and replace their stored rows.
+
+    With ``changes``, bars that were just added or revised, only the days from each
+    series' first change on are computed, going on from the state that earlier refreshes left in
+    ``factor_state``.  A series without one is computed from its first bar.
+
+    Custom factors and other series stay, and so do series without usable bars.
+    The folders (interval and month) that the new rows fall in are written
+    anew; the first refresh of a store with built-in rows from elsewhere writes the whole table.
+    Returns the new built-in rows as written.
     """
-    bars = series_bars(store.read("price_volume") if bars is None else bars)
-    if series is not None:
+    states = _states_before(store, changes) if changes is not None else None
+    bars = store.read("price_volume", _months_from(states) if states is not None else None)
+    if states is not None:
+        bars = bars.join(states.select(*SERIES_KEY, "since"), SERIES_KEY).where("since is null or ts >= since").drop("since")
+        states = states.where("n_bars is not null")
+    elif series is not None:
         bars = bars.join(series.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
-    touched = materialize(bars.select(*SERIES_KEY).distinct())
-    buckets = store.buckets("factor_values", touched)
-    current = store.read("factor_values", buckets)
-    if not buckets:
-        return current.limit(0)
+    wide, after = factors_and_state(bars, states)
+    after = materialize(after)
+    # Where each touched series starts to have new rows.
+    begins = materialize(after.groupBy(*SERIES_KEY).agg(F.min("day").alias("begin")))
+
+    def untouched(rows: DataFrame, day: Column) -> DataFrame:
+        return rows.join(begins, SERIES_KEY, "left").where(F.col("begin").isNull() | (day < F.col("begin"))).drop("begin")
+
+    folders = store.near("factor_state", after)
+    old_states = untouched(store.read("factor_state", folders), F.col("day"))
     builtin = F.col("factor_name").isin(*BUILTIN_FACTORS)
-    kept = current.where(~builtin).unionByName(
-        current.where(builtin).join(touched, SERIES_KEY, "left_anti"))
-    # Bars are gathered by bucket while they are one row each, not one per factor.
-    fresh = factors_long(store.by_bucket("factor_values", with_factors(bars)), BUILTIN_FACTORS)
-    kept = store.by_bucket("factor_values", kept).drop("bucket")
-    table = store.replace("factor_values", kept.unionByName(fresh), buckets)
-    return table.where(builtin).join(touched, SERIES_KEY, "left_semi").select(*table.columns)
+    # Bars are spread over the folders while they are one row each, not one per factor.
+    fresh = factors_long(store.spread("factor_values", wide), BUILTIN_FACTORS)
+    if store.only_computed("factor_values"):
+        kept = untouched(store.own_rows("factor_values", folders & (F.col("builtin") == "true")), F.to_date("ts"))
+        store.recompute("factor_values", store.spread("factor_values", kept).select(*fresh.columns).unionByName(fresh), spread=False)
+    else:
+        current = store.read("factor_values")
+        kept = current.where(~builtin | builtin.isNull()).unionByName(untouched(current.where(builtin), F.to_date("ts")))
+        store.replace("factor_values", store.spread("factor_values", kept).unionByName(fresh), spread=False)
+    store.recompute("factor_state", old_states.unionByName(after))
+    written = store.own_rows("factor_values", folders & (F.col("builtin") == "true"))
+    return written.join(begins, SERIES_KEY).where(F.to_date("ts") >= F.col("begin")).select(*fresh.columns)
 
 
 def register_builtin_factors(store: Store, now: datetime | None = None) -> DataFrame:
@@ -152,11 +190,14 @@ def vendor_bars(payloads: DataFrame) -> DataFrame:
 
 
 def _fill_gaps(store: Store, resolved: DataFrame, bars: DataFrame, intervals: list[str]) -> DataFrame:
+    """Append the vendor bars that fill missing ranges of requests; returns them with the request they serve."""
     reqs = resolved.where(F.col("bar_interval").isin(*intervals))
     gaps = missing_ranges(reqs, store.read("price_volume"))
     inside = bars.join(gaps, "request_id").where(F.col("ts").between(F.col("range_start"), F.col("range_end")))
-    wanted = dedupe_bars(inside.select("seq", "pos", *BAR_COLUMNS).dropDuplicates(["seq", "pos"]))
-    return store.append("price_volume", unseen_bars(store.read("price_volume"), wanted))
+    wanted = materialize(dedupe_bars(inside, ("request_id",)))
+    new = materialize(unseen_bars(store, wanted))
+    store.append("price_volume", new)
+    return new
 
 
 def ingest_bars(store: Store, requests: DataFrame, payloads: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -165,28 +206,32 @@ def ingest_bars(store: Store, requests: DataFrame, payloads: DataFrame, now: dat
     Intraday gaps are filled first, so that daily and weekly requests can
     be derived from them; then coarse bars are derived from finer stored
     bars; then vendor bars fill only the ranges still missing.  Finally the
-    built-in factors of every requested series are refreshed.  Returns one
-    row per price request with the bars derived and inserted for its
-    series and the factor rows written.
+    built-in factors of the requested series are brought up to date.
+
+    Returns one row per price request with the bars that were derived and
+    inserted for it and the factor rows written for its series.  A bar that
+    serves several requests counts once: where its values come from.
     """
     resolved = materialize(resolve_requests(requests).where(F.col("kind") == "price"))
     bars = materialize(vendor_bars(payloads))
     fine = _fill_gaps(store, resolved, bars, INTRADAY_INTERVALS)
-    derived = store.append("price_volume", derive_bars(resolved, store.read("price_volume")))
-    coarse = _fill_gaps(store, resolved, bars, ["1day", "1week"])
+    derived = materialize(derive_bars(resolved, store.read("price_volume")))
+    store.append("price_volume", derived)
+    inserted = fine.unionByName(_fill_gaps(store, resolved, bars, ["1day", "1week"]))
     register_builtin_factors(store, now)
-    series = resolved.where(F.col("status") == "ok").select(*SERIES_KEY).distinct()
-    factors = refresh_factors(store, series)
 
-    def per_series(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias(name))
+    series = resolved.where(F.col("status") == "ok").select(*SERIES_KEY).distinct()
+    never_computed = series.join(store.read("factor_state"), SERIES_KEY, "left_anti")
+    changes = never_computed.withColumn("ts", F.lit(None).cast("timestamp_ntz")).unionByName(
+        inserted.unionByName(derived).select(*SERIES_KEY, "ts"))
+    factors = refresh_factors(store, changes=changes)
 
-    inserted = per_series(fine.unionByName(coarse), "inserted")
     report = resolved.select("request_id", *SERIES_KEY, "status")
-    for df, name in ((per_series(derived, "derived"), "derived"), (inserted, "inserted"),
-                     (per_series(factors, "factor_rows"), "factor_rows")):
-        report = report.join(df, SERIES_KEY, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
-    return report
+    for rows, key, name in ((derived, ["request_id"], "derived"), (inserted, ["request_id"], "inserted"),
+                            (factors, SERIES_KEY, "factor_rows")):
+        counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias(name))
+        report = report.join(counts, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+    return report.select(*SERIES_KEY, "request_id", "status", "derived", "inserted", "factor_rows")
 
 
 # ---------------------------------------------------------------------------

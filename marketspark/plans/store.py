@@ -1,25 +1,15 @@
 """A folder of tables that jobs append to and replace, safely under restarts.
 
-Parquet has no ``UPDATE`` or ``DELETE`` and a job cannot overwrite the
-files it is reading, so each table is kept as numbered commits::
-
-    <root>/<table>/00001-append/      rows added by a job
-    <root>/<table>/00002-replace/     the whole new content of the table
-    <root>/<table>/00003-buckets-5/   the whole new content of buckets 0 and 2 (bits of 5)
-
-A commit counts once Spark has finished writing it, which Spark marks with
-a ``_SUCCESS`` file.  A job that dies part way leaves a folder without the
-marker; readers skip it and the next commit takes a new number, so running
-a job again after a crash never counts rows twice.  The table is the last
-``replace`` commit plus the ``append`` commits after it.  An append may carry
-the name of its batch; a batch whose commit is finished isn't added again.
-
-Tables in ``BUCKETS`` keep their rows in folders by a hash of some key columns, so
-a job that changes a few keys replaces their buckets and leaves the other files alone.
-
-A store may start from a *seed*: a folder holding ``<table>.parquet``
-datasets that the store reads as the first content of each table but never
-writes to.  One writer per store is assumed.
+A table is a Parquet dataset, ``<root>/<table>/<version>``, in folders by the columns that ``PARTITIONS`` names and
+by ``batch``.  Spark's dynamic partition overwrite does the writing: a job replaces just the partitions that it has
+rows for, so a batch that died part way is written again over its own remains.  Replacing a whole table writes
+its next version, which counts once Spark has marked it as finished.
+
+An append may carry the name of its batch; a batch that is finished isn't added again.
+
+A store may start from a *seed*: a folder of ``<table>.parquet`` datasets that the store reads as the first content
+of its tables but never writes to.  Seeds from before bars had an interval are read with ``bar_interval =
+'unknown'``, in every job.  One writer per store is assumed.
 """
 
 from __future__ import annotations
@@ -27,20 +17,26 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketspark.schemas import ALL_TABLES, SERIES_KEY
-from marketspark.sources.tables import conform, empty_frame, table_path
+from marketspark.schemas import ALL_TABLES, BUILTIN_FACTORS
+from marketspark.sources.tables import conform, empty_frame, read_dataset, table_path
 
-SUCCESS = "_SUCCESS"
-#: Tables stored by bucket: the columns whose hash picks a row's bucket.
-BUCKETS = {"factor_values": SERIES_KEY}
-BUCKET_COUNT = 256
+_BY_MONTH = {"of_interval": "bar_interval", "month": "left(cast(ts as string), 7)"}
+#: The folders of large tables: each column's name and its value for a row.
+PARTITIONS = {
+    "price_volume": _BY_MONTH,
+    "factor_values": {"builtin": f"cast(factor_name in {tuple(BUILTIN_FACTORS)} as string)", **_BY_MONTH},
+    "factor_state": {"of_interval": "bar_interval", "month": "left(cast(day as string), 7)"},
+}
+#: Columns that a table's files hold besides its own: the arrival of bars that a later one may still revise.
+EXTRA = {"price_volume": [T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType())]}
+BATCH = "batch"
+#: The batch of rows that are recomputed in place.
+COMPUTED = "computed"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,186 +70,172 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-class _Files:
-    """The few file system calls the store needs, through Hadoop's API."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return bool(fs.exists(p))
-
-    def children(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
-
-    def is_folder(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-class Commit(NamedTuple):
-    """A commit folder: its kind is append, replace or buckets, its label a batch or a set of buckets."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-
-
-def _batch_label(batch: str | None) -> str:
-    """A batch's name as it stands in its commit folder."""
-    return hashlib.sha256(batch.encode()).hexdigest()[:24] if batch is not None else ""
-
-
 class Store:
-    """Tables under ``root``, optionally seeded from ``seed``."""
+    """Tables under ``root``, optionally seeded from ``seed``.
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    ``seed_names`` gives the seed's own name for a table where it differs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, seed_names: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.seed = seed.rstrip("/") if seed else None
-        self._files = _Files(spark)
+        self._seed, self._seed_names = seed, seed_names or {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, seed: str | None = None) -> "Store":
+    def scratch(cls, spark: SparkSession, seed: str | None = None, seed_names: dict[str, str] | None = None) -> "Store":
         """A new, empty store in the shared work folder, seeded from ``seed``."""
-        root = f"{shared_dir(spark).rstrip('/')}/marketspark-stores/{uuid.uuid4().hex}"
-        return cls(spark, root, seed)
+        return cls(spark, f"{shared_dir(spark).rstrip('/')}/marketspark-stores/{uuid.uuid4().hex}", seed, seed_names)
+
+    # -- files ------------------------------------------------------------
+    def _file(self, path: str):
+        """A path and its file system, through Hadoop's API."""
+        file = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return file.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), file
+
+    def _exists(self, path: str) -> bool:
+        system, file = self._file(path)
+        return bool(system.exists(file))
 
     def is_folder(self, path: str) -> bool:
         """Whether ``path`` is a folder; false if it is a file or missing."""
-        return self._files.is_folder(path)
+        system, file = self._file(path)
+        return bool(system.exists(file) and system.getFileStatus(file).isDirectory())
+
+    def _versions(self, name: str) -> list[str]:
+        system, file = self._file(f"{self.root}/{name}")
+        return sorted(s.getPath().getName() for s in system.listStatus(file)) if system.exists(file) else []
+
+    def _version(self, name: str) -> str:
+        """The newest finished version; appends before any replacement go to the first."""
+        return max((v for v in self._versions(name) if self._exists(f"{self.root}/{name}/{v}/_SUCCESS")), default="00000")
 
-    # -- layout -----------------------------------------------------------
     def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _commits(self, name: str) -> list[Commit]:
-        """All numbered commit folders of ``name``, finished or not."""
-        out = []
-        for child in self._files.children(self.table_dir(name)):
-            number, kind, label = (child.split("-", 2) + ["", ""])[:3]
-            if number.isdigit() and kind in ("append", "replace", "buckets"):
-                out.append(Commit(int(number), kind, label, f"{self.table_dir(name)}/{child}"))
-        return sorted(out)
-
-    def _finished(self, name: str) -> list[Commit]:
-        return [c for c in self._commits(name) if self._files.exists(f"{c.path}/{SUCCESS}")]
-
-    def _live(self, name: str) -> tuple[str | None, list[Commit]]:
-        """The seed dataset, if it still counts, and the commits from the last ``replace`` on."""
-        done = self._finished(name)
-        start = max((i for i, c in enumerate(done) if c.kind == "replace"), default=None)
-        if start is not None:
-            return None, done[start:]
-        seed = table_path(self.seed, name) if self.seed else None
-        return (seed if seed and self._files.exists(seed) else None), done
-
-    def _folders(self, name: str, commits: list[Commit], buckets: set[int] | None) -> list[str]:
-        """Where the rows of ``commits`` lie that no later commit replaced, in all buckets or the given ones."""
-        if name not in BUCKETS:
-            return [c.path for c in commits]
-        newest = {b: c.number for c in commits if c.kind == "buckets"
-                  for b in range(BUCKET_COUNT) if int(c.label, 16) >> b & 1}
-        paths = []
-        for c in commits:
-            folders = {f: int(f.partition("=")[2]) for f in self._files.children(c.path)}
-            kept = [f for f, b in folders.items() if newest.get(b, 0) <= c.number and (buckets is None or b in buckets)]
-            paths += [c.path] if len(kept) == len(folders) else [f"{c.path}/{f}" for f in kept]
-        return paths
-
-    def _next_commit(self, name: str, kind: str, label: str = "") -> str:
-        number = max((c.number for c in self._commits(name)), default=0) + 1
-        return f"{self.table_dir(name)}/{number:05d}-{kind}" + (f"-{label}" if label else "")
-
-    # -- reads and writes -------------------------------------------------
+        return f"{self.root}/{name}/{self._version(name)}"
+
+    def _seed_path(self, name: str) -> str | None:
+        """Where the seed's rows of ``name`` lie, unless they are replaced or there are none."""
+        path = self._seed and table_path(self._seed, self._seed_names.get(name, name))
+        return path if path and self._version(name) == "00000" and self._exists(path) else None
+
+    def _finished(self, name: str, batch: str) -> str:
+        """The file that marks a named batch as finished."""
+        return f"{self.root}/_batches/{name}/{batch}"
+
+    # -- reads ------------------------------------------------------------
     def schema(self, name: str) -> T.StructType:
         return ALL_TABLES[name]
 
     def exists(self, name: str) -> bool:
-        """Whether ``name`` has any content: a seed dataset or a finished commit."""
-        seed, commits = self._live(name)
-        return bool(seed or commits)
-
-    def _load(self, name: str, paths: list[str]) -> DataFrame:
-        schema = self.schema(name)
-        return conform(self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths), schema)
-
-    def read(self, name: str, buckets: set[int] | None = None) -> DataFrame:
-        """The current content of table ``name``, or what :meth:`buckets` says must be read to replace some keys."""
-        schema = self.schema(name)
-        seed, commits = self._live(name)
-        paths = self._folders(name, commits, buckets)
-        parts = [conform(self.spark.read.schema(schema).parquet(seed), schema)] if seed else []
-        parts += [self._load(name, paths)] if paths else []
-        return reduce(DataFrame.unionByName, parts) if parts else empty_frame(self.spark, schema)
-
-    def by_bucket(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` in ranges of bucket and time, so that a bucket gets few files and a large one several tasks."""
-        return rows.withColumn("bucket", self._bucket(name)).repartitionByRange("bucket", "ts")
-
-    @staticmethod
-    def _bucket(name: str) -> Column:
-        return F.pmod(F.xxhash64(*BUCKETS[name]), F.lit(BUCKET_COUNT)).cast("int")
-
-    def buckets(self, name: str, keys: DataFrame) -> set[int]:
-        """The buckets that hold ``keys``; all of them if some of the table isn't stored by bucket yet."""
-        hit = {row["bucket"] for row in keys.select(self._bucket(name).alias("bucket")).distinct().collect()}
-        seed, commits = self._live(name)
-        whole = seed or not commits or not all(self._files.children(c.path) for c in commits)
-        return set(range(BUCKET_COUNT)) if hit and whole else hit
+        """Whether ``name`` has any content: a seed dataset or an own one."""
+        return bool(self._seed_path(name)) or self._exists(self.table_dir(name))
 
-    def upgrade(self, name: str) -> None:
-        """Give a seeded table written before bars had an interval ``bar_interval = 'unknown'``.
+    def partitioned(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns that name their folders."""
+        return rows.withColumns({c: F.expr(value) for c, value in PARTITIONS.get(name, {}).items()})
+
+    def _stored(self, name: str) -> T.StructType:
+        return T.StructType([*self.schema(name), *EXTRA.get(name, [])])
+
+    def own_rows(self, name: str, folders: Column | None = None) -> DataFrame:
+        """The rows that the store wrote itself, with extra columns and those of their folders."""
+        of_folders = T.StructType([T.StructField(c, T.StringType()) for c in [*PARTITIONS.get(name, {}), BATCH]])
+        schema, path = T.StructType([*self._stored(name), *of_folders]), self.table_dir(name)
+        rows = self.spark.read.schema(schema).parquet(path) if self._exists(path) else empty_frame(self.spark, schema)
+        return rows if folders is None else rows.where(folders)
+
+    def read(self, name: str, folders: Column | None = None, besides: str | None = None) -> DataFrame:
+        """The current content of table ``name``.
 
-        A table that has the column, or was replaced since, stays unwritten.
+        ``folders`` is a condition on its folders, see :meth:`near`; Spark lists and reads only those.
+        ``besides`` names a batch whose rows are left out.
         """
-        seed, commits = self._live(name)
-        if not seed or "bar_interval" not in self.schema(name).fieldNames():
-            return
-        raw = self.spark.read.parquet(seed)
-        if "bar_interval" in raw.columns:
-            return
-        upgraded = conform(raw.withColumn("bar_interval", F.lit("unknown")), self.schema(name))
-        if commits:
-            upgraded = upgraded.unionByName(self._load(name, self._folders(name, commits, None)))
-        self.replace(name, upgraded)
-
-    def _write(self, name: str, df: DataFrame, kind: str, label: str = "") -> DataFrame:
-        path = self._next_commit(name, kind, label)
-        rows = conform(df, self.schema(name))
-        if name in BUCKETS:
-            rows.withColumn("bucket", self._bucket(name)).write.partitionBy("bucket").parquet(path)
-        else:
-            rows.write.parquet(path)
-        return self._load(name, [path])
+        rows, seed = self.own_rows(name), self._seed_path(name)
+        if besides is not None:
+            rows = rows.where(F.col(BATCH) != batch_label(besides))
+        columns = [*self.schema(name).names, *PARTITIONS.get(name, {})]
+        rows = rows.select(*columns)
+        if seed:
+            rows = rows.unionByName(self.partitioned(name, read_dataset(self.spark, seed, self.schema(name))))
+        return (rows if folders is None else rows.where(folders)).select(*self.schema(name).names)
+
+    def near(self, name: str, rows: DataFrame) -> Column:
+        """The condition that holds for the folders, such as months, that ``rows`` fall in; evaluates ``rows``."""
+        columns = [c for c in PARTITIONS[name] if c != "builtin"]
+        found = self.partitioned(name, rows).select(*columns).distinct().collect()  # as many as months and intervals
+        near = F.lit(True)
+        for at, column in enumerate(columns):
+            values = {row[at] for row in found}
+            near &= F.col(column).isin(sorted(values - {None})) | (F.col(column).isNull() if None in values else F.lit(False))
+        return near
+
+    # -- writes -----------------------------------------------------------
+    def spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` of a table by month, with the days of a month in different tasks, so that a folder gets few files."""
+        day = "day" if "day" in rows.columns else F.to_date("ts")
+        return rows.repartition(*[F.expr(value) for c, value in PARTITIONS[name].items() if c != "builtin"], day)
+
+    def _write(self, name: str, rows: DataFrame, batch: str | None, spread: bool = True, version: str | None = None) -> None:
+        """Write into the given new version, or over the folders of the current one that ``rows`` fall in."""
+        absent = {f.name: F.lit(None) for f in EXTRA.get(name, []) if f.name not in rows.columns}
+        label = F.lit(batch) if batch is not None else F.col(BATCH)
+        rows = conform(rows.withColumns({**absent, BATCH: label}), T.StructType([*self._stored(name), T.StructField(BATCH, T.StringType())]))
+        if spread and name in PARTITIONS:
+            rows = self.spread(name, rows)
+        writer = self.partitioned(name, rows).write.partitionBy(*PARTITIONS.get(name, {}), BATCH)
+        if version is None:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.root}/{name}/{version or self._version(name)}")
 
     def committed(self, name: str, batch: str | None) -> DataFrame | None:
         """The rows that ``batch`` added to ``name``, or None if it hasn't been added."""
-        label = _batch_label(batch)
-        found = [c.path for c in self._finished(name) if label and c.kind == "append" and c.label == label]
-        return self._load(name, found) if found else None
+        if batch is None or not self._exists(self._finished(name, batch_label(batch))):
+            return None
+        return self.own_rows(name, F.col(BATCH) == batch_label(batch)).select(*self.schema(name).names)
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows`` to ``name``, once per ``batch`` if that is given; returns the rows as written."""
+        """Add ``rows`` to ``name``, once per ``batch`` if that is given; returns the rows as written.
+
+        Rows of a named batch that are worked out from the table itself must leave out the batch's own remains
+        (:meth:`read` with ``besides``).
+        """
         before = self.committed(name, batch)
-        return self._write(name, rows, "append", _batch_label(batch)) if before is None else before
+        if before is not None:
+            return before
+        label = batch_label(batch) if batch is not None else uuid.uuid4().hex
+        self._write(name, rows, label)
+        if batch is not None:
+            system, file = self._file(self._finished(name, label))
+            system.create(file, True).close()
+        return self.own_rows(name, F.col(BATCH) == label).select(*self.schema(name).names)
+
+    def replace(self, name: str, content: DataFrame, spread: bool = True) -> DataFrame:
+        """Make ``content`` the whole of ``name``; returns it as written.
+
+        ``content`` may be computed from the table itself: the new version is written in full before it counts.
+        """
+        version = f"{max(map(int, self._versions(name)), default=0) + 1:05d}"
+        self._write(name, content, COMPUTED, spread, version)
+        return self.read(name)
 
-    def replace(self, name: str, content: DataFrame, buckets: set[int] | None = None) -> DataFrame:
-        """Make ``content`` the whole of ``name``, or of some ``buckets`` of it; returns it as written.
+    def only_computed(self, name: str) -> bool:
+        """Whether no built-in factor rows lie in the seed or in appended batches."""
+        return not self._seed_path(name) and self.own_rows(name, (F.col("builtin") == "true") & (F.col(BATCH) != COMPUTED)).isEmpty()
 
-        ``content`` may be computed from the table itself: the new commit is
-        written in full before it becomes the table.
-        """
-        if buckets is None or len(buckets) == BUCKET_COUNT:
-            return self._write(name, content, "replace")
-        return self._write(name, content, "buckets", f"{sum(1 << b for b in buckets):x}")
+    def recompute(self, name: str, rows: DataFrame, spread: bool = True) -> None:
+        """Make ``rows`` the computed content of the folders that they fall in; other folders and batches stay."""
+        self._write(name, rows, COMPUTED, spread)
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows``, whole folders from :meth:`own_rows` with some values changed, back to their places."""
+        self._write(name, rows, None)
+
+    def upgrade(self, name: str) -> None:
+        """Write a seeded table from before bars had an interval in its current form; others stay unwritten."""
+        seed = self._seed_path(name)
+        if seed and "bar_interval" in self.schema(name).names and "bar_interval" not in self.spark.read.parquet(seed).columns:
+            self.replace(name, self.read(name))
+
+
+def batch_label(batch: str) -> str:
+    """A batch's name as it stands in its folder."""
+    return hashlib.sha256(batch.encode()).hexdigest()[:24]

@@ -142,8 +142,6 @@ INPUT_TABLES = {
 }
 
 # Tables the jobs keep beside the store: rejected rows, triage results and progress.
-LANDED_BARS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
-                            *PRICE_VOLUME.fields])
 TRIAGE = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("request_id", T.LongType()),
@@ -183,11 +181,19 @@ RAW_BARS = T.StructType([
                                                   "close", "volume")],
     T.StructField("request_id", T.LongType()),
 ])
+#: Where a series' factors stand after the last bar of a day, from which later bars go on.
+FACTOR_STATE = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in SERIES_KEY],
+    T.StructField("day", T.DateType()),
+    T.StructField("n_bars", T.LongType()),
+    T.StructField("since", T.TimestampNTZType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("ema_fast", "ema_slow", "ema_sig", "obv_local")],
+])
 SIDE_TABLES = {
+    "factor_state": FACTOR_STATE,
     "empty_payloads": EMPTY_PAYLOADS,
     "decoded_bars": RAW_BARS,
     "bar_quarantine": QUARANTINE,
-    "landed_bars": LANDED_BARS,
     "payload_triage": TRIAGE,
     "impact_rejects": IMPACT_REJECTS,
     "factor_decisions": FACTOR_DECISIONS,

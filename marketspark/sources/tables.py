@@ -23,11 +23,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The dataset at ``path`` with ``schema``; older ones without ``bar_interval`` are read as ``'unknown'``."""
+    df = spark.read.parquet(path)
+    if "bar_interval" in schema.names and "bar_interval" not in df.columns:
+        df = df.withColumn("bar_interval", F.lit("unknown"))
+    return conform(df, schema)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the package schema for ``name``."""
-    df = spark.read.parquet(table_path(root, name))
-    schema = ALL_TABLES.get(name)
-    return conform(df, schema) if schema is not None else df
+    path, schema = table_path(root, name), ALL_TABLES.get(name)
+    return read_dataset(spark, path, schema) if schema is not None else spark.read.parquet(path)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

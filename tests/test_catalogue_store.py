@@ -60,9 +60,9 @@ def test_store_commits_and_skips_unfinished(spark, tmp_path):
     store.append("factor_master", master(spark))
     store.replace("factor_master", cat.prune_factors(store.read("factor_master"), 0.0))
     store.append("factor_master", master(spark).where("factor_name = 'c'"))
-    # A commit whose writer died: data without the success marker is ignored.
+    # A new version whose writer died: data without the success marker is ignored.
     master(spark).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{store.table_dir('factor_master')}/00099-append")
+        f"{tmp_path}/store/factor_master/00099")
     assert sorted(r.factor_name for r in store.read("factor_master").collect()) == ["B", "a", "b", "c"]
 
 
@@ -99,38 +99,6 @@ def _files(folder):
     return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
 
 
-def test_refreshing_one_series_leaves_other_buckets_alone(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "store"))
-    store.append("price_volume", minute_bars(spark, 30, "AAA").unionByName(minute_bars(spark, 30, "BBB")))
-    jobs.refresh_factors(store)
-    whole = sorted(map(tuple, store.read("factor_values").collect()))
-    before = _files(tmp_path / "store" / "factor_values")
-    store.append("price_volume", minute_bars(spark, 31, "AAA").where("ts = '2026-01-02 10:00:00'"))
-    one = spark.createDataFrame([("AAA", "1min")], "ticker string, bar_interval string")
-    returned = jobs.refresh_factors(store, one)
-    after = _files(tmp_path / "store" / "factor_values")
-    assert before.items() <= after.items()
-    added = spark.read.parquet(*(after.keys() - before.keys()))
-    assert {r.ticker for r in added.collect()} == {"AAA"} == {r.ticker for r in returned.collect()}
-    now = sorted(map(tuple, store.read("factor_values").collect()))
-    assert [r for r in now if r[1] == "BBB"] == [r for r in whole if r[1] == "BBB"]
-    fresh = Store(spark, str(tmp_path / "fresh"))
-    fresh.append("price_volume", store.read("price_volume"))
-    jobs.refresh_factors(fresh)
-    assert now == sorted(map(tuple, fresh.read("factor_values").collect()))
-
-
-def test_a_bucket_left_without_rows_is_empty(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "store"))
-    rows = minute_bars(spark, 3, "AAA").unionByName(minute_bars(spark, 3, "BBB")).select(
-        "ts", "ticker", "bar_interval", F.lit("f").alias("factor_name"), F.lit(1.0).alias("factor_value"))
-    store.replace("factor_values", rows)
-    store.replace("factor_values", rows.limit(0), store.buckets("factor_values", rows.where("ticker = 'AAA'")))
-    assert {r.ticker for r in store.read("factor_values").collect()} == {"BBB"}
-    store.append("factor_values", rows.where("ticker = 'AAA'"))
-    assert store.read("factor_values").count() == 6
-
-
 def test_a_named_batch_is_added_once(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     batch = spark.createDataFrame([("n1", "A", 1), ("n1", "A", 1), ("n2", "A", 5)], NEWS_IMPACT)

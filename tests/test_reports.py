@@ -57,3 +57,13 @@ def test_correlation_matches_pandas(spark, sf001):
             assert have[key][1] is None or pd.isna(have[key][1])
         else:
             assert abs(have[key][1] - r) < 1e-9
+
+
+def test_caller_sql_leaves_the_callers_views_alone(spark, sf0001):
+    from marketspark.plans import catalogue
+
+    spark.range(3).createOrReplaceTempView("news_master")
+    stories = catalogue.sql_query(spark, sf0001, "SELECT count(*) AS n FROM news_master WHERE news_id <> ?", ["x"])
+    assert stories.first().n > 3 == spark.table("news_master").count()
+    assert not spark.catalog.tableExists("price_volume")
+    spark.catalog.dropTempView("news_master")
