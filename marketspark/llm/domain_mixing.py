@@ -66,9 +66,12 @@ def tokens(text: Column) -> Column:
 
 
 def described(documents: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns with each document's ``levels`` and ``tokens``."""
+    """The ``kept`` columns with each document's ``levels``, ``tokens`` and ``draw``, a number hashed from id and text.
+
+    So documents without ids, or with the same one, are drawn apart; only repeated rows share their fate.
+    """
     text = F.coalesce("text", F.lit(""))
-    return documents.select(*kept, F.array(*traits(text)).alias("levels"), tokens(F.col("text")).alias("tokens"))
+    return documents.select(*kept, F.xxhash64("doc_id", "text").alias("draw"), F.array(*traits(text)).alias("levels"), tokens(F.col("text")).alias("tokens"))
 
 
 def classifier(levels: DataFrame, labels: DataFrame, domains: list) -> Column | None:
@@ -125,9 +128,9 @@ def fit(members: DataFrame, shares: list[float]) -> list[list[float]]:
     return steps
 
 
-def copies(key: Column, rate: Column) -> Column:
+def copies(draw: Column, rate: Column) -> Column:
     """How often a document is taken: its rate, rounded up or down by the chance of the fraction."""
-    chance = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1_000_003)) / 1_000_003
+    chance = F.pmod(draw, F.lit(1_000_003)) / 1_000_003
     return F.floor(rate + chance).cast("int")
 
 
@@ -145,13 +148,14 @@ def _fitted(documents: DataFrame, labels: DataFrame, targets: dict) -> tuple[Dat
 def document_rates(documents: DataFrame, labels: DataFrame, targets: dict = TARGETS) -> DataFrame:
     """``doc_id, tokens, posterior, rate, copies`` for every row; ``posterior`` follows the order of ``targets``."""
     levels, posterior, steps = _fitted(documents, labels, targets)
-    rated = levels.select("doc_id", "tokens", posterior.alias("posterior")).withColumn("rate", rate(steps))
-    return rated.withColumn("copies", copies(F.col("doc_id"), F.col("rate"))).withColumn("tokens", F.col("tokens").cast("bigint"))
+    rated = levels.select("doc_id", "tokens", "draw", posterior.alias("posterior")).withColumn("rate", rate(steps))
+    return rated.withColumn("copies", copies(F.col("draw"), F.col("rate"))).withColumn(
+        "tokens", F.col("tokens").cast("bigint")).drop("draw")
 
 
 def mix(documents: DataFrame, labels: DataFrame, targets: dict = TARGETS) -> DataFrame:
     """The rows of ``documents``, each as often as its rate says, with their own columns."""
     _, posterior, steps = _fitted(documents, labels, targets)
-    rated = documents.select(F.struct(*documents.columns).alias("row"), "text").transform(
-        described, "row").select("row", "tokens", posterior.alias("posterior")).select("row", rate(steps).alias("rate"))
-    return rated.select("row", F.explode(F.array_repeat(F.lit(0), copies(F.col("row.doc_id"), F.col("rate"))))).select("row.*")
+    rated = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text").transform(
+        described, "row").select("row", "draw", "tokens", posterior.alias("posterior")).select("row", "draw", rate(steps).alias("rate"))
+    return rated.select("row", F.explode(F.array_repeat(F.lit(0), copies(F.col("draw"), F.col("rate"))))).select("row.*")

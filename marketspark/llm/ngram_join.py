@@ -215,12 +215,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     ``class_id`` is the smallest ``doc_id`` that links lead to, ``links`` the number of other
     documents at the threshold or above, ``copies`` the number of documents with exactly these words.
+
+    Texts are told apart by their digests, so ids may be null or repeated.  A class without any id has a
+    negative ``class_id`` of its own; classes of different texts under one id may share theirs.
     """
     text = F.col("text")
     signed = materialize(documents.select(
-        "doc_id", F.md5(normal_text(text)).alias("digest"), signature(word_hashes(text)).alias("signature")))
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.md5(normal_text(text)).alias("digest"), signature(word_hashes(text)).alias("signature")))
     reps = materialize(signed.where("signature is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
+        F.min("row").alias("rep"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
 
     width = 2 * ROWS
     keys = reps.select("rep", F.explode(F.array(*[
@@ -233,8 +236,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     parts = connected_components(candidates)
     sized = parts.join(parts.groupBy("component").agg(F.count("*").alias("size")), "component").join(
-        reps.select(F.col("rep").alias("node"), "copies"), "node")
-    tasks = documents.select("doc_id", "text").join(sized, F.col("doc_id") == F.col("node")).select(
+        reps.select(F.col("rep").alias("node"), "digest", "copies"), "node")
+    texts = documents.select(F.md5(normal_text(text)).alias("digest"), "text").join(
+        sized.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
+    tasks = texts.join(sized, "digest").select(
         F.col("component").alias("part"), F.col("node").alias("rep"), "copies", word_hashes(text).alias("words"),
         F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / EXACT_BLOCK)).alias("own"),
         F.explode(_blocks(F.col("size"), EXACT_BLOCK, F.col("node"))).alias("b"))
@@ -243,11 +248,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     classes = connected_components(verified.select(F.col("rep").alias("a"), F.col("other").alias("b")))
     links = verified.groupBy("rep").agg(F.sum("links").alias("links"))
-    known = reps.select("digest", "rep", "copies").join(links, "rep", "left").join(
-        classes.withColumnRenamed("node", "rep"), "rep", "left")
-    return signed.select("doc_id", F.when(F.col("signature").isNotNull(), F.col("digest")).alias("digest")).join(
+    known = reps.select("digest", "rep", "first_id", "copies").join(links, "rep", "left").join(
+        classes.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    named = known.groupBy("component").agg(F.coalesce(F.min("first_id"), -1 - F.col("component")).alias("class_id"))
+    known = known.join(named, "component")
+    return signed.select("row", "doc_id", F.when(F.col("signature").isNotNull(), F.col("digest")).alias("digest")).join(
         known, "digest", "left").select(
-        "doc_id", F.coalesce("component", "rep", "doc_id").alias("class_id"),
+        "doc_id", F.coalesce("class_id", "doc_id", -1 - F.col("row")).alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("links"),
         F.coalesce("copies", F.lit(1)).alias("copies"))
 
@@ -258,9 +265,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     Rows are told apart by a key of their own, written once, so ids may be null or repeated.  Texts without words
     are in no class and all stay.
     """
-    keyed = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
-    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "class_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
-    kept = classes.join(keyed.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
-    return keyed.join(kept, "_row").select(documents.columns)
+    keyed = materialize(documents.select(F.monotonically_increasing_id().alias("key"), F.struct(*documents.columns).alias("row")))
+    classes = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "key"))
+    kept = classes.join(keyed.select("key", "row.doc_id"), "key").groupBy("class_id").agg(first.alias("first")).select("first.key")
+    return keyed.join(kept, "key").select("row.*")

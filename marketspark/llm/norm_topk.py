@@ -13,8 +13,9 @@ in the bucket of the longest vectors is a first threshold: ``q . p <= |q| |p|``,
 The products of all vectors that are left are computed exactly, and the best ``k`` of each pair of
 block and bucket are ranked in the end.  Bounds give way to rounding, so ties are never lost.
 
-Vectors that are null, or hold a null or non-finite component, take no part.  Only vectors with the
+Vectors that are null, have no id, or hold a null or non-finite component, take no part.  Only vectors with the
 same number of components are compared.  Ties go to the smaller id.  Scores must fit a 64-bit integer.
+A repeated row counts once; if an id has several vectors, the best score of each pair of ids counts.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ def _pack(vectors: DataFrame, most: int) -> DataFrame:
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
+        last = None
 
         def block() -> pd.DataFrame:
             ids = np.array([i for i, _ in held], "<i8")
@@ -58,6 +60,9 @@ def _pack(vectors: DataFrame, most: int) -> DataFrame:
 
         for batch in batches:
             for one in zip(batch["vec_id"], batch["v"]):
+                if last is not None and one[0] == last[0] and np.array_equal(one[1], last[1]):
+                    continue  # a repeated row
+                last = one
                 if held and (len(held) == most or len(held[0][1]) != len(one[1])):
                     yield block()
                     held.clear()
@@ -67,7 +72,7 @@ def _pack(vectors: DataFrame, most: int) -> DataFrame:
 
     # Ids part vectors of equal length, so no length is too common for one task.
     order = [F.size("v"), F.desc("norm"), F.col("vec_id")]
-    return vectors.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pack, PACKED).where("size > 0")
+    return vectors.repartitionByRange(*order).sortWithinPartitions(*order, "v").mapInPandas(pack, PACKED).where("size > 0")
 
 
 def _unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +87,7 @@ def _best(query_ids, queries, ids, values, k: int, least: np.ndarray) -> Iterato
     floats = values.astype(float)
     lengths, query_lengths = np.linalg.norm(floats, axis=1), np.linalg.norm(queries.astype(float), axis=1)
     longest = lengths.max()
+    several = len(np.unique(ids)) < len(ids)
     exact = longest * query_lengths.max() < 2**52  # then floating-point products are exact, and faster
     for query_id, query, length, bound in zip(query_ids, queries, query_lengths, least):
         left = np.arange(len(ids))
@@ -102,6 +108,10 @@ def _best(query_ids, queries, ids, values, k: int, least: np.ndarray) -> Iterato
             left = np.flatnonzero(keep)
         left = left[ids[left] != query_id]
         products = (floats[left] @ query.astype(float)).astype(np.int64) if exact else values[left] @ query
+        if several:  # each id's best product; they are in order of id
+            order = np.lexsort((-products, ids[left]))
+            best = order[np.append(True, ids[left][order][1:] != ids[left][order][:-1])[:len(order)]]
+            left, products = left[best], products[best]
         if len(products) > k:
             enough = np.partition(products, len(products) - k)[len(products) - k]
             left, products = left[products >= enough], products[products >= enough]
@@ -111,7 +121,8 @@ def _best(query_ids, queries, ids, values, k: int, least: np.ndarray) -> Iterato
 
 def top_k(vectors: DataFrame, queries: Column, k: int = K) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each vector that ``queries`` selects, its ``k`` best others."""
-    ready = vectors.select("vec_id", scaled(F.col("embedding")).alias("v"), queries.alias("asks")).where("v is not null").select(
+    ready = vectors.select("vec_id", scaled(F.col("embedding")).alias("v"), queries.alias("asks")).where(
+        "v is not null and vec_id is not null").select(
         "*", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)).alias("norm"))
     buckets = materialize(_pack(ready, BUCKET))
     blocks = _pack(ready.where("asks"), QUERY_BLOCK)
@@ -152,5 +163,6 @@ def top_k(vectors: DataFrame, queries: Column, k: int = K) -> DataFrame:
     found = met.select("query_ids", "queries", "least", "ids", "vectors").mapInPandas(
         search, "query_id bigint, vec_id bigint, score bigint")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -40,12 +40,41 @@ CLASS_LIMITS = [
 NAME = r"(?:[A-Z]*+[a-z]{2,}+)*+[A-Z]*+[a-z]?+[0-9]*+"
 #: Harmless strings that look random.
 ALLOWED = [
+    r"^[0-9a-f]{16,}$",  # reported as hex already
     r"^[0-9_/=+-]+$",  # numbers, dates
     r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",  # UUIDs
     rf"^(?!.*[A-Z0-9]{{{WINDOW}}}){NAME}(?:[+/_=-]++{NAME})*+$",  # names and paths
     r"(?i)example|sample|placeholder|changeme",  # documentation
 ]
 KINDS = ["assign", "access", "hex", "entropy"]
+SPAN = "struct<start:int,kind_no:int,end:int,kind:string>"
+#: Items whose results are gathered together.
+SWEEP_BLOCK = 128
+
+
+def _sweep(items: Column, state: Column, step, kept: str) -> Column:
+    """What ``step`` gives for the items in order, carrying a state from one to the next.
+
+    ``step(state, item)`` returns the next state and an array of results of type ``kept``.  An aggregate that appends
+    to its result copies it each time, so results are gathered in blocks; the time then grows with the number of items.
+    """
+    none = F.array().cast(f"array<{kept}>")
+
+    def one(carried: Column, item: Column) -> Column:
+        after, results = step(carried["state"], item)
+        return F.struct(after.alias("state"), F.concat(carried["out"], results).alias("out"))
+
+    def block(items: Column, carried: Column, at: Column) -> Column:
+        begin = F.struct(carried["state"].alias("state"), none.alias("out"))
+        return F.aggregate(F.slice(items, at, SWEEP_BLOCK), begin, one, lambda done: F.struct(
+            done["state"].alias("state"), F.concat(carried["out"], F.array(done["out"])).alias("out")))
+
+    def sweep(items: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(items) + 1, F.lit(SWEEP_BLOCK)), lambda at: at <= F.size(items))
+        begin = F.struct(state.alias("state"), F.array().cast(f"array<array<{kept}>>").alias("out"))
+        return F.aggregate(starts, begin, lambda carried, at: block(items, carried, at), lambda carried: F.flatten(carried["out"]))
+
+    return F.transform(F.array(items), sweep)[0]  # a lambda's argument is worked out once, an expression in it each time
 
 
 def _matches(text: Column, pattern: str, kind: str, keep=lambda match: F.lit(True)) -> Column:
@@ -55,19 +84,17 @@ def _matches(text: Column, pattern: str, kind: str, keep=lambda match: F.lit(Tru
     """
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,text:string>>").alias("out"))
 
-    def place(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.length(piece["0"])
+    def place(at: Column, piece: Column) -> tuple[Column, Column]:
+        begin = at + F.length(piece["0"])
         end = begin + F.coalesce(F.length(piece["1"]), F.lit(0))
-        return F.struct(end.alias("at"), F.when(piece["1"].isNull(), state["out"]).otherwise(F.concat(
-            state["out"], F.array(F.struct(begin.alias("start"), end.alias("end"), piece["1"].alias("text"))))).alias("out"))
+        return end, F.array(F.struct(begin.alias("start"), end.alias("end"), piece["1"].alias("text")))
 
     pieces = F.arrays_zip(between.alias("0"), found.alias("1"))
-    placed = F.aggregate(pieces, start, place, lambda state: state["out"])
+    placed = F.filter(_sweep(pieces, F.lit(0), place, "struct<start:int,end:int,text:string>"), lambda m: m["text"].isNotNull())
     spans = F.transform(F.filter(placed, lambda m: keep(m["text"])), lambda m: F.struct(
         m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), m["end"].alias("end"), F.lit(kind).alias("kind")))
-    none = F.array().cast("array<struct<start:int,kind_no:int,end:int,kind:string>>")
+    none = F.array().cast(f"array<{SPAN}>")
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
@@ -106,6 +133,29 @@ def _looks_random(candidate: Column) -> Column:
     return ~allowed & (top_entropy(candidate) >= limit)
 
 
+def _uncovered(spans: Column, known: Column) -> Column:
+    """The ``spans`` that the ``known`` ones, which are in order, don't cover wholly."""
+    def merge(run: Column, span: Column) -> tuple[Column, Column]:
+        """Known spans that meet make one run; a run is done when the next span begins beyond it."""
+        apart = span["start"] > run["end"]
+        joined = F.struct(F.when(apart, span["start"]).otherwise(run["start"]).alias("start"),
+                          F.when(apart, span["end"]).otherwise(F.greatest(run["end"], span["end"])).alias("end"))
+        return joined, F.when(apart, F.array(run)).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+
+    nowhere = F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"))
+    beyond = F.struct(*[F.lit(2**31 - 1 if c != "kind" else "").alias(c) for c in ("start", "kind_no", "end", "kind")])
+    covered = F.transform(_sweep(F.concat(known, F.array(beyond)), nowhere, merge, "struct<start:int,end:int>"), lambda run: F.struct(
+        run["start"].alias("start"), F.lit(-1).alias("kind_no"), run["end"].alias("end"), F.lit("").alias("kind")))
+
+    def judge(reached: Column, span: Column) -> tuple[Column, Column]:
+        """Runs come before spans of the same start, so the last run is the only one that can cover a span."""
+        is_run = span["kind_no"] < 0
+        return F.when(is_run, span["end"]).otherwise(reached), F.when(is_run | (span["end"] <= reached), none).otherwise(F.array(span))
+
+    none = F.array().cast(f"array<{SPAN}>")
+    return _sweep(F.array_sort(F.concat(covered, spans)), F.lit(-1), judge, SPAN)
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -125,10 +175,8 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
         _matches(text, HEX, "hex").alias("hex"),
         _matches(text, CANDIDATE, "entropy", _looks_random).alias("random"))
     known = found.withColumn("known", F.array_sort(F.concat("assign", "access", "hex")))
-    # Known spans are in order, so the covered part grows from the start of the random one.
-    entropy = F.filter("random", lambda r: r["end"] > F.aggregate("known", r["start"], lambda reached, k: F.when(
-        k["start"] <= reached, F.greatest(reached, k["end"])).otherwise(reached)))
+    known = known.withColumn("entropy", F.when(F.size("random") > 0, _uncovered(F.col("random"), F.col("known"))).otherwise(F.col("random")))
     return known.select(
         "doc_id", *[F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(_joined(F.col("known")), 256).alias("base_sha256"),
-        _joined(F.array_sort(F.concat("known", entropy))).alias("spans"))
+        _joined(F.array_sort(F.concat("known", "entropy"))).alias("spans"))

@@ -56,6 +56,12 @@ def test_top_k_equals_all_products(spark, monkeypatch):
     assert norm_topk.top_k(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_top_k_of_repeated_rows_and_ids(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [3.0, 0.0])] * 9 + [(2, [2.0, 0.0]), (2, [5.0, 0.0]), (3, [1.0, 1.0]), (None, [9.0, 9.0])]
+    got = norm_topk.top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") == 0, k=3)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 2, 5 * 256**2), (0, 2, 1, 3 * 256**2), (0, 3, 3, 256**2)]
+
+
 def test_permutation_is_dense_and_keyed():
     for n in (1, 2, 3, 5, 1000, 4097):
         slots = training_order.permute(np.arange(n), n)
@@ -77,7 +83,7 @@ def test_shards_hold_every_token_once(spark, tmp_path):
     kept = shards.collect()
     assert [r["first_slot"] for r in kept] == [10 * i for i in range(len(kept))]
     assert all(r["records"] == 10 for r in kept[:-1])
-    encoding = tiktoken.Encoding("t", pat_str=training_order.PATTERN, mergeable_ranks=training_order._ranks(ranks), special_tokens={})
+    encoding = tiktoken.Encoding("t", pat_str=training_order.PATTERN, mergeable_ranks=training_order.load_ranks(ranks), special_tokens={})
     found = []
     for row, file in zip(kept, files):
         data = open(file["path"], "rb").read()
