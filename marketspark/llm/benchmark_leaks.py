@@ -8,10 +8,14 @@ every item is out of the question, so likely places are found first:
    at which a copy with all permitted edits, strewn at random, keeps a run of that length with a chance
    of at least ``RECALL``; the chance is computed, not guessed.  Every such run of the item is hashed
    and looked up at every character of the documents.  Copies with fewer edits are found more surely, and
-   exact ones always.
-2. Around a hit, the item's runs of ``GRAM`` characters that occur there are counted.  A place with
-   fewer than nearly all edited copies keep (two standard deviations below the mean) is dropped, so that
-   at least nine in ten copies at the limit pass both steps.
+   exact ones always.  Edits that are spread evenly break more runs.  But with one edit in five characters at
+   most, four whole characters lie on either side of every edit, so such pairs of runs are looked up too, with
+   the character between them left out in the item, in the document, or in both.  An evenly edited copy has a
+   pair for every edit; ``PAIRS`` of them, shifted by nearly the same distance, are enough.
+2. Around a hit, the item's short runs of characters that occur there are counted.  Where a single run was
+   found, they have ``GRAM`` characters, and a place with fewer than nearly all randomly edited copies keep (two
+   standard deviations below the mean) is dropped.  Where pairs were found, they have ``SIDE`` characters, of
+   which an edit changes as many at most, and a place with fewer than the permitted edits leave is dropped.
 3. The exact edit distance of the item to the best-fitting stretch around the place decides.
 
 Items of any length and script are searched.  One of fewer than ``PHRASE`` words has to stand as words of
@@ -27,7 +31,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache, reduce
 
 import numpy as np
@@ -39,6 +43,11 @@ MAX_EDITS = 0.2
 RECALL = 0.95
 SEEDS = [1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20]
 GRAM = 5
+#: Characters on either side of an edit.
+SIDE = 4
+#: The share of an item's permitted edits for which a pair of runs has to be found, and how far their shifts may differ.
+PAIRS = 0.5
+SHIFT = 16
 PHRASE = 5
 #: Thai to Burmese, Khmer, Japanese and Chinese characters.
 UNSPACED = re.compile("[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]")
@@ -100,6 +109,12 @@ def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def pair_hashes(one: np.ndarray) -> list[np.ndarray]:
+    """From the hashes of ``SIDE`` characters, those of as many and the next as many, at once or one character later."""
+    pairs = [one[:max(0, len(one) - at)] * np.uint64(0x9E3779B97F4A7C15) + one[at:] for at in (SIDE, SIDE + 1)]
+    return [x ^ (x >> np.uint64(29)) for x in pairs]
+
+
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Whether each Unicode character is a letter or digit."""
@@ -170,12 +185,12 @@ class _Item:
         self.item_id, self.length, self.text = item_id, len(words), before + words + after
         self.edits = int(MAX_EDITS * len(words) + 1e-9)
         self.step = max(8, len(self.text) // 4)
-        self.least = least_grams(len(self.text), self.edits)
+        self.least = least_grams(len(self.text), self.edits), len(self.text) - SIDE + 1 - SIDE * self.edits
 
     @cached_property
-    def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """Short hashes of its ``GRAM``-character runs, and how often each occurs."""
-        return np.unique(run_hashes(_codes(self.text), GRAM) >> np.uint64(48), return_counts=True)
+    def grams(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Short hashes of its runs of ``GRAM`` and of ``SIDE`` characters, and how often each occurs."""
+        return [np.unique(run_hashes(_codes(self.text), n) >> np.uint64(48), return_counts=True) for n in (GRAM, SIDE)]
 
 
 class _Index:
@@ -186,47 +201,68 @@ class _Index:
         texts = [_string(part[1:]).strip(" ") for part in np.split(codes, starts[1:])] if items else []
         self.items = [_Item(item_id, text) for (item_id, _), text in zip(items, texts) if text]
         self.steps = np.array([item.step for item in self.items], dtype=np.int64)
+        self.pairs = np.array([max(2, PAIRS * item.edits) for item in self.items])
         self.column = np.zeros(1 << 16, dtype=np.int32)  # of each short run, while an item is counted
         by_seed: dict[int, list[int]] = {}
         for number, item in enumerate(self.items):
             by_seed.setdefault(seed_length(len(item.text), item.edits), []).append(number)
-        self.classes = []
-        for seed, numbers in by_seed.items():
-            keys = [run_hashes(_codes(self.items[n].text), seed) for n in numbers]
-            counts = [len(k) for k in keys]
-            flat = np.concatenate(keys)
-            order = np.argsort(flat, kind="stable")
-            flat = flat[order]
-            maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
-            maybe[flat >> np.uint64(64 - FILTER_BITS)] = True
-            owners = np.repeat(np.array(numbers, np.int32), counts)[order]
-            offsets = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])[order]
-            self.classes.append((seed, flat, owners, offsets, maybe))
-
-    def places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items that may stand in the text, and which of their steps through it they would begin in."""
-        found = [np.zeros((2, 0), np.int64)]
-        for seed, keys, owners, offsets, maybe in self.classes:
-            asked = run_hashes(codes, seed)
-            at = np.flatnonzero(maybe[asked >> np.uint64(64 - FILTER_BITS)])
-            low, high = np.searchsorted(keys, asked[at]), np.searchsorted(keys, asked[at], "right")
-            at, low, counts = at[high > low], low[high > low], (high - low)[high > low]
-            ends = np.cumsum(counts)
-            for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(ends // 1_000_000)) + 1):
-                times = counts[group]
-                hit = np.repeat(low[group] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-                number = owners[hit].astype(np.int64)
-                step = (np.repeat(at[group], times) - offsets[hit]) // self.steps[number]
-                pairs = np.unique(number << 32 | step + (1 << 31))
-                found.append(np.stack([pairs >> 32, (pairs & 0xFFFFFFFF) - (1 << 31)]))
-        numbers, steps = np.unique(np.concatenate(found, axis=1), axis=1)
-        return numbers, steps
-
-    def likely(self, item: _Item, begins: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        # What is hashed at each place of the documents, and the places of the items with the same hash.
+        self.runs = [(seed, *self._sorted(numbers, lambda codes, seed=seed: [run_hashes(codes, seed)]))
+                     for seed, numbers in by_seed.items()]
+        self.run_pairs = self._sorted(range(len(self.items)), lambda codes: pair_hashes(run_hashes(codes, SIDE))) if self.items else None
+
+    def _sorted(self, numbers: Iterable[int], hashing: Callable[[np.ndarray], list[np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """The items' hashes in order, where each begins among the items and places that have it, and which there may be."""
+        hashed = [(n, keys) for n in numbers for keys in hashing(_codes(self.items[n].text))]
+        flat = np.concatenate([keys for _, keys in hashed])
+        order = np.argsort(flat, kind="stable")
+        keys, begins = np.unique(flat[order], return_index=True)
+        maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
+        maybe[keys >> np.uint64(64 - FILTER_BITS)] = True
+        owners = np.repeat(np.array([n for n, _ in hashed]), [len(k) for _, k in hashed])[order]
+        offsets = np.concatenate([np.arange(len(k)) for _, k in hashed])[order]
+        return keys, np.append(begins, len(flat)), owners, offsets, maybe
+
+    def places(self, codes: np.ndarray, sides: np.ndarray) -> list[np.ndarray]:
+        """Items that may stand in the text and which of their steps through it they would begin in.
+
+        Both are in one number.  The first array has those found by single runs, the second by pairs of runs.
+        """
+        none = np.zeros(0, np.int64)
+        if not self.items:
+            return [none, none]
+        runs = [cells for seed, *keys in self.runs for cells, _ in self._hits(run_hashes(codes, seed), self.steps, *keys)]
+        close = np.full(len(self.steps), SHIFT)
+        found = [x for asked in pair_hashes(sides) for x in self._hits(asked, close, *self.run_pairs)]
+        cells, hits = map(np.concatenate, zip((none, none), *found))
+        cells, of = np.unique(cells, return_inverse=True)
+        hits = np.bincount(of, hits, len(cells))
+        hits[:-1] += np.where(np.diff(cells) == 1, hits[1:], 0)  # shifts may lie on either side of a border
+        number, shift = np.divmod(cells[hits >= self.pairs[cells >> 32]], 1 << 32)
+        ends = [number << 32 | ((shift - (1 << 31)) * SHIFT + far) // self.steps[number] + (1 << 31) for far in (0, 2 * SHIFT - 1)]
+        pairs = np.unique(np.concatenate(ends))
+        return [np.setdiff1d(np.concatenate([none, *runs]), pairs), pairs]
+
+    def _hits(self, asked: np.ndarray, widths: np.ndarray, keys: np.ndarray, begins: np.ndarray, owners: np.ndarray,
+              offsets: np.ndarray, maybe: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items and their shifts, in steps of the item's width, where hashes of the text are found, and how many are."""
+        at = np.flatnonzero(maybe[asked >> np.uint64(64 - FILTER_BITS)])
+        key = np.minimum(np.searchsorted(keys, asked[at]), len(keys) - 1)
+        same = keys[key] == asked[at]
+        at, low, counts = at[same], begins[key[same]], np.diff(begins)[key[same]]
+        ends = np.cumsum(counts)
+        for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(ends // 1_000_000)) + 1):
+            times = counts[group]
+            hit = np.repeat(low[group] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+            number = owners[hit]
+            shift = (np.repeat(at[group], times) - offsets[hit]) // widths[number]
+            yield np.unique(number << 32 | shift + (1 << 31), return_counts=True)
+
+    def likely(self, item: _Item, begins: np.ndarray, grams: np.ndarray, way: int) -> np.ndarray:
         """Those of the places around which enough of the item's short runs occur."""
-        if not item.least:
+        if item.least[way] <= 0:
             return begins
-        own, times = item.grams
+        own, times = item.grams[way]
         self.column[own] = np.arange(1, len(own) + 1)
         around = np.arange(item.step + len(item.text) + 2 * item.edits)
         out = []
@@ -234,7 +270,7 @@ class _Index:
             held = np.zeros((len(part), len(own) + 1), dtype=bool)
             near = np.clip(part[:, None] + around, 0, len(grams) - 1)
             held[np.arange(len(part))[:, None], self.column[grams[near]]] = True
-            out.append(part[held[:, 1:] @ times >= item.least])
+            out.append(part[held[:, 1:] @ times >= item.least[way]])
         self.column[own] = 0
         return np.concatenate(out)
 
@@ -242,14 +278,18 @@ class _Index:
         """For each lower-case text the items within the permitted edits, each once, where it has the fewest."""
         codes, origin, starts = normal_codes(texts)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        numbers, steps = self.places(codes)
-        grams = run_hashes(codes, GRAM) >> np.uint64(48)
+        sides = run_hashes(codes, SIDE)
+        grams = [x >> np.uint64(48) for x in (run_hashes(codes, GRAM), sides)]
         limits = np.append(starts, len(codes))
-        firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-        for number, own in zip(numbers[firsts].tolist(), np.split(steps, firsts[1:])):
+        found = []
+        for way, cells in enumerate(self.places(codes, sides)):
+            firsts = np.flatnonzero(np.diff(cells >> 32, prepend=-1))
+            found += [(number, way, (own & 0xFFFFFFFF) - (1 << 31))
+                      for number, own in zip((cells[firsts] >> 32).tolist(), np.split(cells, firsts[1:]))]
+        for number, way, own in found:
             item = self.items[number]
             size = item.step + len(item.text) + 2 * item.edits
-            for begin in self.likely(item, own * item.step - item.edits, grams).tolist():
+            for begin in self.likely(item, own * item.step - item.edits, grams[way], way).tolist():
                 # A place at a border may concern the text on either side of it.
                 first = max(0, int(np.searchsorted(starts, begin, "right")) - 1)
                 for doc in range(first, int(np.searchsorted(starts, begin + size))):
