@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.timestamps import parse_vendor_time
-from marketspark.operators import clean, coverage, quality, reads, resample
+from marketspark.operators import clean, coverage, quality, reads, repair, resample
 from marketspark.plans import jobs
 from marketspark.plans.store import Store, materialize
 from marketspark.sources.tables import read_table
@@ -163,3 +163,25 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
     store = Store.scratch(spark, root)
     daily = resample.resample_daily(store.read("price_volume"))
     return jobs.append_rows(store, "price_volume", daily)
+
+
+def refresh_old_store(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the factors of an older store as it lies, without its interval column; its factor values afterwards."""
+    names = {"price_volume": "old_price_volume", "factor_values": "old_factor_values"}
+    return jobs.refresh_unambiguous_factors(Store.scratch(spark, root, names))
+
+
+def migrate_old_store(spark: SparkSession, root: str) -> DataFrame:
+    """Move an older store's bars and factor values into a seeded store under their real interval; every bar's outcome."""
+    return jobs.migrate_old_store(Store.scratch(spark, root), read_table(spark, root, "old_price_volume"),
+                                  read_table(spark, root, "old_factor_values"))
+
+
+def repair_stored_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The bar table of a seeded store after its unusable rows are mended from landed bars, or dropped."""
+    return jobs.repair_stored_bars(Store.scratch(spark, root), read_table(spark, root, "bar_landing"))
+
+
+def merge_vendor_bars(spark: SparkSession, root: str) -> DataFrame:
+    """All vendors' landed bars merged into one series on the exchange's clock."""
+    return repair.merge_vendor_bars(read_table(spark, root, "bar_landing"))

@@ -23,6 +23,7 @@ from marketspark.operators.clean import clip_bars, dedupe_bars, normalize_bars,
 from marketspark.operators.coverage import missing_ranges, resolve_requests
 from marketspark.operators.factors import factors_and_state, factors_long
 from marketspark.operators.news import ARRIVAL, RESPONSE_THEN_TIME, new_stories
+from marketspark.operators.repair import legacy_copies, migrated_bars, migrated_factors, repaired_bars, with_conflicts
 from marketspark.operators.research import factor_sharpe
 from marketspark.operators.resample import derive_bars
 from marketspark.operators.story_batches import review_story_batches
@@ -128,20 +129,24 @@ def _months_from(states: DataFrame) -> Column:
     return needed
 
 
-def refresh_factors(store: Store, series: DataFrame | None = None, changes: DataFrame | None = None) -> DataFrame:
+def refresh_factors(store: Store, series: DataFrame | None = None, changes: DataFrame | None = None,
+                    bars: DataFrame | None = None) -> DataFrame:
     """Compute the built-in factors of ``series`` (default: all) and replace their stored rows.
 
     With ``changes``, bars that were just added or revised, only the days from each
     series' first change on are computed, going on from the state that earlier refreshes left in
     ``factor_state``.  A series without one is computed from its first bar.
 
+    ``bars`` stands in for the stored bars, if some of them must not count.
+
     Custom factors and other series stay, and so do series without usable bars.
     The folders (interval and month) that the new rows fall in are written
     anew; the first refresh of a store with built-in rows from elsewhere writes the whole table.
     Returns the new built-in rows as written.
     """
     states = _states_before(store, changes) if changes is not None else None
-    bars = store.read("price_volume", _months_from(states) if states is not None else None)
+    if bars is None:
+        bars = store.read("price_volume", _months_from(states) if states is not None else None)
     if states is not None:
         bars = bars.join(states.select(*SERIES_KEY, "since"), SERIES_KEY).where("since is null or ts >= since").drop("since")
         states = states.where("n_bars is not null")
@@ -172,6 +177,43 @@ def refresh_factors(store: Store, series: DataFrame | None = None, changes: Data
     return written.join(begins, SERIES_KEY).where(F.to_date("ts") >= F.col("begin")).select(*fresh.columns)
 
 
+def refresh_unambiguous_factors(store: Store) -> DataFrame:
+    """Refresh all built-in factors without the bars that contradict another of their key; returns the factor table.
+
+    Those bars are listed in ``skipped_bars``.
+    """
+    found = materialize(with_conflicts(store.read("price_volume")))
+    store.replace("skipped_bars", found.where("n > 1"))
+    refresh_factors(store, bars=found.where("n = 1"))
+    return store.read("factor_values")
+
+
+def migrate_old_store(store: Store, old_bars: DataFrame, old_values: DataFrame) -> DataFrame:
+    """Move an older store's bars and factor values into the tables, under their real interval; returns every bar's outcome.
+
+    The outcomes, conflicts among them, are kept in ``migrated_bars``.
+    """
+    outcomes = store.replace("migrated_bars", migrated_bars(old_bars, store.read("price_volume")))
+    values = materialize(migrated_factors(old_values, old_bars, store.read("factor_values")))
+    store.append("price_volume", outcomes.where("outcome = 'appended'"))
+    store.append("factor_values", values)
+    return outcomes
+
+
+def repair_stored_bars(store: Store, landing: DataFrame) -> DataFrame:
+    """Make the bar table one usable bar per key; returns it with each bar's source.
+
+    Keys without a usable bar and legacy copies of daily bars are dropped and listed in ``skipped_bars``.
+    """
+    found = materialize(repaired_bars(store.read("price_volume"), dedupe_bars(normalize_bars(landing))))
+    usable = found.where("source is not null")
+    copies = legacy_copies(usable)
+    store.replace("skipped_bars", found.where("source is null").select(*BAR_KEY).unionByName(copies).withColumn("n", F.lit(0)))
+    repaired = materialize(usable.join(copies, BAR_KEY, "left_anti"))
+    store.replace("price_volume", repaired)
+    return repaired
+
+
 def register_builtin_factors(store: Store, now: datetime | None = None) -> DataFrame:
     """Add the built-in names the catalogue lacks; returns the whole catalogue."""
     now = now or datetime.now()

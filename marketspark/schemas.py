@@ -190,6 +190,8 @@ FACTOR_STATE = T.StructType([
     *[T.StructField(c, T.DoubleType()) for c in ("ema_fast", "ema_slow", "ema_sig", "obv_local")],
 ])
 SIDE_TABLES = {
+    "skipped_bars": T.StructType([*[f for f in PRICE_VOLUME if f.name in BAR_KEY], T.StructField("n", T.LongType())]),
+    "migrated_bars": T.StructType([*PRICE_VOLUME.fields[:3], T.StructField("outcome", T.StringType()), *PRICE_VOLUME.fields[3:]]),
     "factor_state": FACTOR_STATE,
     "empty_payloads": EMPTY_PAYLOADS,
     "decoded_bars": RAW_BARS,
