@@ -28,13 +28,13 @@ QUERIES = {
 }
 
 
-def plan(df) -> str:
+def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_plan_shape(spark, sf0001, name):
-    plan = plan(QUERIES[name](spark, sf0001))
+    plan = plan_text(QUERIES[name](spark, sf0001))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
                    "FlatMapGroupsInPandas", "MapInPandas"):
         assert banned not in plan, f"{name} plans {banned}"
@@ -47,7 +47,7 @@ def test_price_payload_filter_reaches_the_scan(spark, sf0001):
     from marketspark.sources.payloads import decode_payload_bars
     from marketspark.sources.tables import read_table
 
-    plan = plan(decode_payload_bars(read_table(spark, sf0001, "payloads")))
+    plan = plan_text(decode_payload_bars(read_table(spark, sf0001, "payloads")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(kind,price\)", plan)
 
 
@@ -57,7 +57,7 @@ def test_price_payload_filter_reaches_the_scan(spark, sf0001):
     (factors.orphan_factor_values, {"ticker", "bar_interval", "factor_name"}),
 ])
 def test_scans_read_only_needed_columns(spark, sf0001, query, columns):
-    plan = plan(query(spark, sf0001))
+    plan = plan_text(query(spark, sf0001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas
     for schema in schemas:

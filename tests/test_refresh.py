@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketspark.plans import jobs
 from marketspark.plans.store import Store
 from marketspark.schemas import PRICE_VOLUME
-from tests.test_plans import plan
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,7 @@ def test_a_one_day_load_reads_one_month(spark, tmp_path, history):
     day = history.where("to_date(ts) = '2026-03-03' and bar_interval = '1min'")
     read = store.read("price_volume", store.near("price_volume", day))
     assert read.count() == 410
-    filters = re.search(r"PartitionFilters: (.*)", plan(read)).group(1)
+    filters = re.search(r"PartitionFilters: (.*)", plan_text(read)).group(1)
     assert "month" in filters and "of_interval" in filters
     assert jobs.unseen_bars(store, day.unionByName(day.withColumn("ticker", F.lit("aaa")))).count() == 390
 
