@@ -220,10 +220,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     negative ``class_id`` of its own; classes of different texts under one id may share theirs.
     """
     text = F.col("text")
+    # Two hashes of the text as it is, by which a representative's text is found again.
+    hashes = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit("second"), "text").alias("h2")]
     signed = materialize(documents.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.md5(normal_text(text)).alias("digest"), signature(word_hashes(text)).alias("signature")))
+        F.monotonically_increasing_id().alias("row"), "doc_id", *hashes,
+        F.md5(normal_text(text)).alias("digest"), signature(word_hashes(text)).alias("signature")))
     reps = materialize(signed.where("signature is not null").groupBy("digest").agg(
-        F.min("row").alias("rep"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
+        F.min("row").alias("rep"), F.min("doc_id").alias("first_id"),
+        F.min_by(F.struct("h1", "h2"), "row").alias("h"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
 
     width = 2 * ROWS
     keys = reps.select("rep", F.explode(F.array(*[
@@ -236,10 +240,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     parts = connected_components(candidates)
     sized = parts.join(parts.groupBy("component").agg(F.count("*").alias("size")), "component").join(
-        reps.select(F.col("rep").alias("node"), "digest", "copies"), "node")
-    texts = documents.select(F.md5(normal_text(text)).alias("digest"), "text").join(
-        sized.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
-    tasks = texts.join(sized, "digest").select(
+        reps.select(F.col("rep").alias("node"), "h.h1", "h.h2", "copies"), "node")
+    texts = documents.select(*hashes, "text").join(sized.select("h1", "h2"), ["h1", "h2"], "left_semi").groupBy(
+        "h1", "h2").agg(F.first("text").alias("text"))
+    tasks = texts.join(sized, ["h1", "h2"]).select(
         F.col("component").alias("part"), F.col("node").alias("rep"), "copies", word_hashes(text).alias("words"),
         F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / EXACT_BLOCK)).alias("own"),
         F.explode(_blocks(F.col("size"), EXACT_BLOCK, F.col("node"))).alias("b"))
