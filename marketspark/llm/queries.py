@@ -16,7 +16,7 @@ from marketspark.llm import (
     benchmark_leaks, domain_mixing, fill_in_middle, license_lookup, ngram_join, norm_topk, secret_scan,
     sequence_packing, token_counts, toxicity, training_order, url_filter, vector_codes,
 )
-from marketspark.plans.store import materialize
+from marketspark.plans.store import materialize, shared_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,9 +32,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def write_shards(documents: DataFrame) -> DataFrame:
+    """Write ``documents`` in training order to ``training-shards`` in the shared folder, where a stopped run goes on."""
+    spark = documents.sparkSession
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return training_order.write_training_shards(
+        documents, vocabulary("byte_bpe_50k.tiktoken"), f"{shared.rstrip('/')}/training-shards")
+
+
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token records in training order, packed into shards."""
-    return training_order.training_shards(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    """All documents as token records in training order, written as shard files."""
+    return write_shards(table(spark, folder, "documents"))
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ tokens, no truncation, and a special token's own string inside a text
 counts as that token, which is the library's default.
 
 Only lengths come back from Python.  Texts are encoded in groups of equal
-size in characters, so one batch of long texts costs no more memory than
+size in bytes, so one batch of long texts costs no more memory than
 one of short texts, and long texts are cut where a cut can't change their
 tokens (see ``pieces``).
 
@@ -18,12 +18,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.llm.pieces import PieceEncoder
+from marketspark.llm.pieces import PieceEncoder, cut_long, safe_cuts
 
 #: Documents with more tokens than this are marked.
 TOKEN_LIMIT = 512
@@ -38,7 +39,14 @@ def _length_encoder(vocabulary: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(vocabulary)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return PieceEncoder(lambda texts: map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    cuts = safe_cuts(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+    def lengths(texts: list[str]) -> list[int]:
+        parts = [cut_long(text, cuts) for text in texts]
+        counts = map(len, tokenizer.encode_batch_fast(list(chain.from_iterable(parts)), add_special_tokens=False))
+        return [sum(islice(counts, len(of_text))) for of_text in parts]
+
+    return PieceEncoder(lengths)
 
 
 def token_count(text: Column, vocabulary: str) -> Column:

@@ -14,10 +14,14 @@ stop and go on at any record.  So the order is worked out once, ahead of time:
 3. Slots are dealt out by range, sorted, and packed: shard ``k`` holds slots
    ``k * SHARD_RECORDS ..`` in order.  Slot ``s`` starts at byte
    ``(s % SHARD_RECORDS) * record_bytes`` of its shard.
+4. The task that packs a shard writes it as a file.  Its name holds the shard's number
+   and checksum, and it appears under that name only when it is complete.  A file
+   that is there is kept, so a stopped run or a lost task can simply be repeated.
 
 The same records, key and order of input files give the same slots.  Null and
-empty texts have no records; a repeated row has records of its own.  Special
-tokens' strings inside texts are ordinary text, so no document can end itself.
+empty texts have no records; a repeated row has records of its own, and a document
+without an id is listed with a null.  Special tokens' strings inside texts are
+ordinary text, so no document can end itself.
 """
 
 from __future__ import annotations
@@ -43,8 +47,9 @@ SHARD_RECORDS = 8_192
 ROUNDS = 6
 KEY = 20_240_501
 
-SHARD = ("shard bigint, first_slot bigint, records int, record_bytes int, crc32 bigint, "
-         "doc_ids array<bigint>, data binary")
+SHARD = "shard bigint, path string, first_slot bigint, records int, record_bytes int, crc32 bigint, doc_ids array<bigint>"
+#: Ids pass through pandas as text, which would round large numbers beside a null.
+SHARD_IN_PANDAS = SHARD.replace("array<bigint>", "array<string>")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -87,8 +92,9 @@ def records(documents: DataFrame, ranks_file: str, length: int = LENGTH) -> Data
                     rows, held = [], 0
         yield _record_frame(rows)
 
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, "block int, place bigint, doc_id bigint, part int, n_tokens int, tokens binary")
+    return documents.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        cut, "block int, place bigint, doc_id string, part int, n_tokens int, tokens binary").withColumn(
+        "doc_id", F.col("doc_id").cast("bigint"))
 
 
 def _record_frame(rows: list[tuple]) -> pd.DataFrame:
@@ -128,9 +134,12 @@ def slot(number: Column, n: int, key: int = KEY) -> Column:
     return permuted.asNondeterministic()(number)  # evaluated once, not once per use
 
 
-def training_shards(documents: DataFrame, ranks_file: str, length: int = LENGTH,
-                    shard_records: int = SHARD_RECORDS, key: int = KEY) -> DataFrame:
-    """One row per shard: its slots, checksum, the documents of its records in order, and the packed records."""
+def write_training_shards(documents: DataFrame, ranks_file: str, folder: str, length: int = LENGTH,
+                          shard_records: int = SHARD_RECORDS, key: int = KEY) -> DataFrame:
+    """Write all shards into ``folder``; one row per shard: its file, slots, checksum and the documents of its records in order.
+
+    ``folder`` is a path or address that every executor can open.
+    """
     spark = documents.sparkSession
     cut = materialize(records(documents, ranks_file, length))
     counts = cut.groupBy("block").count().orderBy("block").collect()  # one row per task that wrote records
@@ -142,7 +151,7 @@ def training_shards(documents: DataFrame, ranks_file: str, length: int = LENGTH,
         return spark.createDataFrame([], SHARD)
     offsets = F.broadcast(spark.createDataFrame(starts, "block int, start bigint"))
     ordered = cut.join(offsets, "block").select(
-        slot(F.col("start") + F.col("place"), n, key).alias("slot"), "doc_id", "tokens")
+        slot(F.col("start") + F.col("place"), n, key).alias("slot"), F.col("doc_id").cast("string"), "tokens")
 
     shards = -(-n // shard_records)
     tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // 16))
@@ -154,46 +163,36 @@ def training_shards(documents: DataFrame, ranks_file: str, length: int = LENGTH,
         for batch in batches:
             for at, doc_id, tokens in zip(batch["slot"], batch["doc_id"], batch["tokens"]):
                 if slots and at // shard_records != slots[0] // shard_records:
-                    yield _shard_frame(slots, docs, data, shard_records)
+                    yield _write_shard(folder, slots, docs, data, shard_records)
                     slots, docs, data = [], [], []
                 slots.append(at)
                 docs.append(doc_id)
                 data.append(tokens)
         if slots:
-            yield _shard_frame(slots, docs, data, shard_records)
+            yield _write_shard(folder, slots, docs, data, shard_records)
 
-    return dealt.mapInPandas(pack, SHARD)
+    # Written at once, so the files are there when this returns and reading the rows doesn't pack them again.
+    return materialize(dealt.mapInPandas(pack, SHARD_IN_PANDAS).withColumn("doc_ids", F.col("doc_ids").cast("array<bigint>")))
 
 
-def _shard_frame(slots: list[int], docs: list[int], data: list[bytes], shard_records: int) -> pd.DataFrame:
+def _write_shard(folder: str, slots: list[int], docs: list[str | None], data: list[bytes], shard_records: int) -> pd.DataFrame:
     packed = b"".join(data)
-    return pd.DataFrame({"shard": [slots[0] // shard_records], "first_slot": [slots[0]], "records": [len(slots)],
-                         "record_bytes": [len(data[0])], "crc32": [zlib.crc32(packed)], "doc_ids": [docs],
-                         "data": [packed]})
+    shard, checksum = slots[0] // shard_records, zlib.crc32(packed)
+    path = _write_once(folder, f"shard-{shard:08d}-{checksum:08x}.bin", packed)
+    return pd.DataFrame({"shard": [shard], "path": [path], "first_slot": [slots[0]], "records": [len(slots)],
+                         "record_bytes": [len(data[0])], "crc32": [checksum], "doc_ids": [docs]})
 
 
-def write_shard_files(shards: DataFrame, folder: str) -> DataFrame:
-    """Write each shard's records as ``folder/shard-<number>.bin``; returns ``shard, path, bytes, crc32``.
+def _write_once(folder: str, name: str, data: bytes) -> str:
+    """Write the file unless it is there in full; returns its path."""
+    from pyarrow import fs
 
-    ``folder`` is a path or address that every executor can open.  A file appears under its name only
-    when it is complete, and one that is there in full is kept, so a stopped run can be repeated.
-    """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
-            fs.LocalFileSystem(), folder)
+    store, root = fs.FileSystem.from_uri(folder)
+    path = f"{root.rstrip('/')}/{name}"
+    if store.get_file_info(path).size != len(data):
         store.create_dir(root, recursive=True)
-        for batch in batches:
-            paths = [f"{root}/shard-{number:08d}.bin" for number in batch["shard"]]
-            for path, data in zip(paths, batch["data"]):
-                if store.get_file_info(path).size != len(data):
-                    part = f"{path}.{TaskContext.get().taskAttemptId()}.part"
-                    with store.open_output_stream(part) as out:
-                        out.write(data)
-                    store.move(part, path)
-            yield pd.DataFrame({"shard": batch["shard"], "path": paths, "bytes": batch["data"].map(len),
-                                "crc32": batch["crc32"]})
-
-    return shards.select("shard", "data", "crc32").mapInPandas(
-        write, "shard bigint, path string, bytes bigint, crc32 bigint")
+        part = f"{path}.{TaskContext.get().taskAttemptId()}.part"
+        with store.open_output_stream(part) as out:
+            out.write(data)
+        store.move(part, path)
+    return path

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -75,19 +76,22 @@ def test_shards_hold_every_token_once(spark, tmp_path):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rng = random.Random(7)
     rows = [(i, " ".join(rng.choices(["alpha", "beta", "gamma<|endoftext|>"], k=rng.randrange(0, 60))), i) for i in range(60)]
-    rows += [(70, None, 0), (71, "", 0), (5, rows[5][1], 5)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, slot int").repartition(3)
-    shards = training_order.training_shards(docs, ranks, length=16, shard_records=10).orderBy("shard")
-    files = training_order.write_shard_files(shards, str(tmp_path)).orderBy("shard").collect()
-    assert training_order.write_shard_files(shards, str(tmp_path)).count() == len(files)  # a second run keeps them
-    kept = shards.collect()
+    rows += [(70, None, 0), (71, "", 0), (5, rows[5][1], 5), (None, "no id", 0), (2**60 + 1, "a large id", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, slot int").coalesce(1)
+    kept = training_order.write_training_shards(docs, ranks, str(tmp_path), length=16, shard_records=10).orderBy("shard").collect()
+    written = {f: f.stat().st_mtime_ns for f in tmp_path.iterdir()}
+    lost = os.path.join(tmp_path, sorted(f.name for f in written)[1])
+    open(lost, "wb").close()  # as if the run had stopped there
+    again = training_order.write_training_shards(docs, ranks, f"file://{tmp_path}", length=16, shard_records=10)
+    assert again.orderBy("shard").collect() == kept
+    assert {str(f) for f, at in written.items() if f.stat().st_mtime_ns != at} == {lost}  # the others are kept
     assert [r["first_slot"] for r in kept] == [10 * i for i in range(len(kept))]
     assert all(r["records"] == 10 for r in kept[:-1])
     encoding = tiktoken.Encoding("t", pat_str=training_order.PATTERN, mergeable_ranks=training_order.load_ranks(ranks), special_tokens={})
     found = []
-    for row, file in zip(kept, files):
-        data = open(file["path"], "rb").read()
-        assert data == bytes(row["data"]) and len(data) == row["records"] * 32
+    for row in kept:
+        data = open(row["path"], "rb").read()
+        assert zlib.crc32(data) == row["crc32"] and len(data) == row["records"] * 32
         found += [(doc, data[32 * i:32 * i + 32]) for i, doc in enumerate(row["doc_ids"])]
     want = []
     for doc, text, _ in rows:
@@ -95,8 +99,8 @@ def test_shards_hold_every_token_once(spark, tmp_path):
         for i in range(0, len(tokens), 16):
             part = tokens[i:i + 16]
             want.append((doc, np.array(part + [50256] * (16 - len(part)), "<u2").tobytes()))
-    assert sorted(found) == sorted(want)
-    assert training_order.training_shards(docs.limit(0), ranks).count() == 0
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+    assert training_order.write_training_shards(docs.limit(0), ranks, str(tmp_path)).count() == 0
 
 
 def test_components(spark):
