@@ -2,7 +2,7 @@
 
 ``STAGES`` lists each stage's name and function.  A function takes the session, the documents that
 the stage before it kept, and the folder of the other tables; it returns documents with the same columns,
-except for the last one, which returns the shards.  ``run`` applies them in turn and writes each result to
+except for the last one, which writes the shards and lists them.  ``run`` applies them in turn and writes each result to
 the shared work folder, so a stage starts from files and never repeats the work before it.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.llm import benchmark_leaks, domain_mixing, ngram_join, toxicity, training_order
-from marketspark.llm.queries import quality_labels, table, vocabulary
+from marketspark.llm import benchmark_leaks, domain_mixing, ngram_join, toxicity
+from marketspark.llm.queries import quality_labels, table, write_shards
 from marketspark.plans.store import materialize
 
 
@@ -36,8 +36,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shards of token records in training order."""
-    return training_order.training_shards(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    """Shard files of token records in training order, one row each."""
+    return write_shards(docs)
 
 
 STAGES = [
