@@ -21,6 +21,11 @@ TRAILING_SPACE = WHITE_SPACE + "+$"
 NUMERIC_ZERO = r"^-?0+(\.0+)?([eE][+-]?\d+)?$"
 
 
+def trimmed(text: Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(text, f"^{WHITE_SPACE}+|{TRAILING_SPACE}", "")
+
+
 def nonzero(number: Column) -> Column:
     """A vendor's numeric id as text; NULL for 0, which stands for no id."""
     text = number.cast("string")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.text import trimmed
 from marketspark.schemas import NEWS_MASTER
 
 STORY_COLUMNS = [f.name for f in NEWS_MASTER.fields]
@@ -94,3 +95,14 @@ def ticker_news_coverage(price_volume: DataFrame, news_master: DataFrame, news_i
         F.count_distinct("news_id").alias("n_stories"))
     return bars.join(stories, ["ticker", "day"], "full").select(
         "ticker", "day", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_bars", "n_stories")])
+
+
+def new_impacts(news_impact: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` impacts (``seq, pos, news_id, ticker, impact``) of stories and tickers not stored yet, one row per pair.
+
+    The latest arrival that has an impact counts.  A stored pair stays as it is, even without an impact.
+    """
+    stored = news_impact.select("news_id", F.upper(trimmed(F.col("ticker"))).alias("ticker"))
+    arrival = F.when(F.col("impact").isNotNull(), F.struct("seq", "pos"))
+    return found.groupBy("news_id", "ticker").agg(F.max_by("impact", arrival).alias("impact")).join(
+        stored, ["news_id", "ticker"], "left_anti").select("news_id", "ticker", "impact")

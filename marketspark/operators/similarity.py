@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import WHITE_SPACE
+from marketspark.operators.graph import connected_components
 from marketspark.operators.news import story_body
 from marketspark.plans.store import materialize
 
@@ -87,12 +88,16 @@ def bucket_pairs(band_keys: DataFrame, block: int = BUCKET_BLOCK) -> DataFrame:
     return left.join(right, ["band", "key", "i", "j"]).where("rep_a < rep_b").select("rep_a", "rep_b").distinct()
 
 
-def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
-                         bands: int = BANDS, rows: int = ROWS, block: int = BUCKET_BLOCK) -> DataFrame:
-    """``news_id_a < news_id_b`` pairs with Jaccard at least ``threshold`` and that Jaccard."""
+def similar_texts(stories: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS,
+                  block: int = BUCKET_BLOCK) -> tuple[DataFrame, DataFrame]:
+    """Pairs of different texts with Jaccard at least ``threshold``, and who has them.
+
+    The first frame is ``rep_a, rep_b, jaccard``, the second ``rep, news_id``: a text is named by the smallest id
+    of the stories that have its shingles.
+    """
     # The shingle sets and their representatives each feed several branches,
     # so both are written once to the shared work folder.
-    sets = materialize(shingle_sets(news_master).withColumn(
+    sets = materialize(shingle_sets(stories).withColumn(
         "set_key", F.xxhash64(F.array_join("shingles", "\u0001"))))
     # Identical sets: one representative (the smallest id) per set, found by a
     # partial aggregate; every story then joins its representative.
@@ -110,8 +115,13 @@ def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
                  F.xxhash64(*[F.col(f"m{j * rows + r}") for r in range(rows)]).alias("key"))
         for j in range(bands)])).alias("b")).select("rep", "b.band", "b.key")
     candidates = bucket_pairs(materialize(band_keys), block)
-    similar = _exact(reps, reps, candidates).where(F.col("jaccard") >= threshold)
+    return _exact(reps, reps, candidates).where(F.col("jaccard") >= threshold), members
+
 
+def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
+                         bands: int = BANDS, rows: int = ROWS, block: int = BUCKET_BLOCK) -> DataFrame:
+    """``news_id_a < news_id_b`` pairs with Jaccard at least ``threshold`` and that Jaccard."""
+    similar, members = similar_texts(news_master, threshold, bands, rows, block)
     across = (similar.join(members.select(F.col("rep").alias("rep_a"), F.col("news_id").alias("x")), "rep_a")
               .join(members.select(F.col("rep").alias("rep_b"), F.col("news_id").alias("y")), "rep_b")
               .select(F.least("x", "y").alias("news_id_a"), F.greatest("x", "y").alias("news_id_b"), "jaccard"))
@@ -120,3 +130,20 @@ def near_duplicate_pairs(news_master: DataFrame, threshold: float = THRESHOLD,
               .where(F.col("news_id_a") < F.col("news_id_b"))
               .select("news_id_a", "news_id_b", F.lit(1.0).alias("jaccard")))
     return across.unionByName(inside)
+
+
+def story_threads(stories: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``news_id, thread_id, n_stories``: stories connected by near copies, directly or through others.
+
+    A thread is named by its earliest story, the smaller id among equals.  Copies of one text stay together through
+    that text, so they are never paired.  Stories of under 5 words are threads of their own.  The 40 bands of 5
+    hashes miss a pair at the threshold once in ten million.
+    """
+    similar, members = similar_texts(stories, threshold, bands=40, rows=5)
+    components = connected_components(similar.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")))
+    text = F.coalesce("component", "rep", "news_id")
+    threaded = materialize(stories.select("news_id", "ts").join(members, "news_id", "left").join(
+        components.withColumnRenamed("node", "rep"), "rep", "left").select("news_id", "ts", text.alias("thread")))
+    threads = threaded.groupBy("thread").agg(
+        F.min(F.struct("ts", "news_id"))["news_id"].alias("thread_id"), F.count("*").alias("n_stories"))
+    return threaded.join(threads, "thread").select("news_id", "thread_id", "n_stories")

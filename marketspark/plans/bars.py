@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.timestamps import parse_vendor_time
-from marketspark.operators import clean, coverage, quality, reads, repair, resample
+from marketspark.operators import clean, coverage, portfolio, quality, reads, repair, resample
 from marketspark.plans import jobs
 from marketspark.plans.store import Store, materialize
 from marketspark.sources.tables import read_table
@@ -185,3 +185,8 @@ def repair_stored_bars(spark: SparkSession, root: str) -> DataFrame:
 def merge_vendor_bars(spark: SparkSession, root: str) -> DataFrame:
     """All vendors' landed bars merged into one series on the exchange's clock."""
     return repair.merge_vendor_bars(read_table(spark, root, "bar_landing"))
+
+
+def peer_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """For every ticker the ten others whose daily returns move most like its own."""
+    return portfolio.peer_tickers(read_table(spark, root, "price_volume"))

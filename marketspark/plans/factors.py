@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import quality, reads, research
+from marketspark.operators import portfolio, quality, reads, research
 from marketspark.operators.factors import FACTOR_GROUPS, factor_rows
 from marketspark.plans import jobs
 from marketspark.plans.store import Store
@@ -162,6 +162,11 @@ def factor_sharpe_backfill(spark: SparkSession, root: str) -> DataFrame:
     return jobs.backfill_factor_sharpe(Store.scratch(spark, root))
 
 
+def factor_portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every factor as a daily long-short portfolio over all tickers, with equity, drawdown and the market's return."""
+    return portfolio.factor_portfolio_backtest(read_table(spark, root, "price_volume"), read_table(spark, root, "factor_values"))
+
+
 def research_panel(spark: SparkSession, root: str) -> DataFrame:
     """Every stored bar with its factors, recent news and next return: the frame for testing strategies."""
     return research.research_panel(*[

@@ -22,14 +22,14 @@ from marketspark.operators import catalogue as cat
 from marketspark.operators.clean import clip_bars, dedupe_bars, normalize_bars, quarantine_bars
 from marketspark.operators.coverage import missing_ranges, resolve_requests
 from marketspark.operators.factors import factors_and_state, factors_long
-from marketspark.operators.news import ARRIVAL, RESPONSE_THEN_TIME, new_stories
+from marketspark.operators.news import ARRIVAL, RESPONSE_THEN_TIME, new_impacts, new_stories
 from marketspark.operators.repair import legacy_copies, migrated_bars, migrated_factors, repaired_bars, with_conflicts
 from marketspark.operators.research import factor_sharpe
 from marketspark.operators.resample import derive_bars
 from marketspark.operators.story_batches import review_story_batches
 from marketspark.plans.store import Store, materialize
 from marketspark.schemas import BAR_COLUMNS, BAR_KEY, BUILTIN_FACTORS, INTRADAY_INTERVALS, SERIES_KEY
-from marketspark.sources.payloads import decode_payload_bars, decode_payload_news, news_ids, pack_news
+from marketspark.sources.payloads import decode_payload_bars, decode_payload_news, news_ids, pack_news, vendor_impacts
 
 
 # ---------------------------------------------------------------------------
@@ -319,6 +319,11 @@ def append_news_impact(store: Store, impacts: DataFrame, batch: str | None = Non
     return store.read("news_impact")
 
 
+def append_vendor_impacts(store: Store, payloads: DataFrame) -> DataFrame:
+    """Append the impacts that vendors send with their stories, for pairs of story and ticker not stored yet; the rows added."""
+    return store.append("news_impact", materialize(new_impacts(store.read("news_impact"), vendor_impacts(payloads))))
+
+
 # ---------------------------------------------------------------------------
 # Catalogue
 # ---------------------------------------------------------------------------

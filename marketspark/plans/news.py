@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import news, reads, research
-from marketspark.operators.similarity import near_duplicate_pairs
+from marketspark.operators import news, reads, research, similarity
 from marketspark.plans import jobs
 from marketspark.plans.store import Store
 from marketspark.sources.tables import read_table
@@ -29,6 +28,11 @@ def append_news_impact(spark: SparkSession, root: str) -> DataFrame:
     return jobs.append_news_impact(store, read_table(spark, root, "impact_submissions"))
 
 
+def news_impact_from_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Impacts from the tickers and sentiment labels in news responses, appended to a seeded store; the rows added."""
+    return jobs.append_vendor_impacts(Store.scratch(spark, root), read_table(spark, root, "payloads"))
+
+
 def append_story_batches(spark: SparkSession, root: str) -> DataFrame:
     """The decision on every raw story batch; accepted ones are appended to a seeded store."""
     return jobs.append_story_batches(Store.scratch(spark, root), read_table(spark, root, "story_batches"))
@@ -56,7 +60,14 @@ def syndicated_stories(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_stories(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of stored stories whose bodies are nearly the same text."""
-    return near_duplicate_pairs(read_table(spark, root, "news_master"))
+    return similarity.near_duplicate_pairs(read_table(spark, root, "news_master"))
+
+
+def story_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Stored and newly appended stories grouped by text, so that news sent again counts once."""
+    store = Store.scratch(spark, root)
+    jobs.append_story_batches(store, read_table(spark, root, "story_batches"))
+    return similarity.story_threads(store.read("news_master"))
 
 
 def top_news_impact(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.text import nonzero, pack_story_text, story_id
+from marketspark.functions.text import nonzero, pack_story_text, story_id, trimmed
 from marketspark.functions.timestamps import epoch_to_ntz, format_ntz, parse_vendor_time
 
 MESSAGE_CHARS = 300
@@ -319,9 +319,11 @@ def _news_items() -> Column:
     return F.when(cut, F.slice(items, 1, F.greatest(F.col("max_items"), F.lit(0)))).otherwise(items)
 
 
-def decode_news(responses: DataFrame) -> DataFrame:
+def decode_news(responses: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """One row per story of each news response, read once by its own vendor's rule.
 
+    ``fields`` names further keys of the story objects, added under their own names as the vendor's text.
+
     ``time_text`` is the vendor's time text; for Finnhub it is the epoch
     shown as a UTC ``yyyy-MM-dd HH:mm:ss``.
     """
@@ -341,12 +343,13 @@ def decode_news(responses: DataFrame) -> DataFrame:
         _by_vendor({vendor: _nonblank(*[v[k] for k in keys["body"]]) for vendor, keys in NEWS_FIELDS.items()})
         .alias("body"),
         v["url"].alias("url"), _source(v["source"]).alias("source"),
-        F.when(F.col("provider") == "finnhub", shown).otherwise(clock).alias("time_text"), "received_at")
+        F.when(F.col("provider") == "finnhub", shown).otherwise(clock).alias("time_text"), "received_at",
+        *[v[name].alias(name) for name in fields])
 
 
-def decode_payload_news(payloads: DataFrame) -> DataFrame:
+def decode_payload_news(payloads: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """One row per story of every ok news response; see :func:`decode_news`."""
-    return decode_news(ok_payloads(payloads, "news"))
+    return decode_news(ok_payloads(payloads, "news"), fields)
 
 
 def count_payload_rows(payloads: DataFrame) -> DataFrame:
@@ -384,3 +387,27 @@ def pack_news(items: DataFrame) -> DataFrame:
         text = F.when(F.col("provider") == name, packed) if text is None else text.when(
             F.col("provider") == name, packed)
     return items.withColumn("full_text", text)
+
+
+#: A story's impact by the vendor's sentiment label.
+SENTIMENT_IMPACT = {"bullish": 1, "somewhat-bullish": 1, "neutral": 0, "somewhat-bearish": -1, "bearish": -1}
+
+
+def vendor_impacts(payloads: DataFrame) -> DataFrame:
+    """``seq, pos, news_id, ticker, impact`` for every ticker that a news item names, with its response's own.
+
+    Tickers are trimmed and upper-cased.  The impact is that of the item's sentiment label, NULL without a known one.
+    """
+    items = news_ids(decode_payload_news(
+        payloads, ("ticker_sentiment", "entities", "related", "overall_sentiment_label")))
+
+    def named(column: str, key: str) -> Column:
+        return F.transform(F.from_json(column, "array<map<string, string>>"), lambda item: item[key])
+
+    none = F.array().cast("array<string>")
+    tickers = F.concat(F.array("ticker"), *[F.coalesce(found, none) for found in (
+        named("ticker_sentiment", "ticker"), named("entities", "symbol"), F.split("related", ","))])
+    label = F.lower(trimmed(F.col("overall_sentiment_label")))
+    impact = F.coalesce(*[F.when(label == name, F.lit(value)) for name, value in SENTIMENT_IMPACT.items()])
+    return items.select("seq", "pos", "news_id", impact.alias("impact"), F.explode(tickers).alias("ticker")).withColumn(
+        "ticker", F.upper(trimmed(F.col("ticker")))).where("ticker <> ''")
