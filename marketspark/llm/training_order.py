@@ -3,10 +3,10 @@
 A trainer reads its data in a fixed pseudo-random order and must be able to
 stop and go on at any record.  So the order is worked out once, ahead of time:
 
-1. Each document is tokenized, ended by the end-of-text token and cut into
-   records of ``LENGTH`` tokens; the last one is filled up with end-of-text.
-   Records are written once, numbered inside their task; the tasks' record
-   counts turn that into one dense number ``0 .. n-1`` per record.
+1. Each document is tokenized and ended by the end-of-text token.  A task joins its
+   documents and cuts them into records of ``LENGTH`` tokens; only its last one is
+   filled up with end-of-text.  Records are written once, numbered inside their task;
+   the tasks' record counts turn that into one dense number ``0 .. n-1`` per record.
 2. A keyed Feistel permutation of ``0 .. n-1`` gives each record its global
    slot.  The network permutes the next larger power of 4; a value that
    falls outside ``0 .. n-1`` is put through it again until it falls inside
@@ -19,8 +19,8 @@ stop and go on at any record.  So the order is worked out once, ahead of time:
    that is there is kept, so a stopped run or a lost task can simply be repeated.
 
 The same records, key and order of input files give the same slots.  Null and
-empty texts have no records; a repeated row has records of its own, and a document
-without an id is listed with a null.  Special tokens' strings inside texts are
+empty texts have no tokens; a repeated row is written as often as it comes, and a document
+without an id is listed as a null.  Special tokens' strings inside texts are
 ordinary text, so no document can end itself.
 """
 
@@ -71,34 +71,41 @@ def _encoder(ranks_file: str) -> tuple[Callable[[str], bytes], bytes]:
 
 
 def records(documents: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
-    """``block, place, doc_id, part, n_tokens, tokens``: every text cut into records of ``length`` tokens.
+    """``block, place, doc_ids, n_tokens, tokens``: all texts, one after the other, in records of ``length`` tokens.
 
     ``tokens`` are little-endian unsigned integers of 2 bytes, or 4 for vocabularies of 65,536 tokens or more.
+    ``doc_ids``, as text, are those of the documents with tokens in the record.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = _encoder(ranks_file)
         size, block, place = length * len(end), TaskContext.get().partitionId(), 0
-        rows, held = [], 0
+        rows: list[tuple] = []
+        rest, docs = b"", []  # what the last documents left over
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                tokens = encode(text) + end if text else b""
-                for part, at in enumerate(range(0, len(tokens), size)):
-                    piece = tokens[at:at + size]
-                    filled = piece + end * ((size - len(piece)) // len(end))
-                    rows.append((block, place, doc_id, part, len(piece) // len(end), filled))
-                    place, held = place + 1, held + size
-                if held > 4_000_000:
+                if not text:
+                    continue
+                tokens = rest + encode(text) + end
+                docs.append(doc_id)
+                whole = len(tokens) - len(tokens) % size
+                for at in range(0, whole, size):
+                    rows.append((block, place, docs, length, tokens[at:at + size]))
+                    place, docs = place + 1, [doc_id]
+                rest = tokens[whole:]
+                docs = docs if rest else []
+                if len(rows) * size > 4_000_000:
                     yield _record_frame(rows)
-                    rows, held = [], 0
+                    rows = []
+        if rest:
+            rows.append((block, place, docs, len(rest) // len(end), rest + end * ((size - len(rest)) // len(end))))
         yield _record_frame(rows)
 
     return documents.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, "block int, place bigint, doc_id string, part int, n_tokens int, tokens binary").withColumn(
-        "doc_id", F.col("doc_id").cast("bigint"))
+        cut, "block int, place bigint, doc_ids array<string>, n_tokens int, tokens binary")
 
 
 def _record_frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["block", "place", "doc_id", "part", "n_tokens", "tokens"])
+    return pd.DataFrame(rows, columns=["block", "place", "doc_ids", "n_tokens", "tokens"])
 
 
 def permute(numbers: np.ndarray, n: int, key: int = KEY) -> np.ndarray:
@@ -136,7 +143,7 @@ def slot(number: Column, n: int, key: int = KEY) -> Column:
 
 def write_training_shards(documents: DataFrame, ranks_file: str, folder: str, length: int = LENGTH,
                           shard_records: int = SHARD_RECORDS, key: int = KEY) -> DataFrame:
-    """Write all shards into ``folder``; one row per shard: its file, slots, checksum and the documents of its records in order.
+    """Write all shards into ``folder``; one row per shard: its file, slots, checksum and the documents with tokens in it.
 
     ``folder`` is a path or address that every executor can open.
     """
@@ -151,7 +158,7 @@ def write_training_shards(documents: DataFrame, ranks_file: str, folder: str, le
         return spark.createDataFrame([], SHARD)
     offsets = F.broadcast(spark.createDataFrame(starts, "block int, start bigint"))
     ordered = cut.join(offsets, "block").select(
-        slot(F.col("start") + F.col("place"), n, key).alias("slot"), F.col("doc_id").cast("string"), "tokens")
+        slot(F.col("start") + F.col("place"), n, key).alias("slot"), "doc_ids", "tokens")
 
     shards = -(-n // shard_records)
     tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // 16))
@@ -161,12 +168,12 @@ def write_training_shards(documents: DataFrame, ranks_file: str, folder: str, le
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         slots, docs, data = [], [], []
         for batch in batches:
-            for at, doc_id, tokens in zip(batch["slot"], batch["doc_id"], batch["tokens"]):
+            for at, ids, tokens in zip(batch["slot"], batch["doc_ids"], batch["tokens"]):
                 if slots and at // shard_records != slots[0] // shard_records:
                     yield _write_shard(folder, slots, docs, data, shard_records)
                     slots, docs, data = [], [], []
                 slots.append(at)
-                docs.append(doc_id)
+                docs.extend(ids)
                 data.append(tokens)
         if slots:
             yield _write_shard(folder, slots, docs, data, shard_records)
@@ -180,7 +187,7 @@ def _write_shard(folder: str, slots: list[int], docs: list[str | None], data: li
     shard, checksum = slots[0] // shard_records, zlib.crc32(packed)
     path = _write_once(folder, f"shard-{shard:08d}-{checksum:08x}.bin", packed)
     return pd.DataFrame({"shard": [shard], "path": [path], "first_slot": [slots[0]], "records": [len(slots)],
-                         "record_bytes": [len(data[0])], "crc32": [checksum], "doc_ids": [docs]})
+                         "record_bytes": [len(data[0])], "crc32": [checksum], "doc_ids": [list(dict.fromkeys(docs))]})
 
 
 def _write_once(folder: str, name: str, data: bytes) -> str:

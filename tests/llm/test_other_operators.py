@@ -88,18 +88,22 @@ def test_shards_hold_every_token_once(spark, tmp_path):
     assert [r["first_slot"] for r in kept] == [10 * i for i in range(len(kept))]
     assert all(r["records"] == 10 for r in kept[:-1])
     encoding = tiktoken.Encoding("t", pat_str=training_order.PATTERN, mergeable_ranks=training_order.load_ranks(ranks), special_tokens={})
-    found = []
+    stored = b""
     for row in kept:
         data = open(row["path"], "rb").read()
         assert zlib.crc32(data) == row["crc32"] and len(data) == row["records"] * 32
-        found += [(doc, data[32 * i:32 * i + 32]) for i, doc in enumerate(row["doc_ids"])]
-    want = []
+        stored += data
+    stream, place_of = [], {}
     for doc, text, _ in rows:
-        tokens = [*encoding.encode_ordinary(text), 50256] if text else []
-        for i in range(0, len(tokens), 16):
-            part = tokens[i:i + 16]
-            want.append((doc, np.array(part + [50256] * (16 - len(part)), "<u2").tobytes()))
-    assert sorted(found, key=repr) == sorted(want, key=repr)
+        if text:
+            place_of.setdefault(doc, set()).update(range(len(stream) // 16, (len(stream) + len(encoding.encode_ordinary(text))) // 16 + 1))
+            stream += [*encoding.encode_ordinary(text), 50256]
+    stream += [50256] * (-len(stream) % 16)
+    slots = training_order.permute(np.arange(len(stream) // 16), len(stream) // 16)
+    assert np.frombuffer(stored, "<u2").reshape(-1, 16)[slots].ravel().tolist() == stream
+    for row in kept:
+        assert sorted(row["doc_ids"], key=str) == sorted(
+            (doc for doc, at in place_of.items() if any(slots[k] // 10 == row["shard"] for k in at)), key=str)
     assert training_order.write_training_shards(docs.limit(0), ranks, str(tmp_path)).count() == 0
 
 
@@ -120,4 +124,5 @@ def test_pipeline(spark, sf0001):
         assert docs.columns == columns, name
     assert 0 < docs.count() < 200
     shards = corpus_pipeline.run(spark, sf0001)
-    assert shards.agg(F.sum("records")).first()[0] >= docs.where("text <> ''").count()
+    written = {r[0] for r in shards.select(F.explode("doc_ids")).collect()}
+    assert written == {r["doc_id"] for r in docs.where("text <> ''").collect()}
