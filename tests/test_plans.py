@@ -43,6 +43,23 @@ def test_plan_shape(spark, sf0001, name):
         assert len(re.findall(r", \[[^\[\]]+\]", line)) >= 2, f"{name} has a window over one partition: {line[-200:]}"
 
 
+def broadcast_parts(plan: str) -> list[str]:
+    """The part of the plan below each broadcast, by its indentation."""
+    lines, parts = plan.splitlines(), []
+    depth = [len(re.match(r"[\s:+*()\d-]*", line)[0]) for line in lines]
+    for at, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
+            parts.append("\n".join(lines[at:end]))
+    return parts
+
+
+@pytest.mark.parametrize("query", [bars.bar_coverage])
+def test_days_of_windows_are_not_broadcast(spark, sf0001, query):
+    """Spark takes exploded rows for as few as before, so their broadcast could fill the driver."""
+    assert not [part for part in broadcast_parts(plan_text(query(spark, sf0001))) if "Generate explode" in part]
+
+
 def test_price_payload_filter_reaches_the_scan(spark, sf0001):
     from marketspark.sources.payloads import decode_payload_bars
     from marketspark.sources.tables import read_table
