@@ -54,7 +54,7 @@ def broadcast_parts(plan: str) -> list[str]:
     return parts
 
 
-@pytest.mark.parametrize("query", [bars.bar_coverage, bars.missing_ranges])
+@pytest.mark.parametrize("query", [bars.bar_coverage, bars.missing_ranges, bars.scan_series])
 def test_days_of_windows_are_not_broadcast(spark, sf0001, query):
     """Spark takes exploded rows for as few as before, so their broadcast could fill the driver."""
     assert not [part for part in broadcast_parts(plan_text(query(spark, sf0001))) if "Generate explode" in part]
