@@ -87,3 +87,14 @@ def test_an_older_store_is_read_under_unknown_by_every_job(spark, tmp_path, hist
     assert all("of_interval=unknown" in f for f in store.read("price_volume").inputFiles())  # now written in its current form
     jobs.ensure_tables(store)
     assert store.table_dir("price_volume").endswith("00001")  # and left alone from then on
+
+
+def test_more_bars_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    """One day of many tickers isn't left to one task, whose memory would grow with the table."""
+    monkeypatch.setattr(jobs, "BARS_PER_TASK", 50, raising=False)
+    rows = [(datetime(2026, 1, 2, 10, i), f"T{t}", "1min", 1.0, 2.0, 0.5, 1.5, 10) for t in range(40) for i in range(10)]
+    store = Store(spark, str(tmp_path / "store"))
+    store.append("price_volume", spark.createDataFrame(rows, PRICE_VOLUME))
+    jobs.refresh_factors(store)
+    files = store.own_rows("factor_values").groupBy(F.input_file_name()).agg(F.count_distinct("ticker").alias("n")).collect()
+    assert len(files) >= 3 and sum(f.n for f in files) == 40
