@@ -60,7 +60,7 @@ def test_days_of_windows_are_not_broadcast(spark, sf0001, query):
     assert not [part for part in broadcast_parts(plan_text(query(spark, sf0001))) if "Generate explode" in part]
 
 
-@pytest.mark.parametrize("query", [bars.bar_coverage, bars.missing_ranges])
+@pytest.mark.parametrize("query", [bars.bar_coverage, bars.missing_ranges, bars.pick_source_interval])
 def test_requests_are_not_broadcast(spark, sf0001, query):
     """A table with a row per request or more grows with the requests, and so would the driver's memory."""
     assert not re.findall(r"BroadcastExchange HashedRelationBroadcastMode\(List\(input\[0, (?:bigint|struct).*", plan_text(query(spark, sf0001)))
