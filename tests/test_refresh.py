@@ -98,3 +98,15 @@ def test_more_bars_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
     jobs.refresh_factors(store)
     files = store.own_rows("factor_values").groupBy(F.input_file_name()).agg(F.count_distinct("ticker").alias("n")).collect()
     assert len(files) >= 3 and sum(f.n for f in files) == 40
+
+
+def test_tasks_write_factors_of_equally_many_bars(spark, tmp_path, monkeypatch):
+    """Days of different size are cut into equal stretches, so that no task's memory grows with the table."""
+    monkeypatch.setattr(jobs, "BARS_PER_TASK", 100)
+    rows = [(datetime(2026, 1, day, 10, i), f"T{t}", "1min", 1.0, 2.0, 0.5, 1.5, 10)
+            for day in range(1, 29) for t in range(100 if day == 9 else 10) for i in range(10)]
+    store = Store(spark, str(tmp_path / "store"))
+    store.append("price_volume", spark.createDataFrame(rows, PRICE_VOLUME))
+    jobs.refresh_factors(store)
+    bars = store.own_rows("factor_values").where("factor_name = 'hl_spread_pct'").groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in bars) == len(rows) and max(f["count"] for f in bars) <= 200
